@@ -84,8 +84,9 @@ class Lake:
         return self.location(name) is not None or self.is_view(name)
 
     def is_view(self, name: str) -> bool:
-        schema, table = self.split(name)
-        return any(t.name == table and t.tableType == "VIEW" for t in self.spark.catalog.listTables(schema))
+        if not self.spark.catalog.tableExists(name):
+            return False
+        return self.spark.catalog.getTable(name).tableType == "VIEW"
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self._q(name))
@@ -162,7 +163,7 @@ class Lake:
 
     def partition_columns(self, name: str) -> list[str]:
         schema, table = self.split(name)
-        return [c.name for c in self.spark.catalog.listColumns(table, schema) if c.isPartition]
+        return [c.name for c in self.spark.catalog.listColumns(f"{schema}.{table}") if c.isPartition]
 
     def create_view(self, name: str, sql: str) -> None:
         """Create or replace a view from SQL text (a trailing ';' is fine)."""
