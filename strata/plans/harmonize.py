@@ -274,3 +274,16 @@ SELECT * EXCLUDE (rn) FROM (
          PolicyHolder DESC NULLS LAST, CustomerID DESC NULLS LAST, PolicyDate DESC NULLS LAST) AS rn
   FROM policies) WHERE rn = 1
 """
+
+HARMONIZE_POLICIES_SQL = """
+WITH mark AS (SELECT MAX(last_value) AS m FROM incremental_tracker WHERE source_name = 'policies_curated'),
+s AS (SELECT * FROM policies WHERE (SELECT m FROM mark) IS NULL OR last_updated_date > (SELECT m FROM mark)),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY PolicyID, CustomerID
+        ORDER BY last_updated_date DESC NULLS LAST, extracted_at DESC NULLS LAST, PremiumAmount DESC NULLS LAST,
+                 Status DESC NULLS LAST, PolicyHolder DESC NULLS LAST, PolicyDate DESC NULLS LAST) AS rn FROM s)
+      WHERE rn = 1)
+SELECT 'policies_curated' AS transformation_name, 'premium_amount >= 0' AS rule,
+       COUNT(*) FILTER (WHERE PremiumAmount < 0) AS invalid_count, 'fail' AS action FROM d
+UNION ALL
+SELECT 'policies_curated', 'customer_id IS NOT NULL', COUNT(*) FILTER (WHERE CustomerID IS NULL), 'drop' FROM d
+"""
