@@ -45,6 +45,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: list[str] = []
 
     # ------------------------------------------------------------ naming
     @staticmethod
@@ -124,6 +125,7 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
+        self.written.append(location)
         self._register(name, location, df.schema, list(partition_by))
         return location
 
@@ -179,10 +181,6 @@ class Lake:
         """Create or replace a table from SQL text."""
         return self.publish(self.spark.sql(sql.strip().rstrip(";")), name)
 
-    def versions(self, name: str) -> DataFrame:
-        """Version folders of a table with their write times, from a listing."""
-        from strata.sources.manifest import list_files
-
-        files = list_files(self.spark, self.table_root(name), recursive=True)
-        version = F.regexp_extract("path", rf"/({VERSION_PREFIX}\d{{13}}-[0-9a-f]{{6}})/", 1)
-        return files.select(version.alias("version")).where(F.col("version") != "").distinct()
+    def report_folder(self, label: str) -> str:
+        """A fresh folder for job reports, outside every table root."""
+        return f"{self.root}/_reports/{label}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:6]}"
