@@ -40,6 +40,8 @@ SCHEMAS = {
     "pipeline_runs": _schema(
         ("run_id", _S), ("stage", _S), ("status", _S), ("start_time", _TS), ("end_time", _TS), ("details", _S),
     ),
+    # micro-batches of streaming queries whose audit rows were written
+    "stream_batches": _schema(("query_name", _S), ("batch_id", _L), ("logged_at", _TS)),
 }
 
 
