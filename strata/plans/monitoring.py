@@ -422,7 +422,9 @@ def latest_per_run(runs: DataFrame) -> DataFrame:
     from strata.operators.dedupe import keep_first
 
     finished_first = F.when(F.col("status") == "running", 0).otherwise(1)
-    return keep_first(runs, ["run_id"], [finished_first.desc(), F.col("end_time").desc_nulls_last()])
+    order = [finished_first.desc(), F.col("end_time").desc_nulls_last(), F.col("status").desc_nulls_last(),
+             F.col("details").desc_nulls_last()]
+    return keep_first(runs, ["run_id"], order)
 
 
 def rows_per_status(runs: DataFrame) -> DataFrame:
@@ -581,3 +583,88 @@ WHERE run_time >= TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 1 HOUR
 def alert_dq_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Alert: validation results of the last hour that found invalid rows."""
     return quality_failures_since(_logs(spark, folder, "transformation_validations"), AS_OF, "1 HOUR")
+
+
+# ------------------------------------------ corrected variants of the reports
+
+
+def outcomes_per_run(runs: DataFrame) -> DataFrame:
+    """Runs per outcome, each run counted once by its last log row.
+
+    The run log holds a ``running`` row and an outcome row per finished
+    run; this counts a finished run only under its outcome, and a run
+    with no outcome row as ``running``.
+    """
+    return latest_per_run(runs).groupBy("status").agg(F.count(F.lit(1)).alias("run_count"))
+
+
+RUN_OUTCOME_COUNTS_SQL = """
+SELECT status, COUNT(*) AS run_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY CASE WHEN status = 'running' THEN 0 ELSE 1 END DESC,
+                               end_time DESC NULLS LAST, status DESC NULLS LAST, details DESC NULLS LAST) AS rn
+  FROM pipeline_runs) WHERE rn = 1
+GROUP BY status
+"""
+
+
+def run_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orchestrator dashboard: runs per outcome, each run once."""
+    return outcomes_per_run(_logs(spark, folder, "pipeline_runs"))
+
+
+_DRIFT_LISTS = "struct<added:array<string>,removed:array<string>,changed_types:array<string>>"
+
+
+def real_drift_events(logs: DataFrame) -> DataFrame:
+    """Recorded drift that is neither a first run nor an unchanged schema.
+
+    An object whose added, removed and changed_types lists are all empty
+    records an unchanged schema and is left out; error texts are kept.
+    """
+    events = drift_events(logs)
+    parsed = F.from_json(F.col("schema_drift"), _DRIFT_LISTS)
+    empty = F.coalesce(
+        (F.coalesce(F.size(parsed["added"]), F.lit(0)) + F.coalesce(F.size(parsed["removed"]), F.lit(0))
+         + F.coalesce(F.size(parsed["changed_types"]), F.lit(0))) == 0,
+        F.lit(False),
+    )
+    is_object = F.col("schema_drift").startswith("{")
+    return events.where(~(is_object & empty))
+
+
+INGEST_DRIFT_CHANGES_SQL = f"""
+SELECT * FROM ({INGEST_DRIFT_EVENTS_SQL.replace('ORDER BY run_time DESC', '')})
+WHERE NOT COALESCE(CASE WHEN starts_with(schema_drift, '{{') AND json_valid(schema_drift)
+                        THEN COALESCE(json_array_length(schema_drift, '$.added'), 0)
+                           + COALESCE(json_array_length(schema_drift, '$.removed'), 0)
+                           + COALESCE(json_array_length(schema_drift, '$.changed_types'), 0) = 0 END, false)
+"""
+
+
+def ingest_drift_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Migration dashboard: ingests whose schema really changed (or failed to compare)."""
+    return real_drift_events(_logs(spark, folder, "migration_logs"))
+
+
+def stages_without_recent_success(runs: DataFrame, as_of: str | None = AS_OF, threshold: str = "6 HOURS") -> DataFrame:
+    """Stages of the log with no success ending after ``as_of - threshold``.
+
+    Unlike ``stale_stages`` a stage that never succeeded is reported too,
+    with a NULL time.
+    """
+    last = runs.groupBy("stage").agg(
+        F.max(F.when(F.col("status") == "success", F.col("end_time"))).alias("last_success_time")
+    )
+    return last.where(F.col("last_success_time").isNull() | (F.col("last_success_time") < _since(as_of, threshold)))
+
+
+STALE_STAGES_ALL_SQL = """
+SELECT stage, MAX(end_time) FILTER (WHERE status = 'success') AS last_success_time FROM pipeline_runs GROUP BY stage
+HAVING MAX(end_time) FILTER (WHERE status = 'success') IS NULL
+    OR MAX(end_time) FILTER (WHERE status = 'success') < TIMESTAMPTZ '2024-07-01 00:00:00+00' - INTERVAL 6 HOUR
+"""
+
+
+def stale_stages_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert: stages without a recent success, never-succeeded stages included."""
+    return stages_without_recent_success(_logs(spark, folder, "pipeline_runs"), AS_OF, "6 HOURS")

@@ -29,6 +29,9 @@ CASES = [
     (m.alert_failed_runs, m.ALERT_FAILED_RUNS_SQL, False),
     (m.alert_stale_stages, m.ALERT_STALE_STAGES_SQL, False),
     (m.alert_dq_failures, m.ALERT_DQ_FAILURES_SQL, False),
+    (m.run_outcome_counts, m.RUN_OUTCOME_COUNTS_SQL, False),
+    (m.ingest_drift_changes, m.INGEST_DRIFT_CHANGES_SQL, False),
+    (m.stale_stages_all, m.STALE_STAGES_ALL_SQL, False),
 ]
 
 
