@@ -36,9 +36,18 @@ def join_table(
     joined = df.join(right.alias(alias), F.expr(on), how)
     if select_columns is None or how in _FILTERING:
         return joined
-    keep = [df[c] for c in df.columns]
-    keep += [F.col(c if "." in c else f"{alias}.{c}") for c in select_columns]
-    return joined.select(*keep)
+    # The join output is the left columns then the right ones; pick by
+    # position so that key columns present on both sides stay unambiguous.
+    names = joined.columns
+    n_left = len(df.columns)
+    positional = joined.toDF(*[f"__j{i}" for i in range(len(names))])
+    keep = [F.col(f"__j{i}").alias(names[i]) for i in range(n_left)]
+    for c in select_columns:
+        short = c.split(".")[-1]
+        if short not in right.columns:
+            raise ValueError(f"join select column {c!r} is not a column of {alias!r}")
+        keep.append(F.col(f"__j{n_left + right.columns.index(short)}").alias(short))
+    return positional.select(*keep)
 
 
 def apply_joins(

@@ -63,6 +63,29 @@ def survivors_mask(rules: Sequence[Rule], null_is_invalid: bool = False) -> Colu
     return keep
 
 
+def validation_metrics(rules: Sequence[Mapping | Rule], null_is_invalid: bool = False) -> list[Column]:
+    """One count per rule (``c0``, ``c1``, ...), each under the earlier drop rules' mask."""
+    rules = [Rule.of(r) for r in rules]
+    counts = []
+    alive = F.lit(True)
+    for i, r in enumerate(rules):
+        bad = _violates(r, null_is_invalid)
+        counts.append(F.count_if(alive & bad).alias(f"c{i}"))
+        if r.action == "drop":
+            alive = alive & ~bad
+    return counts
+
+
+def report_rows(metrics: Mapping, rules: Sequence[Mapping | Rule], transformation_name: str) -> list[dict]:
+    """Report rows from the per-rule counts of ``validation_metrics``."""
+    rules = [Rule.of(r) for r in rules]
+    return [
+        {"transformation_name": transformation_name, "rule": r.predicate,
+         "invalid_count": int(metrics.get(f"c{i}") or 0), "action": r.action}
+        for i, r in enumerate(rules)
+    ]
+
+
 def validation_report(
     df: DataFrame,
     rules: Sequence[Mapping | Rule],
@@ -77,14 +100,7 @@ def validation_report(
     rules = [Rule.of(r) for r in rules]
     if not rules:
         return df.sparkSession.createDataFrame([], REPORT_SCHEMA)
-    counts = []
-    alive = F.lit(True)
-    for i, r in enumerate(rules):
-        bad = _violates(r, null_is_invalid)
-        counts.append(F.count_if(alive & bad).alias(f"c{i}"))
-        if r.action == "drop":
-            alive = alive & ~bad
-    one_row = df.agg(*counts)
+    one_row = df.agg(*validation_metrics(rules, null_is_invalid))
     entries = [
         F.struct(
             F.lit(transformation_name).alias("transformation_name"),

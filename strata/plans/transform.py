@@ -6,9 +6,10 @@ standardize (names, trim, fill) -> final columns -> validations -> write
 (overwrite, append, or merge) -> high-water mark -> one lineage row.
 
 All rules build one lazy plan, so Catalyst pushes the mark and filters
-into the scan and prunes columns. Validation counts for all rules come
-from one aggregate over the batch; the batch is persisted between that
-gate and the write so both see the same rows.
+into the scan and prunes columns. Validation counts for all rules are one
+set of aggregates: observed metrics of the write itself when no rule can
+fail the run, or one aggregate over a checkpointed batch when a fail rule
+(or a merge) must be decided before writing.
 
 Spec keys: name, source_table, target_table, mode (overwrite, append,
 merge, ignore, error), merge_strategy, incremental{column}, rules{...},
@@ -21,15 +22,22 @@ import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import merge as merging
 from strata.operators import transforms as tr
 from strata.operators.dedupe import drop_duplicates, keep_first, order_term
 from strata.operators.joins import apply_joins
-from strata.operators.validate import Rule, apply_drop_rules, raise_on_failures, validation_report
+from strata.operators.validate import (
+    Rule,
+    apply_drop_rules,
+    raise_on_failures,
+    report_rows,
+    validation_metrics,
+    validation_report,
+)
+from strata.session import checkpoint_root
 from strata.sinks.audit import Audit
 from strata.sinks.lake import Lake
 
@@ -111,18 +119,26 @@ def run_transformation(
     batch = apply_rules(spark, src, spec.get("rules") or {})
     rules = [Rule.of(v) for v in spec.get("validations") or []]
     report = []
-    if rules:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    gated = any(r.action == "fail" for r in rules) or spec.get("mode") == "merge"
+    if rules and gated:
+        # The counts must be known before writing: materialize the batch once
+        # in the shared checkpoint folder so the gate and the write read the
+        # same rows and a lost executor does not recompute the rules.
+        checkpoint_root(spark)
+        batch = batch.checkpoint(eager=True)
         report = [r.asDict() for r in validation_report(batch, rules, name).collect()]
         audit.log_validations(report, run_time)
         raise_on_failures(report)
-        batch = apply_drop_rules(batch, rules)
-
-    try:
+        write_output(lake, apply_drop_rules(batch, rules), spec)
+    elif rules:
+        # No rule can stop the run: count the rules as metrics of the write.
+        observation = Observation(f"validate_{name}")
+        observed = batch.observe(observation, *validation_metrics(rules))
+        write_output(lake, apply_drop_rules(observed, rules), spec)
+        report = report_rows(observation.get, rules, name)
+        audit.log_validations(report, run_time)
+    else:
         write_output(lake, batch, spec)
-    finally:
-        if rules:
-            batch.unpersist()
 
     new_mark = None
     if inc:
