@@ -166,3 +166,16 @@ def test_rules_run_in_fixed_order(spark):
     out = apply_rules(spark, df, rules)
     assert out.columns == ["id", "name", "count_n", "twice"]
     assert sorted((r.id, r.name) for r in out.collect()) == [(1, "A"), (2, "B")]
+
+
+def test_previous_in_order_crosses_partitions(spark):
+    from strata.operators.ordered import previous_in_order
+
+    # one hot group holding most rows, plus NULLs in the order columns
+    rows = [("hot", i, None if i % 7 == 0 else f"v{i}") for i in range(300)] + [("b", 1, "x"), (None, 2, "y")]
+    df = spark.createDataFrame(rows, "g string, t int, v string")
+    out = previous_in_order(df, ["g", "t", "v"], ["g", "v"], num_partitions=7).collect()
+    ordered = sorted(rows, key=lambda r: tuple((x is not None, x) for x in r))
+    expected = {r: (None, None) if i == 0 else (ordered[i - 1][0], ordered[i - 1][2]) for i, r in enumerate(ordered)}
+    got = {(r.g, r.t, r.v): (r.prev_g, r.prev_v) for r in out}
+    assert got == expected
