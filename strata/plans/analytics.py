@@ -256,3 +256,49 @@ def customer_payment_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Full outer view of harmonized customers and deduplicated payments."""
     customers, payments = _load(spark, folder, "customers", "payments")
     return payment_totals(hz.customers_frame(spark, customers), hz.payments_frame(payments))
+
+
+def status_changes(policies: DataFrame) -> DataFrame:
+    """Each change of a policy's status between consecutive versions.
+
+    A version is one row per (PolicyID, last_updated_date), chosen by the
+    policy version order; rows without a change time are left out.
+    Statuses compare trimmed and upper-cased, so padding and case variants
+    are not changes. Consecutive versions are paired by a range-partitioned
+    lag, so a policy with very many versions does not load one task.
+    """
+    from strata.operators.dedupe import keep_first, latest
+    from strata.operators.ordered import previous_in_order
+
+    order = [latest(c) for c in hz.POLICY_VERSION_ORDER if c != "last_updated_date"]
+    versions = keep_first(policies.where(F.col("last_updated_date").isNotNull()), ["PolicyID", "last_updated_date"], order)
+    versions = versions.select("PolicyID", "last_updated_date", F.upper(F.trim("Status")).alias("status"))
+    paired = previous_in_order(versions, ["PolicyID", "last_updated_date"], ["PolicyID", "status"])
+    return paired.where(
+        (F.col("prev_PolicyID") == F.col("PolicyID")) & ~F.col("prev_status").eqNullSafe(F.col("status"))
+    ).select(
+        F.col("PolicyID").alias("policy_id"),
+        F.col("last_updated_date").alias("changed_at"),
+        F.col("prev_status").alias("from_status"),
+        F.col("status").alias("to_status"),
+    )
+
+
+POLICY_STATUS_CHANGES_SQL = """
+WITH v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY PolicyID, last_updated_date
+             ORDER BY extracted_at DESC NULLS LAST, PremiumAmount DESC NULLS LAST, Status DESC NULLS LAST,
+                      PolicyHolder DESC NULLS LAST, CustomerID DESC NULLS LAST, PolicyDate DESC NULLS LAST) AS rn
+           FROM policies WHERE last_updated_date IS NOT NULL) WHERE rn = 1),
+p AS (SELECT PolicyID, last_updated_date, upper(trim(Status, ' ')) AS status,
+             lag(upper(trim(Status, ' '))) OVER (PARTITION BY PolicyID ORDER BY last_updated_date) AS prev_status,
+             row_number() OVER (PARTITION BY PolicyID ORDER BY last_updated_date) AS pos
+      FROM v)
+SELECT PolicyID AS policy_id, last_updated_date AS changed_at, prev_status AS from_status, status AS to_status
+FROM p WHERE pos > 1 AND prev_status IS DISTINCT FROM status
+"""
+
+
+def policy_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes of every policy across its versions."""
+    (policies,) = _load(spark, folder, "policies")
+    return status_changes(policies)

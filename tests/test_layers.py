@@ -26,6 +26,7 @@ CASES = [
     (a.claims_enriched, a.CLAIMS_ENRICHED_SQL),
     (a.segment_claims_exposure, a.SEGMENT_CLAIMS_EXPOSURE_SQL),
     (a.customer_payment_totals, a.CUSTOMER_PAYMENT_TOTALS_SQL),
+    (a.policy_status_changes, a.POLICY_STATUS_CHANGES_SQL),
 ]
 
 
