@@ -302,3 +302,35 @@ def policy_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Status changes of every policy across its versions."""
     (policies,) = _load(spark, folder, "policies")
     return status_changes(policies)
+
+
+def unparsed_payment_times(payments: DataFrame) -> DataFrame:
+    """Payments (one per payment_ref) whose paid_at fits no accepted layout, per text shape.
+
+    The shape is the text with every digit replaced by '9', so
+    '16/06/2024 2:47pm' and '01/01/2023 9:15am' share a shape. NULL
+    paid_at forms its own group. Output: shape, payments, example (the
+    smallest text of the shape).
+    """
+    from strata.functions.dates import parse_instant
+
+    texts = payments.select("payment_ref", F.col("paid_at").alias("text")).dropDuplicates(["payment_ref"])
+    bad = texts.where(parse_instant("text").isNull())
+    return bad.groupBy(F.regexp_replace("text", "[0-9]", "9").alias("shape")).agg(
+        F.count(F.lit(1)).alias("payments"), F.min("text").alias("example")
+    )
+
+
+PAYMENTS_UNPARSED_TIMES_SQL = f"""
+WITH c AS ({hz.PAYMENTS_CLEANED_SQL}),
+     t AS (SELECT payment_ref, paid_at AS text FROM (SELECT *, row_number() OVER (PARTITION BY payment_ref) AS rn
+                                                   FROM payments) WHERE rn = 1)
+SELECT regexp_replace(t.text, '[0-9]', '9', 'g') AS shape, COUNT(*) AS payments, MIN(t.text) AS example
+FROM t JOIN c USING (payment_ref) WHERE c.paid_at IS NULL GROUP BY 1
+"""
+
+
+def payments_unparsed_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment times that no accepted layout reads, grouped by shape."""
+    (payments,) = _load(spark, folder, "payments")
+    return unparsed_payment_times(payments)

@@ -27,6 +27,7 @@ CASES = [
     (a.segment_claims_exposure, a.SEGMENT_CLAIMS_EXPOSURE_SQL),
     (a.customer_payment_totals, a.CUSTOMER_PAYMENT_TOTALS_SQL),
     (a.policy_status_changes, a.POLICY_STATUS_CHANGES_SQL),
+    (a.payments_unparsed_times, a.PAYMENTS_UNPARSED_TIMES_SQL),
 ]
 
 
