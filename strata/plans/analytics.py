@@ -334,3 +334,65 @@ def payments_unparsed_times(spark: SparkSession, folder: str) -> DataFrame:
     """Payment times that no accepted layout reads, grouped by shape."""
     (payments,) = _load(spark, folder, "payments")
     return unparsed_payment_times(payments)
+
+
+CUSTOMER_TRACKED = ("CustomerName", "Segment", "Email", "SignupDate", "Balance")
+
+
+def customer_changes(customers: DataFrame) -> DataFrame:
+    """Per customer, the attributes that differ from the previous extract version.
+
+    A version is one row per (CustomerID, updated_at) (exact repeats
+    collapse; ties keep the larger values). Text compares trimmed of
+    spaces, NULL equal to NULL. Output: customer_id, changed_at,
+    changed_columns (sorted names), one row per version with a change.
+    """
+    from strata.operators.dedupe import keep_first, latest
+    from strata.operators.ordered import previous_in_order
+
+    versions = keep_first(
+        customers.where(F.col("updated_at").isNotNull()), ["CustomerID", "updated_at"],
+        [latest(c) for c in CUSTOMER_TRACKED],
+    )
+    norm = versions.select(
+        "CustomerID", "updated_at",
+        *[(F.trim(c) if c != "Balance" else F.col(c)).alias(c) for c in CUSTOMER_TRACKED],
+    )
+    paired = previous_in_order(norm, ["CustomerID", "updated_at"], ["CustomerID", *CUSTOMER_TRACKED])
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in CUSTOMER_TRACKED
+    ]))
+    return (
+        paired.where(F.col("prev_CustomerID") == F.col("CustomerID"))
+        .select(F.col("CustomerID").alias("customer_id"), F.col("updated_at").alias("changed_at"),
+                F.array_sort(changed).alias("changed_columns"))
+        .where(F.size("changed_columns") > 0)
+    )
+
+
+CUSTOMER_VERSION_CHANGES_SQL = """
+WITH v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY CustomerID, updated_at
+             ORDER BY CustomerName DESC NULLS LAST, Segment DESC NULLS LAST, Email DESC NULLS LAST,
+                      SignupDate DESC NULLS LAST, Balance DESC NULLS LAST) AS rn
+           FROM customers WHERE updated_at IS NOT NULL) WHERE rn = 1),
+n AS (SELECT CustomerID, updated_at, trim(CustomerName, ' ') AS CustomerName, trim(Segment, ' ') AS Segment,
+             trim(Email, ' ') AS Email, trim(SignupDate, ' ') AS SignupDate, Balance FROM v),
+p AS (SELECT *, row_number() OVER w AS pos,
+             lag(CustomerName) OVER w AS p_name, lag(Segment) OVER w AS p_seg, lag(Email) OVER w AS p_email,
+             lag(SignupDate) OVER w AS p_signup, lag(Balance) OVER w AS p_balance
+      FROM n WINDOW w AS (PARTITION BY CustomerID ORDER BY updated_at)),
+c AS (SELECT CustomerID, updated_at, list_sort(list_filter([
+          CASE WHEN Balance IS DISTINCT FROM p_balance THEN 'Balance' END,
+          CASE WHEN CustomerName IS DISTINCT FROM p_name THEN 'CustomerName' END,
+          CASE WHEN Email IS DISTINCT FROM p_email THEN 'Email' END,
+          CASE WHEN Segment IS DISTINCT FROM p_seg THEN 'Segment' END,
+          CASE WHEN SignupDate IS DISTINCT FROM p_signup THEN 'SignupDate' END], lambda x: x IS NOT NULL)) AS cols
+      FROM p WHERE pos > 1)
+SELECT CustomerID AS customer_id, updated_at AS changed_at, cols AS changed_columns FROM c WHERE len(cols) > 0
+"""
+
+
+def customer_version_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributes that changed between consecutive customer extract versions."""
+    (customers,) = _load(spark, folder, "customers")
+    return customer_changes(customers)

@@ -28,6 +28,7 @@ CASES = [
     (a.customer_payment_totals, a.CUSTOMER_PAYMENT_TOTALS_SQL),
     (a.policy_status_changes, a.POLICY_STATUS_CHANGES_SQL),
     (a.payments_unparsed_times, a.PAYMENTS_UNPARSED_TIMES_SQL),
+    (a.customer_version_changes, a.CUSTOMER_VERSION_CHANGES_SQL),
 ]
 
 
