@@ -66,9 +66,9 @@ def cast_columns(df: DataFrame, casts: Mapping[str, str], strict: bool = False)
     return df.withColumns({c: cast(c, t) for c, t in present.items()})
 
 
-def normalize_column_names(df: DataFrame) -> DataFrame:
+def normalize_column_names(df: DataFrame, acronyms: bool = False) -> DataFrame:
     """Snake-case every column name; raise if two names collide."""
-    return df.toDF(*normalized_names(df.columns))
+    return df.toDF(*normalized_names(df.columns, acronyms))
 
 
 def trim_strings(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -105,7 +105,7 @@ def fill_nulls(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
 def standardize(df: DataFrame, spec: Mapping) -> DataFrame:
     """Column-name normalization, trimming and NULL filling, in that order."""
     if spec.get("normalize_column_names"):
-        df = normalize_column_names(df)
+        df = normalize_column_names(df, acronyms=spec.get("normalize_column_names") == "acronyms")
     if spec.get("trim_strings"):
         df = trim_strings(df)
     if spec.get("fill_nulls"):

@@ -19,6 +19,7 @@ validations[{rule, action, column?}], log_lineage, partition_columns.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -112,6 +113,11 @@ def run_transformation(
     src = source if source is not None else lake.read(spec["source_table"])
 
     inc = spec.get("incremental")
+    if inc and (spec.get("mode", "overwrite") == "overwrite" or spec.get("merge_strategy") == "full_refresh"):
+        warnings.warn(
+            f"transformation {name!r} is incremental but replaces its target, which keeps only the newest slice",
+            stacklevel=2,
+        )
     mark = audit.mark(name) if inc else None
     if inc:
         src = incremental_slice(src, inc["column"], mark)

@@ -121,6 +121,9 @@ class Lake:
         schema, _ = self.split(name)
         self.ensure_schema(schema)
         location = self.new_version(name)
+        if partition_by:
+            # one task per partition value writes few, large files
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -74,13 +74,18 @@ def start_append(
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", RECENT_PROGRESS)
     schema, _ = Lake.split(table)
     lake.ensure_schema(schema)
+    sink = f"{lake.table_root(table)}/stream"
+    if spark.catalog.tableExists(table) and lake.location(table) is None:
+        # the name belongs to a table of another lake root: re-register it
+        # here, as writing into that table's sink would clash with its log
+        spark.sql(f"DROP TABLE {Lake._q(table)}")
     rows = [F.count(F.lit(1)).alias("rows"), *metrics]
     observed = df.observe(METRICS, *rows)
     writer = (
         observed.writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint or default_checkpoint(lake, table))
-        .option("path", f"{lake.table_root(table)}/stream")
+        .option("path", sink)
     )
     if query_name:
         writer = writer.queryName(query_name)

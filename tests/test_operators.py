@@ -179,3 +179,11 @@ def test_previous_in_order_crosses_partitions(spark):
     expected = {r: (None, None) if i == 0 else (ordered[i - 1][0], ordered[i - 1][2]) for i, r in enumerate(ordered)}
     got = {(r.g, r.t, r.v): (r.prev_g, r.prev_v) for r in out}
     assert got == expected
+
+
+def test_acronym_aware_names():
+    from strata.functions.names import normalize_name
+
+    assert normalize_name("PolicyID", acronyms=True) == "policy_id"
+    assert normalize_name("HTTPStatusCode", acronyms=True) == "http_status_code"
+    assert normalize_name("PolicyID") == "policy_i_d"

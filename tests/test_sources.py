@@ -72,3 +72,8 @@ def test_listing_skips_markers_and_sums_bytes(spark):
     stats = batch_stats(files).first()
     assert (stats.file_count, stats.total_size_bytes) == (2, 15)
     assert list_files(spark, folder + "/missing").count() == 0
+
+
+def test_rest_skips_failed_pages_on_request(spark, pages):
+    df = read_rest(spark, pages, "id bigint", start=3, max_pages=4, retries=0, skip_failed_pages=True)
+    assert df.count() == 0
