@@ -8,6 +8,8 @@ back-quoted and parenthesised sources are missed.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from strata.sinks.lake import Lake
 # Name after a FROM or JOIN keyword: letters, digits, '_' and '.'.
 SOURCE_PATTERN = r"(?i)(?:FROM|JOIN)\s+([\p{L}\p{N}_.]+)"
 LINEAGE_TYPES = ("table", "view")
+REPORTED_REJECTIONS = 20
+
+log = logging.getLogger(__name__)
 
 
 def source_edges(definitions: DataFrame) -> DataFrame:
@@ -55,7 +60,16 @@ FROM (SELECT *, UNNEST(CASE WHEN len(srcs) = 0 THEN [NULL] ELSE srcs END) AS src
 
 
 def record_lineage(lake: Lake, definitions: DataFrame, run_time=None) -> DataFrame:
-    """Append the definitions' edges to the lineage audit table."""
+    """Append the definitions' edges to the lineage audit table.
+
+    Definitions of another type give no edge; they are reported in the
+    log (count and the first names).
+    """
+    rejected = rejected_definitions(definitions)
+    sample = [(r["name"], r["type"]) for r in rejected.select("name", "type").limit(REPORTED_REJECTIONS).collect()]
+    if sample:
+        total = rejected.count()
+        log.warning("%d definitions are neither table nor view and give no lineage, e.g. %s", total, sample)
     edges = source_edges(definitions)
     stamped = edges.withColumn("run_time", F.lit(run_time or now()).cast("timestamp"))
     Audit(lake).append_frame("transformation_lineage", stamped)

@@ -37,3 +37,20 @@ CASES = [
 def test_layer_matches_sql(spark, request, where, query, sql):
     folder = request.getfixturevalue(where)
     assert_same(query(spark, folder), folder, sql)
+
+
+def test_claims_job_logs_rule_counts(spark, sf01):
+    from strata.plans.transform import run_transformation
+    from strata.session import fresh_folder, read_table
+    from strata.sinks.audit import Audit
+    from strata.sinks.lake import Lake
+    from tests.oracle import duckdb_rows
+
+    lake = Lake(spark, fresh_folder(spark, "t-claims-log"))
+    run_transformation(spark, lake, hz.CLAIMS_CLEANED, source=read_table(spark, sf01, "claims"))
+    logged = {r.rule: r.invalid_count for r in Audit(lake).table("transformation_validations").collect()}
+    dedup = hz.CLAIMS_CLEANED_SQL.replace("WHERE rn = 1 AND policy_id IS NOT NULL", "WHERE rn = 1")
+    _, rows = duckdb_rows(sf01, f"""
+        SELECT COUNT(*) FILTER (WHERE policy_id IS NULL),
+               COUNT(*) FILTER (WHERE policy_id IS NOT NULL AND claim_amount < 0) FROM ({dedup})""")
+    assert logged == {"policy_id IS NOT NULL": rows[0][0], "claim_amount >= 0": rows[0][1]}
