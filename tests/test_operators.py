@@ -187,3 +187,75 @@ def test_acronym_aware_names():
     assert normalize_name("PolicyID", acronyms=True) == "policy_id"
     assert normalize_name("HTTPStatusCode", acronyms=True) == "http_status_code"
     assert normalize_name("PolicyID") == "policy_i_d"
+
+
+def test_yaml_specs_drive_a_transformation(spark, tmp_path):
+    from strata.plans.config import find_spec, load_config
+
+    spec_file = tmp_path / "jobs.yaml"
+    spec_file.write_text(
+        "transformations:\n"
+        "  - name: enrich\n"
+        "    source_table: raw.orders\n"
+        "    target_table: harmonize.orders\n"
+        "    mode: overwrite\n"
+        "    rules:\n"
+        "      joins:\n"
+        "        - with: raw.owners\n"
+        "          alias: o\n"
+        "          on: main.owner = o.owner\n"
+        "          how: left\n"
+        "          select_columns: [owner_name]\n"
+    )
+    config = load_config(str(spec_file))
+    spec = find_spec(config, "transformations", "enrich")
+    assert True in spec["rules"]["joins"][0]
+    lake = Lake(spark, fresh_folder(spark, "t-yaml"))
+    lake.publish(spark.createDataFrame([(1, 7), (2, 8)], "id int, owner int"), "raw.orders")
+    lake.publish(spark.createDataFrame([(7, "ann")], "owner int, owner_name string"), "raw.owners")
+    run_transformation(spark, lake, spec)
+    assert sorted(tuple(r) for r in lake.read("harmonize.orders").collect()) == [(1, 7, "ann"), (2, 8, None)]
+
+
+def test_landing_checks_on_built_manifest(spark):
+    from strata.plans import landing as ld
+
+    # file listing rows made up for the test
+    mib = 1024 * 1024
+    rows = [
+        ("/l/customers_20240601_a.csv", "customers", "customers_20240601_a.csv", 64 * mib, dt.datetime(2024, 6, 1, 1)),
+        ("/l/customers_20240601_b.csv.tmp", "customers", "customers_20240601_b.csv.tmp", 64 * mib + 1,
+         dt.datetime(2024, 6, 1, 2)),
+        ("/l/_SUCCESS", "customers", "_SUCCESS", 0, dt.datetime(2024, 6, 1, 3)),
+        ("/l/Customers_20240601_c.csv", "customers", "Customers_20240601_c.csv", 0, dt.datetime(2024, 6, 2, 1)),
+        ("/l/backup_customers_20240601_d.csv", "customers", "backup_customers_20240601_d.csv", 5,
+         dt.datetime(2024, 6, 2, 2)),
+    ]
+    manifest = spark.createDataFrame(rows, "path string, source_name string, name string, length bigint, "
+                                           "modification_time timestamp")
+    bad = sorted(r.name for r in ld.misnamed_files(manifest).collect())
+    assert bad == ["Customers_20240601_c.csv", "_SUCCESS", "backup_customers_20240601_d.csv"]
+    assert sorted(r.name for r in ld.misnamed_files(manifest, r"customers_\d{8}_").collect()) == bad
+    big = [r.path for r in ld.oversized_files(manifest, 64).collect()]
+    assert big == ["/l/customers_20240601_b.csv.tmp"]
+    assert ld.oversized_files(manifest, 0).count() == 0
+    counts = {(str(r.batch_day), r.file_count, r.passed) for r in ld.batch_file_counts(manifest, 2).collect()}
+    assert counts == {("2024-06-01", 3, False), ("2024-06-02", 2, True)}
+    assert all(r.passed for r in ld.batch_file_counts(manifest, 0).collect())
+    per_source = ld.files_per_source(manifest).first()
+    assert (per_source.file_count, per_source.total_bytes) == (5, 128 * mib + 6)
+
+
+def test_incremental_edges(spark):
+    d = dt.datetime
+    lake = Lake(spark, fresh_folder(spark, "t-incremental-edges"))
+    src = spark.createDataFrame([(1, d(2024, 1, 1)), (2, d(2024, 1, 2))], "id int, t timestamp")
+    lake.publish(src, "raw.e")
+    spec = {"name": "e_job", "source_table": "raw.e", "target_table": "harmonize.e", "mode": "append",
+            "incremental": {"column": "t"}, "rules": {"select_columns": ["id"]}}
+    first = run_transformation(spark, lake, spec)
+    assert first.mark == d(2024, 1, 2)  # taken from the source slice although select drops the column
+    again = run_transformation(spark, lake, spec)  # value equal to the mark is skipped: empty batch
+    assert again.mark is None
+    tracker = Audit(lake).table("incremental_tracker").where("source_name = 'e_job'").count()
+    assert tracker == 1 and lake.read("harmonize.e").count() == 2
