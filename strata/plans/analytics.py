@@ -391,3 +391,38 @@ def customer_version_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Attributes that changed between consecutive customer extract versions."""
     (customers,) = _load(spark, folder, "customers")
     return customer_changes(customers)
+
+
+def reporting_lag(claims_clean: DataFrame) -> DataFrame:
+    """Days from claim date to report, per claim status (trimmed, upper-cased).
+
+    Over harmonized claims with both dates: claims, mean and largest lag in
+    whole UTC days, and how many were reported more than 30 days late.
+    """
+    lag_days = F.datediff(F.to_date("reported_at"), F.col("claim_date"))
+    return (
+        claims_clean.where(F.col("claim_date").isNotNull())
+        .select(F.upper(F.col("claim_status")).alias("claim_status"), lag_days.alias("lag_days"))
+        .groupBy("claim_status")
+        .agg(
+            F.count(F.lit(1)).alias("claims"),
+            F.round(F.avg("lag_days"), 2).alias("avg_lag_days"),
+            F.max("lag_days").alias("max_lag_days"),
+            F.count_if(F.col("lag_days") > 30).alias("late_claims"),
+        )
+    )
+
+
+CLAIMS_REPORTING_LAG_SQL = _CLEAN_CTES + """
+SELECT upper(claim_status) AS claim_status, COUNT(*) AS claims,
+       ROUND(AVG(datediff('day', claim_date, CAST(reported_at AS DATE))), 2) AS avg_lag_days,
+       CAST(MAX(datediff('day', claim_date, CAST(reported_at AS DATE))) AS INTEGER) AS max_lag_days,
+       COUNT(*) FILTER (WHERE datediff('day', claim_date, CAST(reported_at AS DATE)) > 30) AS late_claims
+FROM clm WHERE claim_date IS NOT NULL GROUP BY 1
+"""
+
+
+def claims_reporting_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after the claim date claims get reported, per status."""
+    (claims,) = _load(spark, folder, "claims")
+    return reporting_lag(hz.claims_frame(spark, claims))

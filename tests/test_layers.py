@@ -29,6 +29,7 @@ CASES = [
     (a.policy_status_changes, a.POLICY_STATUS_CHANGES_SQL),
     (a.payments_unparsed_times, a.PAYMENTS_UNPARSED_TIMES_SQL),
     (a.customer_version_changes, a.CUSTOMER_VERSION_CHANGES_SQL),
+    (a.claims_reporting_lag, a.CLAIMS_REPORTING_LAG_SQL),
 ]
 
 
