@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v"
+# folder of a table that a streaming query writes (with its sink log)
+STREAM_FOLDER = "stream"
 
 
 def _plain(path: str) -> str:
@@ -55,6 +57,9 @@ class Lake:
             raise ValueError(f"table names are schema.table, got {name!r}")
         return parts[0], parts[1]
 
+    def stream_location(self, name: str) -> str:
+        return f"{self.table_root(name)}/{STREAM_FOLDER}"
+
     def table_root(self, name: str) -> str:
         schema, table = self.split(name)
         return f"{self.root}/{schema}/{table}"
@@ -141,6 +146,11 @@ class Lake:
         location = self.location(name)
         if location is None:
             return self.publish(df, name, partition_by)
+        if location.rstrip("/").endswith(f"/{STREAM_FOLDER}"):
+            raise ValueError(
+                f"{name} is written by a stream; its readers see only files committed in the sink log, "
+                "so a batch append would be invisible"
+            )
         table = self.read(name)
         missing = [c for c in table.columns if c not in df.columns]
         if missing:

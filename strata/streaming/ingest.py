@@ -74,7 +74,7 @@ def start_append(
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", RECENT_PROGRESS)
     schema, _ = Lake.split(table)
     lake.ensure_schema(schema)
-    sink = f"{lake.table_root(table)}/stream"
+    sink = lake.stream_location(table)
     if spark.catalog.tableExists(table) and lake.location(table) is None:
         # the name belongs to a table of another lake root: re-register it
         # here, as writing into that table's sink would clash with its log
