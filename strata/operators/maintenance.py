@@ -47,26 +47,30 @@ def compact(lake: Lake, name: str, target_file_bytes: int = TARGET_FILE_BYTES) -
     return lake.publish(df, name, parts)
 
 
-def sampled_boundaries(df: DataFrame, column: str, buckets: int, sample_rows: int = ZORDER_SAMPLE_ROWS) -> list:
-    """``buckets - 1`` split values of a column from a bounded random sample.
+def sampled_boundaries(df: DataFrame, columns: Sequence[str], buckets: int,
+                       sample_rows: int = ZORDER_SAMPLE_ROWS) -> dict[str, list]:
+    """Per column, up to ``buckets - 1`` split values from one bounded random sample.
 
-    The sample is at most about ``sample_rows`` values, so what reaches the
-    driver is bounded whatever the table size. Works for any orderable
-    type (strings and timestamps included).
+    One sample of at most about ``sample_rows`` rows serves every column,
+    so what reaches the driver is bounded whatever the table size. Works
+    for any orderable type (strings and timestamps included).
     """
     total = df.count()
     if total == 0:
-        return []
+        return {c: [] for c in columns}
     fraction = min(1.0, sample_rows / total)
-    values = [r[0] for r in df.select(column).sample(fraction=fraction, seed=17).where(F.col(column).isNotNull()).collect()]
-    if not values:
-        return []
-    values.sort()
-    picks = [values[min(len(values) - 1, (i * len(values)) // buckets)] for i in range(1, buckets)]
-    out = []
-    for v in picks:
-        if not out or v != out[-1]:
-            out.append(v)
+    rows = df.select(*columns).sample(fraction=fraction, seed=17).collect()
+    out = {}
+    for i, c in enumerate(columns):
+        values = sorted(r[i] for r in rows if r[i] is not None)
+        cuts: list = []
+        for k in range(1, buckets):
+            if not values:
+                break
+            v = values[min(len(values) - 1, (k * len(values)) // buckets)]
+            if not cuts or v != cuts[-1]:
+                cuts.append(v)
+        out[c] = cuts
     return out
 
 
@@ -105,8 +109,8 @@ def zorder(
     every column and min/max statistics let filters skip files.
     """
     df = lake.read(name)
-    buckets = 1 << bits
-    ids = [bucket_of(c, sampled_boundaries(df, c, buckets)) for c in columns]
+    bounds = sampled_boundaries(df, list(columns), 1 << bits)
+    ids = [bucket_of(c, bounds[c]) for c in columns]
     n = max(min_files, file_count_for(live_bytes(lake, name), target_file_bytes))
     z = "__strata_z"
     clustered = (
