@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from strata.operators.dedupe import keep_first, latest
 from strata.plans import harmonize as hz
 from strata.plans.transform import run_transformation
-from strata.session import configure, fresh_folder, read_table
+from strata.session import checkpoint_root, configure, fresh_folder, read_table
 from strata.sinks.audit import Audit, now
 from strata.sinks.lake import Lake
 
@@ -59,8 +59,8 @@ def day_marks(policies: DataFrame) -> DataFrame:
     return per_day.withColumn("mark", F.max("day_max").over(before))
 
 
-def _with_marks(policies: DataFrame) -> DataFrame:
-    marks = day_marks(policies).select("arrival_day", "mark")
+def _with_marks(policies: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    marks = (marks if marks is not None else day_marks(policies)).select("arrival_day", "mark")
     # one row per calendar day of arrivals: a small, bounded side
     return policies.withColumn("arrival_day", arrival_day()).join(F.broadcast(marks), "arrival_day")
 
@@ -100,9 +100,9 @@ def late_rows_skipped(spark: SparkSession, folder: str) -> DataFrame:
     return late_rows(read_table(spark, folder, "policies"))
 
 
-def replay_days(policies: DataFrame) -> DataFrame:
+def replay_days(policies: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """The curated table after merging every arrival day in order, in one pass."""
-    rows = _with_marks(policies)
+    rows = _with_marks(policies, marks)
     kept = rows.where(~_skipped(F.col("mark"), F.col("last_updated_date")) & F.col("CustomerID").isNotNull())
     order = [F.col("arrival_day").desc()] + [latest(c) for c in hz.POLICY_VERSION_ORDER if c not in ("CustomerID",)]
     best = keep_first(kept, ["PolicyID", "CustomerID"], order)
@@ -117,61 +117,63 @@ def replay_days(policies: DataFrame) -> DataFrame:
     )
 
 
-def daily_audit_rows(policies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(tracker rows, validation rows) the day-by-day runs would log.
+def daily_audit_rows(policies: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """Per arrival day with a non-empty slice: the new mark and the rule counts.
 
-    One mark per day whose slice is not empty (its greatest change time);
-    per day, the rule counts over that day's deduplicated slice.
+    The mark is the slice's greatest change time (NULL when all are NULL);
+    the counts are over the day's slice deduplicated per (policy,
+    customer), as each day's run would count them. One aggregate.
     """
-    rows = _with_marks(policies)
+    rows = _with_marks(policies, marks)
     slice_rows = rows.where(~_skipped(F.col("mark"), F.col("last_updated_date")))
-    marks = (
-        slice_rows.groupBy("arrival_day")
-        .agg(F.max("last_updated_date").alias("last_value"))
-        .where(F.col("last_value").isNotNull())
-    )
     order = [latest(c) for c in hz.POLICY_VERSION_ORDER if c != "CustomerID"]
     deduped = keep_first(slice_rows, ["arrival_day", "PolicyID", "CustomerID"], order)
-    counts = deduped.groupBy("arrival_day").agg(
-        F.count_if(F.col("PremiumAmount") < 0).alias("premium"),
-        F.count_if(F.col("CustomerID").isNull()).alias("customer"),
+    return deduped.groupBy("arrival_day").agg(
+        F.max("last_updated_date").alias("last_value"),
+        F.count_if(F.col("PremiumAmount") < 0).cast("bigint").alias("premium"),
+        F.count_if(F.col("CustomerID").isNull()).cast("bigint").alias("customer"),
     )
-    entries = F.array(
-        F.struct(F.lit("premium_amount >= 0").alias("rule"), F.col("premium").cast("bigint").alias("invalid_count"),
-                 F.lit("warn").alias("action")),
-        F.struct(F.lit("customer_id IS NOT NULL").alias("rule"), F.col("customer").cast("bigint").alias("invalid_count"),
-                 F.lit("drop").alias("action")),
-    )
-    validations = counts.select("arrival_day", F.inline(entries))
-    return marks, validations
 
 
 def catch_up(lake: Lake, policies: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
     """Process every arrival day of ``policies`` from empty state, in one pass.
 
-    Writes the curated table first, then the marks, validation rows and
-    one lineage row per day, so a crash before the marks replays safely.
+    Reads the feed three times: the per-day marks (one row per day, kept
+    in the shared checkpoint folder), the merged table, and one aggregate
+    for the audit rows. Writes the curated table first, then the marks,
+    validation rows and one lineage row per day, so a crash before the
+    marks replays safely.
     """
     audit = Audit(lake)
     t = run_time or now()
-    lake.publish(replay_days(policies), DAILY_TARGET)
-    marks, validations = daily_audit_rows(policies)
+    checkpoint_root(lake.spark)
+    marks = day_marks(policies).checkpoint(eager=True)
+    lake.publish(replay_days(policies, marks), DAILY_TARGET)
+    per_day = daily_audit_rows(policies, marks).checkpoint(eager=True)
+    stamp = F.lit(t).cast("timestamp")
     audit.append_frame(
         "incremental_tracker",
-        marks.select(F.lit(DAILY_NAME).alias("source_name"), "last_value", F.lit(t).cast("timestamp").alias("processed_at")),
+        per_day.where(F.col("last_value").isNotNull())
+        .select(F.lit(DAILY_NAME).alias("source_name"), "last_value", stamp.alias("processed_at")),
+    )
+    entries = F.array(
+        F.struct(F.lit("premium_amount >= 0").alias("rule"), F.col("premium").alias("invalid_count"),
+                 F.lit("warn").alias("action")),
+        F.struct(F.lit("customer_id IS NOT NULL").alias("rule"), F.col("customer").alias("invalid_count"),
+                 F.lit("drop").alias("action")),
     )
     audit.append_frame(
         "transformation_validations",
-        validations.select(F.lit(DAILY_NAME).alias("transformation_name"), "rule", "invalid_count", "action",
-                           F.lit(t).cast("timestamp").alias("run_time")),
+        per_day.select(F.inline(entries)).select(
+            F.lit(DAILY_NAME).alias("transformation_name"), "rule", "invalid_count", "action", stamp.alias("run_time")
+        ),
     )
-    days = policies.select(arrival_day().alias("arrival_day")).distinct()
     audit.append_frame(
         "transformation_lineage",
-        days.select(F.lit(DAILY_NAME).alias("transformation_name"), F.lit("raw.policies").alias("source_table"),
-                    F.lit(DAILY_TARGET).alias("target_table"),
-                    F.concat(F.lit("arrival_day="), F.col("arrival_day").cast("string")).alias("rules"),
-                    F.lit(t).cast("timestamp").alias("run_time")),
+        marks.select(F.lit(DAILY_NAME).alias("transformation_name"), F.lit("raw.policies").alias("source_table"),
+                     F.lit(DAILY_TARGET).alias("target_table"),
+                     F.concat(F.lit("arrival_day="), F.col("arrival_day").cast("string")).alias("rules"),
+                     stamp.alias("run_time")),
     )
     return lake.read(DAILY_TARGET)
 

@@ -92,3 +92,32 @@ def test_name_collision_raises(spark):
     with pytest.raises(ValueError):
         normalized_names(["PolicyID", "policy_i_d"])
     assert normalized_names(["Policy Date", "a.b", "already_snake"]) == ["policy__date", "a_b", "already_snake"]
+
+
+def test_catch_up_logs_like_daily_runs(spark):
+    from strata.sinks.audit import Audit
+
+    d = dt.datetime
+    rows = [
+        _policy(1, 10, d(2024, 1, 1, 9), d(2024, 1, 1, 10), premium=-1.0),
+        _policy(2, None, d(2024, 1, 1, 8), d(2024, 1, 1, 11)),
+        _policy(3, 30, d(2023, 12, 30, 9), d(2024, 1, 2, 10)),  # late: the whole day is skipped
+        _policy(4, 40, d(2024, 1, 3, 9), d(2024, 1, 3, 13)),
+    ]
+    policies = spark.createDataFrame(rows, POLICY_SCHEMA)
+
+    def audit_view(lake):
+        a = Audit(lake)
+        marks = sorted(r.last_value for r in a.table("incremental_tracker").collect())
+        counts = sorted((r.rule, r.invalid_count) for r in a.table("transformation_validations").collect()
+                        if r.invalid_count)
+        return marks, counts
+
+    one = Lake(spark, fresh_folder(spark, "t-catchup-log"))
+    inc.catch_up(one, policies)
+    in_one_pass = audit_view(one)  # read before another lake takes over the catalog names
+    step = Lake(spark, fresh_folder(spark, "t-daily-log"))
+    for day in ("2024-01-01", "2024-01-02", "2024-01-03"):
+        inc.run_day(spark, step, policies, day)
+    assert in_one_pass == audit_view(step)
+    assert in_one_pass[0]
