@@ -77,3 +77,25 @@ def test_listing_skips_markers_and_sums_bytes(spark):
 def test_rest_skips_failed_pages_on_request(spark, pages):
     df = read_rest(spark, pages, "id bigint", start=3, max_pages=4, retries=0, skip_failed_pages=True)
     assert df.count() == 0
+
+
+def test_jdbc_reads_all_rows_in_slices_without_credentials_in_plan(spark):
+    import contextlib
+    import io
+    import uuid
+
+    from strata.sources.jdbc import read_jdbc
+
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:8]}"
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = spark.createDataFrame([(i, f"n{i}") for i in range(1, 101)] + [(None, "null key")], "k bigint, name string")
+    rows.write.jdbc(f"{url};create=true", "APP.T", properties=driver)
+    # credentials made up for the test; the embedded database does not check them
+    props = {**driver, "user": "reader", "password": "made-up-password"}
+    df = read_jdbc(spark, url, "APP.T", props, partition_column="k", num_partitions=4)
+    assert df.rdd.getNumPartitions() == 4
+    assert df.count() == 101
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("extended")
+    assert "made-up-password" not in out.getvalue()
