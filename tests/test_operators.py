@@ -259,3 +259,26 @@ def test_incremental_edges(spark):
     assert again.mark is None
     tracker = Audit(lake).table("incremental_tracker").where("source_name = 'e_job'").count()
     assert tracker == 1 and lake.read("harmonize.e").count() == 2
+
+
+def test_stale_stages_with_expected_list(spark):
+    from strata.plans import monitoring as m
+
+    d = dt.datetime
+    # run log rows made up for the test
+    runs = spark.createDataFrame(
+        [("r1", "raw", "success", d(2024, 6, 30, 1), d(2024, 6, 30, 2), None),
+         ("r2", "refined", "success", d(2024, 6, 30, 20), d(2024, 6, 30, 21), None),
+         ("r3", "landing", "failed", d(2024, 6, 30, 22), d(2024, 6, 30, 23), "boom")],
+        "run_id string, stage string, status string, start_time timestamp, end_time timestamp, details string",
+    )
+    plain = {r.stage for r in m.stale_stages(runs, "2024-07-01 00:00:00").collect()}
+    assert plain == {"raw"}
+    listed = {(r.stage, r.last_success_time) for r in
+              m.stale_stages(runs, "2024-07-01 00:00:00", expected_stages=["raw", "landing", "refined"]).collect()}
+    assert listed == {("raw", d(2024, 6, 30, 2)), ("landing", None)}
+    assert {r.stage for r in m.stages_without_recent_success(runs, "2024-07-01 00:00:00").collect()} == {"raw", "landing"}
+    assert m.recent_ingests(
+        spark.createDataFrame([("s", "api", "t", d(2024, 1, 1), None)] * 60,
+                              "source_name string, source_type string, target_table string, run_time timestamp, "
+                              "validation_results string"), k=None).count() == 60
