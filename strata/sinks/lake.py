@@ -2,10 +2,11 @@
 
 A table ``schema.name`` lives under ``<root>/<schema>/<name>/``. Each full
 rewrite goes to a fresh version folder ``v<epoch-ms>-<id>`` and the
-catalog entry is then repointed to it (*publishing*): a failed write
-leaves the previous version in place, readers see the old or the new
-files, never a mix, and the old folders stay until they are swept. This
-assumes one writer per table; it is not a transactional table format.
+catalog entry is then repointed to it (*publishing*; one ``SET LOCATION``
+when the layout is unchanged): a failed write leaves the previous
+version in place, readers see the old or the new files, never a mix,
+and the old folders stay until they are swept. This assumes one writer
+per table; it is not a transactional table format.
 
 Appends add files to the current version folder. Views are plain
 catalog views.
@@ -105,8 +106,20 @@ class Lake:
         schema, table = Lake.split(name)
         return f"`{schema}`.`{table}`"
 
+    def _same_layout(self, name: str, schema: T.StructType, partition_by: Sequence[str]) -> bool:
+        """Whether this lake's table ``name`` has exactly these columns, unpartitioned."""
+        if partition_by or self.location(name) is None or self.partition_columns(name):
+            return False
+        have = [(f.name, f.dataType.simpleString()) for f in self.read(name).schema.fields]
+        return have == [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
     def _register(self, name: str, location: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
         q = self._q(name)
+        if self._same_layout(name, schema, partition_by):
+            # one catalog change: readers switch from the old files to the new ones
+            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(q)
+            return
         if self.is_view(name):
             self.spark.sql(f"DROP VIEW IF EXISTS {q}")
         else:

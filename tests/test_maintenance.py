@@ -68,3 +68,16 @@ def test_sweep_removes_only_superseded_files(spark, sf001):
     listing = mt.sweep(lake, "system.m", retention_hours=0, delete=True).collect()
     assert listing and all(r.deleted for r in listing)
     assert normalized(lake.read("system.m").collect()) == normalized(src.collect())
+
+
+def test_republish_switches_location_in_one_step(spark, sf001):
+    lake = Lake(spark, fresh_folder(spark, "t-switch"))
+    src = read_table(spark, sf001, "migration_logs")
+    first = lake.publish(src, "system.s")
+    before = lake.read("system.s")
+    second = lake.publish(src.where(F.col("source_type") == "api"), "system.s")
+    assert first != second and lake.location("system.s").endswith(second.rsplit("/", 1)[-1])
+    assert before.count() == src.count()  # a reader that resolved the table earlier keeps its files
+    assert lake.read("system.s").count() == src.where(F.col("source_type") == "api").count()
+    third = lake.publish(src.select("source_name"), "system.s")  # new schema: table re-created
+    assert lake.read("system.s").columns == ["source_name"] and third != second
