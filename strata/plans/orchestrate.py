@@ -47,7 +47,9 @@ def run_layer(spark: SparkSession, lake: Lake, layer: str, config: Mapping, as_o
         if layer == "landing":
             ld.load_landing(spark, lake, spec, as_of)
         elif layer == "raw":
-            raw.ingest(spark, lake, spec, as_of, (credentials or {}).get(spec["name"]))
+            result = raw.ingest(spark, lake, spec, as_of, (credentials or {}).get(spec["name"]))
+            if "query" in result and (spec.get("streaming") or {}).get("trigger", "availableNow") == "availableNow":
+                result["query"].awaitTermination()
         elif layer == "harmonize":
             run_transformation(spark, lake, spec, run_time=as_time(as_of))
         elif layer == "refined":

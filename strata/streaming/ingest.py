@@ -23,9 +23,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from strata.operators.validate import Rule, apply_drop_rules, validation_metrics
+from strata.plans.transform import apply_rules
 from strata.sinks.audit import Audit, now
 from strata.sinks.lake import Lake
+from strata.sources.files import read_storage
 
 METRICS = "batch_metrics"
 RECENT_PROGRESS = "10000"
@@ -34,7 +38,7 @@ RECENT_PROGRESS = "10000"
 def file_stream(
     spark: SparkSession,
     path: str,
-    schema: str,
+    schema: str | StructType,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
@@ -238,3 +242,63 @@ def transform_claims_stream(stream: DataFrame) -> DataFrame:
     return counted.where(F.col("policy_id").isNotNull()).withColumns(
         {"claim_status": F.trim("claim_status"), "description": F.trim("description")}
     )
+
+
+# ------------------------------------------------------ spec-driven streams
+
+
+def stream_raw_source(spark: SparkSession, lake: Lake, src: Mapping, base: str | None = None) -> StreamingQuery:
+    """Start the stream of a raw ``storage`` source spec with ``streaming.enabled``.
+
+    A file stream needs a fixed schema: the spec's DDL, else the schema of
+    the files present now. The checkpoint is ``streaming.checkpoint`` or
+    ``<base>/checkpoints/<schema>/<table>``; partition columns are honoured
+    (``ingest_date`` is derived from the arrival time when absent).
+    """
+    if src.get("type") != "storage":
+        raise ValueError("only storage sources can be streamed; read databases and feeds incrementally")
+    stream_cfg = src.get("streaming") or {}
+    tgt = src["target"]
+    table = f"{tgt['schema']}.{tgt['table']}"
+    schema: str | StructType = (src.get("schema") or "").strip()
+    if not schema:
+        schema = read_storage(spark, src["storage_path"], src["storage_format"], src.get("options")).schema
+    stream = file_stream(spark, src["storage_path"], schema, src["storage_format"].lower(), src.get("options"))
+    parts = list(tgt.get("partition_columns") or [])
+    if "ingest_date" in parts and "ingest_date" not in stream.columns:
+        stream = stream.withColumn("ingest_date", F.current_date())
+    checkpoint = stream_cfg.get("checkpoint") or default_checkpoint(lake, table, base)
+    return start_append(lake, stream, table, checkpoint, stream_cfg.get("trigger", "availableNow"), parts)
+
+
+def stream_transformation(lake: Lake, spec: Mapping, stream: DataFrame) -> StreamingQuery:
+    """Start a transformation spec over a stream; returns the running query.
+
+    Column rules apply per micro-batch. Deduplication across batches would
+    need unbounded state and is rejected, as are fail rules (a stream
+    cannot stop before writing a batch). Drop and warn rules are counted
+    per batch as observed metrics (``c0``, ``c1``, ...; see
+    ``validation_log``). The checkpoint is ``streaming.checkpoint_path``;
+    ``auto`` or none derives it from the target table.
+    """
+    rules = dict(spec.get("rules") or {})
+    if rules.get("drop_duplicates"):
+        raise ValueError("deduplication across micro-batches is not supported on a stream")
+    checks = [Rule.of(v) for v in spec.get("validations") or []]
+    if any(r.action == "fail" for r in checks):
+        raise ValueError("fail rules cannot gate a stream; use drop or warn")
+    batch = apply_rules(stream.sparkSession, stream, rules)
+    if checks:
+        batch = apply_drop_rules(batch.observe("rule_counts", *validation_metrics(checks)), checks)
+    cfg = spec.get("streaming") or {}
+    checkpoint = cfg.get("checkpoint_path")
+    if not checkpoint or checkpoint == "auto":
+        checkpoint = default_checkpoint(lake, spec["target_table"])
+    return start_append(lake, batch, spec["target_table"], checkpoint, cfg.get("trigger"),
+                        spec.get("partition_columns") or ())
+
+
+def validation_log(spec: Mapping):
+    """Per batch: one transformation_validations row per rule of the spec."""
+    checks = [Rule.of(v) for v in spec.get("validations") or []]
+    return validation_log_rows(spec["name"], [(r.predicate, r.action, f"c{i}") for i, r in enumerate(checks)])
