@@ -10,7 +10,8 @@ of Spark jobs started in order from the driver.
 
 Config keys (each a list, all optional): landing (landing specs), raw
 (source specs), harmonize (transformation specs), refined (consumption
-specs), expectations (suites, each with a ``layer``).
+specs), expectations (suites, each with a ``layer`` and optionally
+``on_failure: warn`` to log failures without failing the run).
 """
 
 from __future__ import annotations
@@ -58,7 +59,8 @@ def run_layer(spark: SparkSession, lake: Lake, layer: str, config: Mapping, as_o
     for suite in config.get("expectations") or []:
         if suite.get("layer") == layer:
             rows = qc.run_expectations(lake, suite, run_time=as_time(as_of))
-            qc.raise_if_failed(suite, rows)
+            if suite.get("on_failure", "fail") == "fail":
+                qc.raise_if_failed(suite, rows)
             done.append(suite["name"])
     return done
 
