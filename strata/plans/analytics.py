@@ -426,3 +426,31 @@ def claims_reporting_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How long after the claim date claims get reported, per status."""
     (claims,) = _load(spark, folder, "claims")
     return reporting_lag(hz.claims_frame(spark, claims))
+
+
+def method_mix(payments_clean: DataFrame) -> DataFrame:
+    """Deduplicated payments and amounts per currency, method kind and wallet.
+
+    ``wallet`` is only filled for wallet payments; a NULL method gives a
+    NULL kind. One partial aggregate, so a hot customer or currency is
+    combined map-side.
+    """
+    return payments_clean.groupBy(
+        "currency",
+        F.col("method.kind").alias("method_kind"),
+        F.col("method.wallet").alias("wallet"),
+    ).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
+
+
+PAYMENT_METHOD_MIX_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payment_ref) AS rn FROM payments) WHERE rn = 1)
+SELECT upper(trim(currency, ' ')) AS currency, method.kind AS method_kind, method.wallet AS wallet,
+       COUNT(*) AS payments, SUM(amount) AS amount
+FROM p GROUP BY 1, 2, 3
+"""
+
+
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments and amounts per currency, payment method and wallet."""
+    (payments,) = _load(spark, folder, "payments")
+    return method_mix(hz.payments_frame(payments))

@@ -30,6 +30,7 @@ CASES = [
     (a.payments_unparsed_times, a.PAYMENTS_UNPARSED_TIMES_SQL),
     (a.customer_version_changes, a.CUSTOMER_VERSION_CHANGES_SQL),
     (a.claims_reporting_lag, a.CLAIMS_REPORTING_LAG_SQL),
+    (a.payment_method_mix, a.PAYMENT_METHOD_MIX_SQL),
 ]
 
 
