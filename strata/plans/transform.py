@@ -46,6 +46,9 @@ from strata.sinks.lake import Lake
 def incremental_slice(df: DataFrame, column: str, mark) -> DataFrame:
     """Rows strictly above the mark; all rows when there is none.
 
+    ``run_transformation`` also bounds the slice above by its greatest
+    value, fixed before the read, and records that bound as the new mark.
+
     With a mark, NULL values are excluded. The mark is a literal, so the
     filter is pushed into the Parquet scan.
     """
@@ -119,8 +122,16 @@ def run_transformation(
             stacklevel=2,
         )
     mark = audit.mark(name) if inc else None
+    upper = None
     if inc:
+        # Fix the slice's upper bound before reading it, so rows that land
+        # while the job runs are left for the next run instead of being
+        # passed over by a mark taken after the write.
+        column = F.col(inc["column"])
         src = incremental_slice(src, inc["column"], mark)
+        upper = src.agg(F.max(column)).collect()[0][0]
+        if upper is not None:
+            src = src.where((column <= F.lit(upper)) | column.isNull())
 
     batch = apply_rules(spark, src, spec.get("rules") or {})
     rules = [Rule.of(v) for v in spec.get("validations") or []]
@@ -146,14 +157,11 @@ def run_transformation(
     else:
         write_output(lake, batch, spec)
 
-    new_mark = None
-    if inc:
-        new_mark = src.agg(F.max(inc["column"])).collect()[0][0]
-        if new_mark is not None:
-            audit.log_mark(name, new_mark, run_time)
+    if upper is not None:
+        audit.log_mark(name, upper, run_time)
     if spec.get("log_lineage", True):
         audit.log_lineage(name, spec.get("source_table"), target, spec.get("rules"), run_time)
-    return TransformResult(report, new_mark, target)
+    return TransformResult(report, upper, target)
 
 
 def write_output(lake: Lake, df: DataFrame, spec: Mapping) -> None:
