@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.ordering import with_running_total
-from strata.session import checkpoint_root, read_table
+from strata.llm.storage import stored
+from strata.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in code-point order, repeating; the null source comes last.
@@ -84,8 +85,7 @@ def mixed(rows: DataFrame, order: list[str], seed: int = 0) -> DataFrame:
     aren't taken have no positions and come last. Empty documents are taken
     with nothing. A source whose documents are all empty has target 0.
     """
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint()
+    rows = stored(rows)
     sources = source_targets(rows).select("source", "source_id", "source_size", "target", "final_weight")
     known = rows.join(sources.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source")))
     mixing = F.xxhash64(*order, F.lit(seed))

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.ordering import with_running_total
-from strata.session import checkpoint_root, read_table
+from strata.llm.storage import stored
+from strata.session import read_table
 
 #: Parts in which rows are numbered. It belongs to the numbering, so it does not depend on the cluster.
 NUMBERING_PARTS = 4096
@@ -56,8 +57,7 @@ def assign_shards(rows: DataFrame, order: Sequence[str], shards: int, seed: int
     identify a row; rows equal in all of them share a set of places between
     them. Nulls are values like any other. An empty table stays empty.
     """
-    checkpoint_root(rows.sparkSession)
-    rows = rows.checkpoint()
+    rows = stored(rows)
     size = rows.count()
     part = F.pmod(F.xxhash64(*order), F.lit(NUMBERING_PARTS))
     numbered = with_running_total(rows, "__number", F.lit(1).cast("long"), [], part, order)
