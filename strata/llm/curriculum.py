@@ -115,11 +115,40 @@ def mixed(rows: DataFrame, order: list[str], seed: int = 0) -> DataFrame:
 
 
 def document_rows(docs: DataFrame) -> DataFrame:
-    """Id, source, size in words and checksum of each document, without its text."""
+    """Id, source, size in words and hash of each document, without its text."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select(
-        "doc_id", "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"), F.xxhash64(text).alias("text_hash")
+    size = F.regexp_count(text, F.lit(WORD)).cast("long")
+    return docs.select("doc_id", "source", size.alias("size"), F.xxhash64(text).alias("text_hash"))
+
+
+def beginning(text: Column, words: Column) -> Column:
+    """The first ``words`` words of a text with the white space before each."""
+    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    return F.array_join(F.slice(pieces, F.lit(1), words.cast("int")), "")
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` as the mix presents them: in training order, once for every pass that takes them.
+
+    Documents that the mix does not take are left out. Where a source's
+    target ends within a document, its last pass has the beginning only.
+    """
+    same = Window.partitionBy("__id", "__hash").orderBy(F.lit(0))
+    rows = mixed(document_rows(docs), ["doc_id", "text_hash"])
+    chosen = rows.where(F.size("positions") > 0).select(
+        F.coalesce("doc_id", F.lit(-1)).alias("__id"), F.col("text_hash").alias("__hash"), "size", "extra", "positions"
+    )
+    text = F.coalesce("text", F.lit(""))
+    keyed = docs.withColumns({"__id": F.coalesce("doc_id", F.lit(-1)), "__hash": F.xxhash64(text)})
+    # repeated rows are told apart by number
+    keyed, chosen = (x.withColumn("__copy", F.row_number().over(same)) for x in (keyed, chosen))
+    renamed = chosen.withColumnsRenamed({"size": "__size", "extra": "__extra", "positions": "__positions"})
+    passes = keyed.join(renamed, ["__id", "__hash", "__copy"]).select(
+        *[F.col(c) for c in docs.columns], "__size", "__extra", F.size("__positions").alias("__passes"), F.posexplode("__positions").alias("__pass", "__position")
     )
+    cut = (F.col("__pass") == F.col("__passes") - 1) & F.col("__extra").between(1, F.col("__size") - 1)
+    taken = passes.withColumn("text", F.when(cut, beginning(F.col("text"), F.col("__extra"))).otherwise(F.col("text")))
+    return taken.sort("__position", "doc_id").select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,19 +48,20 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.where(filled, (zeros.clip(0, 62).astype(np.uint16) << MANTISSA) | mantissa.astype(np.uint16), 0xFFFF).astype(np.uint16)
 
 
-SIGNED = "doc_id bigint, n_shingles bigint, node binary, registers binary"
+SIGNED = "doc_id bigint, text_hash bigint, n_shingles bigint, node binary, registers binary"
 
 
 def signatures(words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, signed = [], [], []
-            for found in shingle_sets(batch[1], words):
+            for found in shingle_sets(batch[2], words):
                 sizes.append(len(found))
                 nodes.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 signed.append(registers(found).tobytes() if len(found) else None)
-            columns = [batch[0], pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(signed, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "registers"])
+            columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(signed, pa.binary())]
+            names = ["doc_id", "text_hash", "n_shingles", "node", "registers"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names)
 
     return sign
 
@@ -184,27 +185,57 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
-
-    Documents are linked when ``percent`` of the union of their shingles is
-    shared, and a component's id is its least ``doc_id``; that document is
-    kept. Texts without words (null or empty ones too) are linked with
-    nothing. Rows with a null id take part, and are kept if their component
-    has no id.
+    """The component of every row of ``docs`` (``doc_id``, ``text``).
+
+    Documents are linked when they share at least ``percent`` of the union
+    of their shingles. ``component`` is equal for documents that links
+    connect and null for texts without words, which are linked with
+    nothing; null texts are such texts. ``component_id`` is the component's
+    least ``doc_id``, and that document is ``kept``. ``text_hash`` is the
+    text's ``xxhash64`` and tells rows with one id apart. Rows with a null
+    id take part.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    docs = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
     signed = stored(docs.mapInArrow(signatures(words), SIGNED))
     nodes = signed.where("n_shingles > 0").dropDuplicates(["node"])
     roots = linked_nodes(docs, nodes, words, percent)
     ids = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
-    placed = ids.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    named = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = placed.join(named, "root").select("node", "component_id")
-    joined = signed.join(named, "node", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    placed = stored(ids.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("component")))
+    named = placed.groupBy("component").agg(F.min("least").alias("component_id"))
+    joined = signed.join(placed.join(named, "component").drop("least"), "node", "left")
+    least = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return joined.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id",
+        "n_shingles",
+        least.alias("component_id"),
+        F.col("doc_id").eqNullSafe(least).alias("kept"),
+        "component",
+        "text_hash",
+    )
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each component: the one with the least id.
+
+    Texts without words all stay, but for repeated rows.
+    """
+    found = near_duplicates(docs, words, percent)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    linked = found.where("component is not null").groupBy("component").agg(F.min(place).alias("row"))
+    chosen = linked.select("row").union(found.where("component is null").select(place.alias("row"))).distinct()
+    chosen = chosen.select(
+        F.coalesce("row.doc_id", F.lit(0)).alias("__id"), F.col("row.no_id").alias("__no_id"), F.col("row.text_hash").alias("__hash")
+    )
+    keyed = docs.withColumns(
+        {
+            "__id": F.coalesce("doc_id", F.lit(0)),
+            "__no_id": F.col("doc_id").isNull(),
+            "__hash": F.xxhash64(F.coalesce("text", F.lit(""))),
+        }
     )
+    keys = ["__id", "__no_id", "__hash"]
+    return keyed.join(chosen, keys).dropDuplicates(keys).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
