@@ -48,19 +48,22 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.where(filled, (zeros.clip(0, 62).astype(np.uint16) << MANTISSA) | mantissa.astype(np.uint16), 0xFFFF).astype(np.uint16)
 
 
-SIGNED = "doc_id bigint, text_hash bigint, n_shingles bigint, node binary, registers binary"
+SIGNED = "doc_id bigint, text_hash bigint, n_shingles bigint, node binary, registers binary, bits array<bigint>"
 
 
 def signatures(words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, signed = [], [], []
+            sizes, nodes, signed, bits = [], [], [], []
             for found in shingle_sets(batch[2], words):
                 sizes.append(len(found))
                 nodes.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                signed.append(registers(found).tobytes() if len(found) else None)
+                values = registers(found)
+                signed.append(values.tobytes() if len(found) else None)
+                bits.append(np.packbits(values & 1).view(np.int64).tolist())
             columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(signed, pa.binary())]
-            names = ["doc_id", "text_hash", "n_shingles", "node", "registers"]
+            columns.append(pa.array(bits, pa.list_(pa.int64())))
+            names = ["doc_id", "text_hash", "n_shingles", "node", "registers", "bits"]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names)
 
     return sign
@@ -125,6 +128,19 @@ def both_sides(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFr
     return pairs.select("a", "b", *[f"{c}_{side}" for c in columns for side in "ab"])
 
 
+def alike(one: str, other: str, percent: int) -> Column:
+    """Whether two documents can be similar enough by their sizes and by one bit of every register.
+
+    A register that differs has another last bit half of the time. Joins
+    evaluate this before they give out a pair.
+    """
+    share = (1 - percent / 100) / 2
+    most = BUCKETS * share + MARGIN * (BUCKETS * share * (1 - share)) ** 0.5
+    different = sum(F.bit_count(F.col(f"{one}.bits")[i].bitwiseXOR(F.col(f"{other}.bits")[i])) for i in range(BUCKETS // 64))
+    sizes = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
+    return (different <= most) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+
+
 def bands() -> Column:
     """A key for each band that has a filled register."""
     size = BAND * 2
@@ -138,7 +154,7 @@ def bands() -> Column:
 
 def linked_nodes(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """``node`` and ``root`` of the nodes that have a near duplicate."""
-    every = nodes.select("node", F.explode(bands()).alias("key"))
+    every = nodes.select("node", F.struct("bits", "n_shingles").alias("sketch"), F.explode(bands()).alias("key"))
     shared = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(every.join(shared.select("key"), "key", "left_semi"))
     wanted = stored(nodes.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "node"))
@@ -167,19 +183,22 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
         open_keys = apart.where("roots > 1").select("key")
         remaining = labelled.join(open_keys, "key", "left_semi")
         if few:
-            other = remaining.select("key", F.col("node").alias("b"), F.col("root").alias("other"))
-            pairs = remaining.join(other, "key").where("root < other").select(F.col("node").alias("a"), "b")
+            other = remaining.select("key", F.col("node").alias("b"), F.col("root").alias("other"), F.col("sketch").alias("beside"))
+            apart_yet_alike = (F.col("root") < F.col("other")) & alike("sketch", "beside", percent)
+            pairs = remaining.withColumnRenamed("key", "__key").join(other, (F.col("__key") == F.col("key")) & apart_yet_alike)
+            pairs = pairs.select(F.col("node").alias("a"), "b")
         else:
-            partner = F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn))).alias("partner")
+            partner = F.min_by(F.struct("node", "root", "sketch"), F.xxhash64("node", F.lit(turn))).alias("partner")
             partners = remaining.groupBy("key").agg(partner)
-            pairs = remaining.join(partners, "key").where("root <> partner.root").select(F.col("node").alias("a"), F.col("partner.node").alias("b"))
+            beside = remaining.join(partners, "key").where("root <> partner.root").where(alike("sketch", "partner.sketch", percent))
+            pairs = beside.select(F.col("node").alias("a"), F.col("partner.node").alias("b"))
         found = links(pairs)
         edges = stored(found if edges is None else edges.union(found))
         roots = components(edges)
         if few:
             return roots
         known = members.join(roots, "node", "left")
-        labelled = stored(known.select("key", "node", F.coalesce("root", "node").alias("root")))
+        labelled = stored(known.select("key", "node", "sketch", F.coalesce("root", "node").alias("root")))
         turn += 1
     return components(edges) if edges is not None else nodes.limit(0).select("node", F.col("node").alias("root"))
 
