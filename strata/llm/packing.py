@@ -28,6 +28,8 @@ from strata.llm.storage import stored
 from strata.session import read_table
 
 WINDOW, END = 1024, 0
+#: Bytes of text whose distinct words are encoded together.
+PIECE = 16 << 20
 #: Rows of one length that are numbered in one task.
 ROWS_PER_PART = 200_000
 
@@ -47,6 +49,23 @@ def encoded(words: list[str], definition: str) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((i for x in ids for i in x), np.uint32, starts[-1]), starts
 
 
+@cache
+def opens_with_space(definition: str) -> np.ndarray:
+    """For every id whether its token starts with a space, which byte-level vocabularies write as ``Ġ``."""
+    vocabulary = tokenizer(definition).get_vocab()
+    opening = np.zeros(max(vocabulary.values()) + 1, bool)
+    opening[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+    return opening
+
+
+def encoded_after_space(words: list[str], definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """As ``encoded``, for words that follow a space; thousands go into one call and are told apart by their spaces."""
+    runs = ["".join(f" {x}" for x in words[i : i + 5000]) for i in range(0, len(words), 5000)]
+    found = tokenizer(definition).encode_batch_fast(runs, add_special_tokens=False)
+    ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in found)])
+    return ids, np.append(np.flatnonzero(opens_with_space(definition)[ids]), len(ids))
+
+
 def text_ids(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
     """The token ids of each text, as a tokenizer with byte-level pre-tokenization gives them.
 
@@ -55,7 +74,7 @@ def text_ids(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
     space is followed by more white space the cut could split a run of it;
     those texts are encoded whole.
     """
-    for _, piece in pieces(texts):
+    for _, piece in pieces(texts, PIECE):
         words = pc.split_pattern(piece, " ")
         coded = words.flatten().dictionary_encode()
         distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
@@ -63,8 +82,11 @@ def text_ids(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
         first = np.zeros(len(codes), bool)
         first[limits[:-1]] = True
         openings, opening_codes = np.unique(codes[first], return_inverse=True)
-        ids, starts = encoded([f" {x}" for x in distinct] + [distinct[i] for i in openings], definition)
-        unsafe = np.array([not x or x[0].isspace() for x in distinct], bool)[codes] & ~first
+        splits_run = np.array([not x or x[0].isspace() for x in distinct], bool)
+        unsafe = splits_run[codes] & ~first
+        ids, starts = encoded_after_space(["." if x else y for x, y in zip(splits_run, distinct, strict=True)], definition)
+        opening_ids, opening_starts = encoded([distinct[i] for i in openings], definition)
+        ids, starts = np.concatenate([ids, opening_ids]), np.concatenate([starts[:-1], opening_starts + len(ids)])
         codes = codes.astype(np.int64)
         codes[first] = len(distinct) + opening_codes
         sizes = np.diff(starts)[codes]

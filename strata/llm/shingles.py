@@ -36,12 +36,12 @@ def powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(factors, dtype=U64)
 
 
-def pieces(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """The column in runs of rows of at most ``PIECE`` bytes each, with the first row's number."""
+def pieces(texts: pa.Array, most: int = PIECE) -> Iterator[tuple[int, pa.Array]]:
+    """The column in runs of rows of at most ``most`` bytes each, with the first row's number."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start, done = 0, 0
     while start < len(texts):
-        stop = max(int(np.searchsorted(ends, done + PIECE, "right")), start + 1)
+        stop = max(int(np.searchsorted(ends, done + most, "right")), start + 1)
         yield start, texts[start:stop]
         start, done = stop, int(ends[stop - 1])
 
