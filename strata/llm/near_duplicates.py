@@ -33,7 +33,7 @@ CHANCE = 0.169919487
 #: Standard errors below the threshold at which an estimate still leads to a full comparison.
 MARGIN = 5
 #: Pairs left per document, counted in every band they share, at which all of them are compared.
-FEW = 64
+FEW = 8
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -178,7 +178,7 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
         if not left:
             break
         # common partners have done their work when a turn leaves over half of the pairs
-        few = left <= FEW * count or left > before / 2
+        few = turn > 0 and (left <= FEW * count or left > before / 2)
         before = left
         open_keys = apart.where("roots > 1").select("key")
         remaining = labelled.join(open_keys, "key", "left_semi")
