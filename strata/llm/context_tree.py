@@ -27,7 +27,7 @@ from strata.llm.storage import stored
 from strata.session import read_table
 
 #: Bytes of context, at most 7; with the byte itself they make one number.
-DEPTH = 6
+DEPTH = 5
 CHUNK_BYTES = 16_000_000
 #: Stands for the end of a text, alone or among words; words contain neither spaces nor line ends.
 END = "\n"
@@ -51,7 +51,8 @@ def weighted(nodes: DataFrame, deepest: bool) -> DataFrame:
     nodes = nodes.withColumn("estimate", estimate)
     top = F.greatest("estimate", "below")
     block = HALF + top + F.log(F.exp(F.col("estimate") - top) + F.exp(F.col("below") - top))
-    return nodes.withColumn("block", block).withColumn("own", F.exp(HALF + F.col("estimate") - F.col("block")))
+    nodes = nodes.withColumn("block", block).withColumn("own", F.exp(HALF + F.col("estimate") - F.col("block")))
+    return nodes.drop("estimate", "below")
 
 
 def byte_costs(contexts: DataFrame, depth: int = DEPTH) -> DataFrame:
