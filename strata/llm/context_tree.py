@@ -171,7 +171,7 @@ def scorer(depth: int, total: int, distinct: int):
         framed, place = placed_words(words, codes, limits, depth)
         keys, owner = byte_keys(framed, depth)
         costs = of_keys["value"].to_numpy()[np.searchsorted(of_keys["key"].to_numpy(), keys)]
-        sums = lambda x: np.add.reduceat(x, limits[:-1])
+        sums = lambda x: np.add.reduceat(x, limits[:-1])
         columns = {
             "doc_id": table["doc_id"],
             "held_out": table["held_out"],

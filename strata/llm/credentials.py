@@ -122,7 +122,7 @@ def joined(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the secrets in all documents. No rows are shuffled."""
     found = with_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
-    of = lambda *kinds: F.filter("secrets", lambda x: x["kind"].isin(*kinds))
+    of = lambda *kinds: F.filter("secrets", lambda x: x["kind"].isin(*kinds))
     return found.select(
         "doc_id",
         *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]],

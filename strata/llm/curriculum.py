@@ -101,7 +101,7 @@ def mixed(rows: DataFrame, order: list[str], seed: int = 0) -> DataFrame:
     numbers = F.when(passes > 0, F.sequence(F.lit(0).cast("long"), passes - 1)).otherwise(
         F.array().cast("array<bigint>")
     )
-    share = lambda k: (k * F.col("source_size") + F.col("start")) / F.greatest("target", F.lit(1.0))
+    share = lambda k: (k * F.col("source_size") + F.col("start")) / F.greatest("target", F.lit(1.0))
     result = counted.withColumns(
         {
             "taken": F.col("full") * F.col("size") + F.col("extra"),

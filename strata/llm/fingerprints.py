@@ -47,7 +47,7 @@ def likeness(a: str, b: str) -> float:
     if a.partition("|")[0] == b.partition("|")[0]:
         return 1.0
     left, right = Counter(a.split("|")[1:]), Counter(b.split("|")[1:])
-    leaves = lambda branches: sum(len(x.replace(",", "")) * n for x, n in branches.items()) // LEAF_CHARACTERS
+    leaves = lambda branches: sum(len(x.replace(",", "")) * n for x, n in branches.items()) // LEAF_CHARACTERS
     total, shared = leaves(left) + leaves(right), 0
     for split in (lambda x: x.split(","), lambda x: [x[i : i + LEAF_CHARACTERS] for i in range(0, len(x), LEAF_CHARACTERS)], None):
         same = left & right

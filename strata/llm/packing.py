@@ -132,8 +132,8 @@ def least_squares(combos: np.ndarray, histogram: np.ndarray, steps: int = 300) -
     """Non-negative repeats of the combinations that come closest to the histogram, by accelerated projected gradient."""
     size = len(histogram)
     counted = combos > 0
-    used = lambda x: np.bincount(combos[counted], np.repeat(x, counted.sum(axis=1)), size)
-    against = lambda y: (y[combos] * counted).sum(axis=1)
+    used = lambda x: np.bincount(combos[counted], np.repeat(x, counted.sum(axis=1)), size)
+    against = lambda y: (y[combos] * counted).sum(axis=1)
     steepest = against(used(np.ones(len(combos)))).max(initial=1.0)
     x = ahead = np.zeros(len(combos))
     for k in range(steps):
