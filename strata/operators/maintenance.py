@@ -115,11 +115,11 @@ def zorder(
     z = "__strata_z"
     clustered = (
         df.withColumn(z, interleave(ids, bits))
-        .repartitionByRange(n, z)
+        .repartitionByRange(n, z, *columns)
         .sortWithinPartitions(z, *columns)
         .drop(z)
     )
-    return lake.publish(clustered, name)
+    return lake.publish(clustered, name, lake.partition_columns(name))
 
 
 def retention_cutoff(as_of: str | dt.datetime | None, interval: str) -> Column:

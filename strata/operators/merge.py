@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 STRATEGIES = ("insert_update", "insert_only", "update_only", "full_refresh")
@@ -29,19 +29,19 @@ def _align(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def duplicate_key_sample(s: DataFrame, keys: Sequence[str], limit: int = 5) -> list:
-    """Up to ``limit`` non-NULL keys occurring more than once in ``s``."""
+    """Up to ``limit`` non-NULL keys occurring more than once in ``s``, each with the number of all such keys."""
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
     dup = s.where(not_null).groupBy(*keys).count().where(F.col("count") > 1)
-    return dup.limit(limit).collect()
+    return dup.withColumn("total", F.count("*").over(Window.partitionBy())).limit(limit).collect()
 
 
 def reject_duplicate_keys(s: DataFrame, keys: Sequence[str]) -> None:
     """Raise when a non-NULL key occurs twice in the batch."""
     sample = duplicate_key_sample(s, keys)
     if sample:
-        raise DuplicateSourceKeys(f"merge source has duplicate keys {list(keys)}: {[tuple(r)[:len(keys)] for r in sample]}")
+        raise DuplicateSourceKeys(f"merge source has {sample[0]['total']} duplicate keys {list(keys)}, such as {[tuple(r)[:len(keys)] for r in sample]}")
 
 
 def upsert(t: DataFrame, s: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators import merge as merging
 from strata.operators.dedupe import keep_first, latest
 from strata.plans import harmonize as hz
 from strata.plans.transform import run_transformation
@@ -45,9 +46,11 @@ def arrival_day() -> F.Column:
     return F.to_date("extracted_at")
 
 
-def day_marks(policies: DataFrame) -> DataFrame:
+def day_marks(policies: DataFrame, stored_mark: dt.datetime | None = None) -> DataFrame:
     """Per arrival day: rows arrived, greatest change time, and the mark before it.
 
+    ``stored_mark`` is the mark that earlier runs left.
+
     The running maximum runs over the per-day aggregate, which has one
     row per calendar day, so the unpartitioned window is small whatever
     the size of the feed.
@@ -56,7 +59,8 @@ def day_marks(policies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("arrived"), F.max("last_updated_date").alias("day_max")
     )
     before = Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)
-    return per_day.withColumn("mark", F.max("day_max").over(before))
+    earlier = F.lit(stored_mark).cast("timestamp")
+    return per_day.withColumn("mark", F.greatest(earlier, F.max("day_max").over(before)))
 
 
 def _with_marks(policies: DataFrame, marks: DataFrame | None = None) -> DataFrame:
@@ -136,7 +140,11 @@ def daily_audit_rows(policies: DataFrame, marks: DataFrame | None = None) -> Dat
 
 
 def catch_up(lake: Lake, policies: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
-    """Process every arrival day of ``policies`` from empty state, in one pass.
+    """Process every arrival day of ``policies`` in one pass, from the stored mark on.
+
+    What earlier runs curated stays and is merged with, so two backlogs in
+    turn give what one combined run gives, and a day that was processed
+    before changes neither the table nor the audit rows.
 
     Reads the feed three times: the per-day marks (one row per day, kept
     in the shared checkpoint folder), the merged table, and one aggregate
@@ -147,10 +155,14 @@ def catch_up(lake: Lake, policies: DataFrame, run_time: dt.datetime | None = Non
     audit = Audit(lake)
     t = run_time or now()
     checkpoint_root(lake.spark)
-    marks = day_marks(policies).checkpoint(eager=True)
-    lake.publish(replay_days(policies, marks), DAILY_TARGET)
+    marks = day_marks(policies, audit.mark(DAILY_NAME)).checkpoint(eager=True)
+    batch = replay_days(policies, marks)
+    current = lake.read_or_none(DAILY_TARGET)
+    lake.publish(merging.merge(current, batch, ["policy_id", "customer_id"], "insert_update"), DAILY_TARGET)
     per_day = daily_audit_rows(policies, marks).checkpoint(eager=True)
     stamp = F.lit(t).cast("timestamp")
+    lineage = audit.table("transformation_lineage").where(F.col("transformation_name") == DAILY_NAME)
+    known_days = lineage.select("rules").distinct().checkpoint(eager=True)
     audit.append_frame(
         "incremental_tracker",
         per_day.where(F.col("last_value").isNotNull())
@@ -170,7 +182,8 @@ def catch_up(lake: Lake, policies: DataFrame, run_time: dt.datetime | None = Non
     )
     audit.append_frame(
         "transformation_lineage",
-        marks.select(F.lit(DAILY_NAME).alias("transformation_name"), F.lit("raw.policies").alias("source_table"),
+        marks.join(known_days, F.concat(F.lit("arrival_day="), F.col("arrival_day").cast("string")) == known_days["rules"], "left_anti")
+        .select(F.lit(DAILY_NAME).alias("transformation_name"), F.lit("raw.policies").alias("source_table"),
                      F.lit(DAILY_TARGET).alias("target_table"),
                      F.concat(F.lit("arrival_day="), F.col("arrival_day").cast("string")).alias("rules"),
                      stamp.alias("run_time")),

@@ -16,6 +16,8 @@ specs), expectations (suites, each with a ``layer`` and optionally
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 import uuid
 from collections.abc import Mapping
 
@@ -41,6 +43,25 @@ STAGES = {
 }
 
 
+#: Sections of a configuration file and the layer that runs their specs.
+SECTION_LAYERS = {"landing_sources": "landing", "sources": "raw", "transformations": "harmonize", "consumption": "refined", "views": "refined"}
+
+
+def layered(config: Mapping) -> dict:
+    """The configuration by layer, whether it names layers or the sections of a file; other names raise."""
+    layers: dict = {layer: [] for layer in LAYERS}
+    for section, specs in config.items():
+        if section == "expectations":
+            layers[section] = specs
+        elif section in LAYERS or section in SECTION_LAYERS:
+            if section == "views":
+                specs = [{"name": v["name"], "type": "view", "target_table": f"{v['schema']}.{v['name']}", "sql": v["sql"]} for v in specs or []]
+            layers[SECTION_LAYERS.get(section, section)] += list(specs or [])
+        else:
+            raise ValueError(f"unknown configuration section {section!r}")
+    return layers
+
+
 def run_layer(spark: SparkSession, lake: Lake, layer: str, config: Mapping, as_of=None, credentials=None) -> list:
     """Run every spec of one layer; returns a short summary per spec."""
     done = []
@@ -78,15 +99,21 @@ def run_pipeline(
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; expected one of {sorted(STAGES)}")
     audit = Audit(lake)
+    config = layered(config)
     run_id = run_id or str(uuid.uuid4())
-    start = as_time(as_of) or now()
+    start, began = as_time(as_of) or now(), time.monotonic()
     audit.log_run(run_id, stage, "running", start)
     summary = {}
+
+    def ended() -> dt.datetime:
+        """The start plus the time taken, so that both are read off one clock."""
+        return start + dt.timedelta(seconds=time.monotonic() - began)
+
     try:
         for layer in STAGES[stage]:
             summary[layer] = run_layer(spark, lake, layer, config, as_of, credentials)
     except Exception as exc:
-        audit.log_run(run_id, stage, "failed", start, now(), {"error": f"{type(exc).__name__}: {exc}", "done": summary})
+        audit.log_run(run_id, stage, "failed", start, ended(), {"error": f"{type(exc).__name__}: {exc}", "done": summary})
         raise
-    audit.log_run(run_id, stage, "success", start, now(), {"done": summary})
+    audit.log_run(run_id, stage, "success", start, ended(), {"done": summary})
     return run_id

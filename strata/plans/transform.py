@@ -113,6 +113,8 @@ def run_transformation(
     audit = Audit(lake)
     name = spec["name"]
     target = spec["target_table"]
+    if spec.get("mode") == "ignore" and lake.exists(target):
+        return TransformResult([], None, target)
     src = source if source is not None else lake.read(spec["source_table"])
 
     inc = spec.get("incremental")

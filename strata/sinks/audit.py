@@ -76,7 +76,7 @@ class Audit:
     def append_rows(self, table: str, rows: Iterable[Sequence]) -> None:
         rows = list(rows)
         if rows:
-            df = self.lake.spark.createDataFrame(rows, SCHEMAS[table])
+            df = self.lake.spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1)
             self.lake.append(df, self.name(table))
 
     def append_frame(self, table: str, df: DataFrame) -> None:

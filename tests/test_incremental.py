@@ -121,3 +121,25 @@ def test_catch_up_logs_like_daily_runs(spark):
         inc.run_day(spark, step, policies, day)
     assert in_one_pass == audit_view(step)
     assert in_one_pass[0]
+
+
+def test_backlogs_in_turn_equal_one_run_and_replays_change_nothing(spark):
+    from strata.sinks.audit import Audit
+
+    d = dt.datetime
+    first = [_policy(1, 10, d(2024, 1, 1, 9), d(2024, 1, 1, 10)), _policy(2, 20, d(2024, 1, 1, 9), d(2024, 1, 1, 10))]
+    second = [_policy(1, 10, d(2024, 1, 2, 9), d(2024, 1, 2, 10), premium=7.0), _policy(3, 30, d(2024, 1, 2, 8), d(2024, 1, 2, 9))]
+    table = lambda rows: spark.createDataFrame(rows, POLICY_SCHEMA)
+    combined = sorted(map(tuple, inc.catch_up(Lake(spark, fresh_folder(spark, "t-once")), table(first + second)).collect()))
+    lake = Lake(spark, fresh_folder(spark, "t-turns"))
+    inc.catch_up(lake, table(first))
+
+    def state():
+        names = ("incremental_tracker", "transformation_validations", "transformation_lineage")
+        return sorted(map(tuple, lake.read(inc.DAILY_TARGET).collect())), [Audit(lake).table(n).count() for n in names]
+
+    inc.catch_up(lake, table(second))
+    before = state()
+    assert before[0] == combined
+    inc.catch_up(lake, table(second))
+    assert state() == before

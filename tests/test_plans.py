@@ -48,3 +48,30 @@ def test_no_python_in_plans(spark, sf01, query):
     plan = plan_of(query(spark, sf01))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+def test_ignore_leaves_an_existing_table_alone(spark):
+    from strata.plans.raw import ingest
+    from strata.plans.transform import run_transformation
+    from strata.session import fresh_folder
+    from strata.sinks.lake import Lake
+
+    lake = Lake(spark, fresh_folder(spark, "t-ignore"))
+    target = {"schema": "raw", "table": "ignored", "mode": "ignore"}
+    spec = {"name": "i", "target_table": "curated.ignored", "mode": "ignore", "validations": [{"rule": "id > 0", "action": "warn"}]}
+    for rows in (3, 5):
+        ingest(spark, lake, {"name": "i", "type": "storage", "target": target}, source=spark.range(rows))
+        run_transformation(spark, lake, spec, source=spark.range(rows))
+    assert lake.read("raw.ignored").count() == lake.read("curated.ignored").count() == 3
+
+
+def test_previous_row_is_right_at_every_partition_edge(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from strata.operators.ordered import previous_in_order
+
+    df = spark.range(1_200_000).select(F.xxhash64("id").alias("k"), "id", F.lit("wide").alias("unused"))
+    found = previous_in_order(df, ["k"], ["id"], 12).select("k", "prev_id")
+    wanted = df.select("k", F.lag("id").over(Window.orderBy("k")).alias("wanted"))
+    assert found.join(wanted, "k").where("not (prev_id <=> wanted)").count() == 0

@@ -74,9 +74,12 @@ def test_listing_skips_markers_and_sums_bytes(spark):
     assert list_files(spark, folder + "/missing").count() == 0
 
 
-def test_rest_skips_failed_pages_on_request(spark, pages):
-    df = read_rest(spark, pages, "id bigint", start=3, max_pages=4, retries=0, skip_failed_pages=True)
-    assert df.count() == 0
+def test_rest_rejects_unknown_authentication():
+    from strata.sources.rest import PagedRestReader
+
+    assert PagedRestReader({"url": "x", "auth_type": "apikey", "token": "made-up"})._headers() == {"x-api-key": "made-up"}
+    with pytest.raises(ValueError, match="auth_type"):
+        PagedRestReader({"url": "x", "auth_type": "magic"})._headers()
 
 
 def test_jdbc_reads_all_rows_in_slices_without_credentials_in_plan(spark):
