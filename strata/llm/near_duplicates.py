@@ -156,7 +156,10 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
     """``node`` and ``root`` of the nodes that have a near duplicate."""
     every = nodes.select("node", F.struct("bits", "n_shingles").alias("sketch"), F.explode(bands()).alias("key"))
     shared = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(every.join(shared.select("key"), "key", "left_semi"))
+    found = stored(every.join(shared, "key"))
+    # copies of one text share most bands with the text itself, which makes it their best common partner
+    popular = found.groupBy("node").agg(F.sum("n").alias("popularity"))
+    members = stored(found.drop("n").join(popular, "node"))
     wanted = stored(nodes.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "node"))
     texts = docs.join(wanted, "doc_id").select("node", "text")
     # rows that repeat a document give their set more than once
@@ -188,7 +191,8 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
             pairs = remaining.withColumnRenamed("key", "__key").join(other, (F.col("__key") == F.col("key")) & apart_yet_alike)
             pairs = pairs.select(F.col("node").alias("a"), "b")
         else:
-            partner = F.min_by(F.struct("node", "root", "sketch"), F.xxhash64("node", F.lit(turn))).alias("partner")
+            place = F.xxhash64("node", F.lit(turn)) if turn else F.struct("popularity", "node")
+            partner = F.max_by(F.struct("node", "root", "sketch"), place).alias("partner")
             partners = remaining.groupBy("key").agg(partner)
             beside = remaining.join(partners, "key").where("root <> partner.root").where(alike("sketch", "partner.sketch", percent))
             pairs = beside.select(F.col("node").alias("a"), F.col("partner.node").alias("b"))
@@ -198,7 +202,7 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
         if few:
             return roots
         known = members.join(roots, "node", "left")
-        labelled = stored(known.select("key", "node", "sketch", F.coalesce("root", "node").alias("root")))
+        labelled = stored(known.select("key", "node", "sketch", "popularity", F.coalesce("root", "node").alias("root")))
         turn += 1
     return components(edges) if edges is not None else nodes.limit(0).select("node", F.col("node").alias("root"))
 
