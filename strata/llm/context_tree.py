@@ -28,7 +28,7 @@ from strata.session import read_table
 
 #: Bytes of context, at most 7; with the byte itself they make one number.
 DEPTH = 5
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 8_000_000
 #: Stands for the end of a text, alone or among words; words contain neither spaces nor line ends.
 END = "\n"
 HALF = log(0.5)
