@@ -8,8 +8,11 @@ collisions, and those near the threshold or above are compared in full.
 
 Documents with equal sets count as one from the start. Within a band, the
 documents are first compared with a few common partners, which joins a
-group of copies without comparing all its pairs. Only what is still apart
-then is compared pair by pair.
+group of copies without comparing all its pairs. What is still apart then
+is compared pair by pair inside a join, which gives out only pairs that an
+odd sketch lets pass. Such a sketch has a bit for the parity of each of
+1024 parts of a set, so two sets differ in at least as many shingles as
+their sketches in bits.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from strata.llm.storage import stored
 from strata.session import read_table
 
 BUCKETS, BAND, MANTISSA = 256, 8, 10
+#: Bits of an odd sketch.
+PARITIES = 1024
 #: Expected equal registers of two large disjoint sets of one size, as a share of 2 ** (-MANTISSA) of the registers.
 CHANCE = 0.169919487
 #: Standard errors below the threshold at which an estimate still leads to a full comparison.
@@ -48,22 +53,29 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.where(filled, (zeros.clip(0, 62).astype(np.uint16) << MANTISSA) | mantissa.astype(np.uint16), 0xFFFF).astype(np.uint16)
 
 
-SIGNED = "doc_id bigint, text_hash bigint, n_shingles bigint, node binary, registers binary, bits array<bigint>"
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """The odd sketch of a set of hashes, as 64-bit numbers."""
+    sizes = np.bincount((shingles % U64(PARITIES)).astype(np.intp), minlength=PARITIES)
+    return np.packbits((sizes & 1).astype(np.uint8)).view(np.int64)
+
+
+SIGNED = "doc_id bigint, text_hash bigint, n_shingles bigint, node binary, registers binary, bits array<bigint>, odd array<bigint>"
 
 
 def signatures(words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, signed, bits = [], [], [], []
+            sizes, nodes, signed, bits, odd = [], [], [], [], []
             for found in shingle_sets(batch[2], words):
                 sizes.append(len(found))
                 nodes.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 values = registers(found)
                 signed.append(values.tobytes() if len(found) else None)
                 bits.append(np.packbits(values & 1).view(np.int64).tolist())
+                odd.append(parities(found).tolist())
             columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(signed, pa.binary())]
-            columns.append(pa.array(bits, pa.list_(pa.int64())))
-            names = ["doc_id", "text_hash", "n_shingles", "node", "registers", "bits"]
+            columns += [pa.array(x, pa.list_(pa.int64())) for x in (bits, odd)]
+            names = ["doc_id", "text_hash", "n_shingles", "node", "registers", "bits", "odd"]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names)
 
     return sign
@@ -128,7 +140,12 @@ def both_sides(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFr
     return pairs.select("a", "b", *[f"{c}_{side}" for c in columns for side in "ab"])
 
 
-def alike(one: str, other: str, percent: int) -> Column:
+def differing(left: list[Column], right: list[Column]) -> Column:
+    """The number of bits in which two sketches differ."""
+    return sum(F.bit_count(x.bitwiseXOR(y)) for x, y in zip(left, right, strict=True))
+
+
+def alike(different: Column, sizes: tuple[Column, Column], percent: int) -> Column:
     """Whether two documents can be similar enough by their sizes and by one bit of every register.
 
     A register that differs has another last bit half of the time. Joins
@@ -136,9 +153,12 @@ def alike(one: str, other: str, percent: int) -> Column:
     """
     share = (1 - percent / 100) / 2
     most = BUCKETS * share + MARGIN * (BUCKETS * share * (1 - share)) ** 0.5
-    different = sum(F.bit_count(F.col(f"{one}.bits")[i].bitwiseXOR(F.col(f"{other}.bits")[i])) for i in range(BUCKETS // 64))
-    sizes = F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")
-    return (different <= most) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (different <= most)
+
+
+def close(different: Column, sizes: tuple[Column, Column], percent: int) -> Column:
+    """Whether two sets can share ``percent`` of their union by their odd sketches; never wrong for those that do."""
+    return (100 + percent) * different <= (100 - percent) * (sizes[0] + sizes[1])
 
 
 def bands() -> Column:
@@ -186,16 +206,24 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
         open_keys = apart.where("roots > 1").select("key")
         remaining = labelled.join(open_keys, "key", "left_semi")
         if few:
-            other = remaining.select("key", F.col("node").alias("b"), F.col("root").alias("other"), F.col("sketch").alias("beside"))
-            apart_yet_alike = (F.col("root") < F.col("other")) & alike("sketch", "beside", percent)
-            pairs = remaining.withColumnRenamed("key", "__key").join(other, (F.col("__key") == F.col("key")) & apart_yet_alike)
-            pairs = pairs.select(F.col("node").alias("a"), "b")
+            # the join reads single numbers many times faster than elements of arrays
+            bits, odd = ({f"{x}{i}": F.col(x)[i] for i in range(n // 64)} for x, n in (("bits", BUCKETS), ("odd", PARITIES)))
+            sketches = nodes.select("node", "n_shingles", *[x.alias(name) for name, x in (bits | odd).items()])
+            remaining = stored(remaining.select("key", "node", "root").join(sketches, "node"))
+            other = remaining.select(*[F.col(x).alias(f"other_{x}") for x in remaining.columns])
+            sizes = F.col("n_shingles"), F.col("other_n_shingles")
+            odd_bits, last_bits = (differing([F.col(x) for x in names], [F.col(f"other_{x}") for x in names]) for names in (odd, bits))
+            possible = close(odd_bits, sizes, percent) & alike(last_bits, sizes, percent)
+            pairs = remaining.join(other, (F.col("key") == F.col("other_key")) & (F.col("root") < F.col("other_root")) & possible)
+            pairs = pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
         else:
             place = F.xxhash64("node", F.lit(turn)) if turn else F.struct("popularity", "node")
             partner = F.max_by(F.struct("node", "root", "sketch"), place).alias("partner")
             partners = remaining.groupBy("key").agg(partner)
-            beside = remaining.join(partners, "key").where("root <> partner.root").where(alike("sketch", "partner.sketch", percent))
-            pairs = beside.select(F.col("node").alias("a"), F.col("partner.node").alias("b"))
+            bits = ([F.col(f"{x}.bits")[i] for i in range(BUCKETS // 64)] for x in ("sketch", "partner.sketch"))
+            sizes = F.col("sketch.n_shingles"), F.col("partner.sketch.n_shingles")
+            beside = remaining.join(partners, "key").where("root <> partner.root")
+            pairs = beside.where(alike(differing(*bits), sizes, percent)).select(F.col("node").alias("a"), F.col("partner.node").alias("b"))
         found = links(pairs)
         edges = stored(found if edges is None else edges.union(found))
         roots = components(edges)
