@@ -89,6 +89,15 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_odd_sketches_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    for size, changed in ((1, 1), (40, 3), (150, 30), (5000, 900)):
+        common = rng.integers(0, 1 << 64, size, np.uint64)
+        one, other = (np.union1d(common, rng.integers(0, 1 << 64, changed, np.uint64)) for _ in range(2))
+        different = np.bitwise_count(near_duplicates.parities(one) ^ near_duplicates.parities(other)).sum()
+        assert different <= len(np.setxor1d(one, other))
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).where("a <> 20")
     roots = {r.node: r.root for r in components(edges).collect()}
