@@ -94,7 +94,8 @@ def test_odd_sketches_never_exceed_the_difference():
     for size, changed in ((1, 1), (40, 3), (150, 30), (5000, 900)):
         common = rng.integers(0, 1 << 64, size, np.uint64)
         one, other = (np.union1d(common, rng.integers(0, 1 << 64, changed, np.uint64)) for _ in range(2))
-        different = np.bitwise_count(near_duplicates.parities(one) ^ near_duplicates.parities(other)).sum()
+        bits = near_duplicates.parities(one) ^ near_duplicates.parities(other)
+        different = np.bitwise_count(bits.view(np.uint64)).sum()  # of signed numbers it would count the absolute value
         assert different <= len(np.setxor1d(one, other))
 
 
