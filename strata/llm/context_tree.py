@@ -15,46 +15,110 @@ for the words and contexts that it has, and gets back their values.
 
 from __future__ import annotations
 
-from math import log, pi
+from dataclasses import dataclass
+from math import log as log_of
+from math import pi
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
 from strata.session import read_table
 
-#: Bytes of context, at most 7; with the byte itself they make one number.
+#: Bytes of context, at most 6; with the byte itself they make one number.
 DEPTH = 5
+#: Contexts that share their last bytes, so many, are worked out in one task, some ``GROUP_KEYS`` of them at a time.
+SHARED = 3
+GROUP_KEYS = 200_000
 CHUNK_BYTES = 8_000_000
 #: Stands for the end of a text, alone or among words; words contain neither spaces nor line ends.
 END = "\n"
-HALF = log(0.5)
+HALF = log_of(0.5)
+LN_PI = log_of(pi)
 
 
-def log_gamma(x: Column) -> Column:
+def estimate(zeros, ones, log):
+    """ln of the Krichevsky-Trofimov probability of so many zeros and ones, of columns or arrays with their ``log``."""
+    return log_gamma(zeros + 0.5, log) + log_gamma(ones + 0.5, log) - log_gamma(zeros + ones + 1.0, log) - LN_PI
+
+
+def log_gamma(x, log):
     """ln of the gamma function for x >= 0.5, by Stirling's series six steps further up."""
     shifted = x + 6
     product = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
     series = 1 / (12 * shifted) - 1 / (360 * shifted * shifted * shifted)
-    return (shifted - 0.5) * F.log(shifted) - shifted + 0.5 * log(2 * pi) + series - F.log(product)
+    return (shifted - 0.5) * log(shifted) - shifted + 0.5 * log_of(2 * pi) + series - log(product)
 
 
-def weighted(nodes: DataFrame, deepest: bool) -> DataFrame:
+def weighted(nodes: DataFrame) -> DataFrame:
     """Adds ``block``, the weighted log-probability of a node's history, and ``own``, the weight of its own estimate."""
-    zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
-    estimate = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - log(pi)
-    if deepest:
-        return nodes.withColumns({"block": estimate, "own": F.lit(1.0)})
-    nodes = nodes.withColumn("estimate", estimate)
+    nodes = nodes.withColumn("estimate", estimate(F.col("zeros"), F.col("ones"), F.log))
     top = F.greatest("estimate", "below")
     block = HALF + top + F.log(F.exp(F.col("estimate") - top) + F.exp(F.col("below") - top))
     nodes = nodes.withColumn("block", block).withColumn("own", F.exp(HALF + F.col("estimate") - F.col("block")))
     return nodes.drop("estimate", "below")
 
 
+@dataclass
+class Level:
+    """The nodes of one context length; ``parent`` is the place of each among those of the next shorter one."""
+
+    ids: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    block: np.ndarray
+    own: np.ndarray
+    parent: np.ndarray | None = None
+
+
+def branches(keys: np.ndarray, n: np.ndarray, depth: int, shared: int) -> tuple[list[Level], np.ndarray, np.ndarray]:
+    """The levels from ``depth`` to ``shared`` bytes of context, and node and bit of each key's eight decisions."""
+    k, byte = np.arange(8), (keys & 255)[:, None]
+    bits = byte >> (7 - k) & 1
+    ids, at = np.unique((keys >> 8 << 8)[:, None] | (1 << k) + (byte >> (8 - k)), return_inverse=True)
+    at = at.reshape(bits.shape)
+    total = np.bincount(at.ravel(), np.repeat(n, 8), len(ids))
+    ones = np.bincount(at.ravel(), (bits * n[:, None]).ravel(), len(ids))
+    levels = [Level(ids, total - ones, ones, estimate(total - ones, ones, np.log), np.ones(len(ids)))]
+    for d in range(depth - 1, shared - 1, -1):
+        last = levels[-1]
+        ids, last.parent = np.unique(last.ids & (1 << 8 * (d + 1)) - 1, return_inverse=True)
+        zeros, ones, below = (np.bincount(last.parent, x, len(ids)) for x in (last.zeros, last.ones, last.block))
+        own = estimate(zeros, ones, np.log)
+        block = HALF + np.logaddexp(own, below)
+        levels.append(Level(ids, zeros, ones, block, np.exp(HALF + own - block)))
+    return levels, at, bits
+
+
+def grower(depth: int, shared: int):
+    def grow(table: pa.Table) -> pa.Table:
+        """The nodes of ``shared`` bytes of context above some keys."""
+        top = branches(table["key"].to_numpy(), table["n"].to_numpy(), depth, shared)[0][-1]
+        return pa.table({"context": top.ids >> 8, "node": top.ids & 255, "zeros": top.zeros, "ones": top.ones, "block": top.block, "own": top.own})
+
+    return grow
+
+
+def coster(depth: int, shared: int):
+    def cost(table: pa.Table, mixed: pa.Table) -> pa.Table:
+        """The costs of some keys, given what the contexts of up to ``shared`` bytes say."""
+        levels, at, bits = branches(table["key"].to_numpy(), table["n"].to_numpy(), depth, shared)
+        order = np.argsort(mixed["context"].to_numpy() << 8 | mixed["node"].to_numpy())  # the order of the level's ids
+        one, rest = mixed["one"].to_numpy()[order], mixed["rest"].to_numpy()[order]
+        for level in levels[-2::-1]:
+            seen = level.zeros + level.ones
+            one, rest, own = one[level.parent], rest[level.parent], np.where(seen > 0, level.own, 0.0)
+            one, rest = one + rest * own * (level.ones + 0.5) / (seen + 1), rest * (1 - own)
+        known = 1 - rest
+        one = np.where(known > 0, one / np.where(known > 0, known, 1), 0.5).clip(1e-12, 1 - 1e-12)[at]  # rounding must not reach 0 or 1
+        return pa.table({"key": table["key"], "cost": np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=1)})
+
+    return cost
+
+
 def byte_costs(contexts: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``cost``, the log10 probability, of every byte in its context.
 
@@ -62,38 +126,35 @@ def byte_costs(contexts: DataFrame, depth: int = DEPTH) -> DataFrame:
     one number, and ``n``, how often training has it; 0 asks for a byte that
     training lacks. Contexts that training lacks leave the decision to the
     shorter ones.
+
+    Contexts with the same last bytes form a branch of the tree. Branches are
+    worked out in groups; what they add up to, the contexts of up to
+    ``SHARED`` bytes, are small tables.
     """
-    byte, steps = F.col("key").bitwiseAND(F.lit(255)), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("k")
-    each = contexts.select(F.shiftrightunsigned("key", 8).alias("context"), byte.alias("byte"), "n", steps)
-    node = F.expr("shiftleft(1L, k) + shiftright(byte, 8 - k)")
-    bit = F.expr("shiftright(byte, 7 - k) & 1")
-    nodes = each.groupBy("context", node.alias("node")).agg(
-        F.sum(F.when(bit == 0, F.col("n")).otherwise(0)).alias("zeros"), F.sum(F.when(bit == 1, F.col("n")).otherwise(0)).alias("ones")
-    )
-    levels = [stored(weighted(nodes, True))]
-    for d in range(depth - 1, -1, -1):
+    shared = min(SHARED, depth)
+    groups = contexts.count() // GROUP_KEYS + 1
+    group = lambda context: F.pmod(F.xxhash64(context), F.lit(groups)).alias("group")
+    last_bytes = F.shiftrightunsigned("key", 8).bitwiseAND(F.lit((1 << 8 * shared) - 1))
+    branch = contexts.select("key", "n", group(last_bytes))
+    nodes = "context bigint, node bigint, zeros double, ones double, block double, own double"
+    levels = [stored(branch.groupBy("group").applyInArrow(grower(depth, shared), nodes))]
+    for d in range(shared - 1, -1, -1):
         shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * d) - 1)).alias("context")
         sums = [F.sum(x).alias(y) for x, y in (("zeros", "zeros"), ("ones", "ones"), ("block", "below"))]
-        levels.append(stored(weighted(levels[-1].groupBy(shorter, "node").agg(*sums), False)))
+        levels.append(stored(weighted(levels[-1].groupBy(shorter, "node").agg(*sums))))
     seen = F.col("zeros") + F.col("ones") > 0
     one = F.when(seen, F.col("own") * (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).otherwise(0.0)
     rest = F.when(seen, 1 - F.col("own")).otherwise(1.0)
     mixed = levels.pop().select("context", "node", one.alias("one"), rest.alias("rest"))
-    for d in range(1, depth + 1):
+    for d in range(1, shared + 1):
         shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * (d - 1)) - 1))
         level = levels.pop().select("context", "node", one.alias("here"), rest.alias("deeper"), shorter.alias("parent"))
         above = mixed.select(F.col("context").alias("parent"), "node", "one", "rest")
         mixed = level.join(above, ["parent", "node"]).select(
             "context", "node", (F.col("one") + F.col("rest") * F.col("here")).alias("one"), (F.col("rest") * F.col("deeper")).alias("rest")
         )
-    known = 1 - F.col("rest")
-    probability = F.when(known > 0, F.col("one") / known).otherwise(0.5)
-    probability = F.greatest(F.lit(1e-12), F.least(F.lit(1 - 1e-12), probability))  # rounding must not reach 0 or 1
-    table = F.map_from_entries(F.collect_list(F.struct("node", probability.alias("one")))).alias("ones")
-    byte_tables = mixed.groupBy("context").agg(table)  # at most 255 nodes each
-    joined = contexts.withColumn("context", F.shiftrightunsigned("key", 8)).join(byte_tables, "context").withColumn("byte", byte)
-    decision = "aggregate(sequence(0, 7), 0D, (s, k) -> s + log10(if(shiftright(byte, 7 - k) & 1 = 1, {0}, 1 - {0})))"
-    return joined.select("key", F.expr(decision.format("ones[shiftleft(1L, k) + shiftright(byte, 8 - k)]")).alias("cost"))
+    mixed = mixed.withColumn("group", group(F.col("context")))
+    return branch.groupBy("group").cogroup(mixed.groupBy("group")).applyInArrow(coster(depth, shared), "key bigint, cost double")
 
 
 def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -135,6 +196,12 @@ def byte_keys(framed: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[own], owner[depth:][own]
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the number of every key in turn among them."""
+    coded = pa.array(keys).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
 COUNTED = "chunk bigint, word string, key bigint, n bigint"
 
 
@@ -147,7 +214,7 @@ def counter(depth: int):
         used = np.bincount(codes, minlength=len(words)) > 0
         framed, place = placed_words(words, codes, limits, depth)
         keys, owner = byte_keys(framed, depth)
-        distinct, at = np.unique(keys, return_inverse=True)
+        distinct, at = numbered(keys)
         sums = np.bincount(at, np.bincount(place, learned, len(framed))[owner], len(distinct))
         words = words.filter(pa.array(used)).cast(pa.string())
         columns = [
@@ -160,17 +227,18 @@ def counter(depth: int):
     return count
 
 
-def scorer(depth: int, total: int, distinct: int):
+def scorer(depth: int, total: int, vocabulary: int):
     def score(table: pa.Table, values: pa.Table) -> pa.Table:
         """The scores of a chunk's texts, from the values of its words and contexts."""
         words, codes, limits = tokens(table["text"].combine_chunks())
         of_words = values.filter(pc.is_valid(values["word"]))
-        at = pc.fill_null(pc.index_in(words.cast(pa.string()), of_words["word"]), 0)
-        count = of_words["value"].to_numpy()[at.to_numpy()]
+        found = pc.fill_null(pc.index_in(words.cast(pa.string()), of_words["word"]), 0)
+        count = of_words["value"].to_numpy()[found.to_numpy()]
         of_keys = values.filter(pc.is_valid(values["key"])).sort_by("key")
         framed, place = placed_words(words, codes, limits, depth)
         keys, owner = byte_keys(framed, depth)
-        costs = of_keys["value"].to_numpy()[np.searchsorted(of_keys["key"].to_numpy(), keys)]
+        distinct, at = numbered(keys)
+        costs = of_keys["value"].to_numpy()[np.searchsorted(of_keys["key"].to_numpy(), distinct)][at]
         sums = lambda x: np.add.reduceat(x, limits[:-1])
         columns = {
             "doc_id": table["doc_id"],
@@ -178,7 +246,7 @@ def scorer(depth: int, total: int, distinct: int):
             "n_tokens": np.diff(limits),
             "n_known": sums((count > 0).astype(np.int64)[codes]),
             "train_tokens": np.full(len(table), total),
-            "base_score": sums(np.log10((count + 1) / (total + distinct + 1))[codes]),
+            "base_score": sums(np.log10((count + 1) / (total + vocabulary + 1))[codes]),
             "score": sums(np.bincount(owner, costs, len(framed))[place]),
         }
         return pa.table(columns)
