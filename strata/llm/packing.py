@@ -28,8 +28,8 @@ from strata.llm.storage import stored
 from strata.session import read_table
 
 WINDOW, END = 1024, 0
-#: Bytes of text whose distinct words are encoded together.
-PIECE = 16 << 20
+#: Bytes of text whose distinct words are encoded together, and how many words go into one call; a call's tokens take much memory.
+PIECE, CALL = 8 << 20, 5000
 #: Rows of one length that are numbered in one task.
 ROWS_PER_PART = 200_000
 
@@ -44,9 +44,10 @@ def tokenizer(definition: str):
 
 def encoded(words: list[str], definition: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words one after another, and where each word's ids start."""
-    ids = [x.ids for x in tokenizer(definition).encode_batch_fast(words, add_special_tokens=False)]
-    starts = np.cumsum([0, *map(len, ids)])
-    return np.fromiter((i for x in ids for i in x), np.uint32, starts[-1]), starts
+    ids = [np.zeros(0, np.uint32)]
+    for i in range(0, len(words), CALL):
+        ids += [np.array(x.ids, np.uint32) for x in tokenizer(definition).encode_batch_fast(words[i : i + CALL], add_special_tokens=False)]
+    return np.concatenate(ids), np.cumsum([len(x) for x in ids])
 
 
 @cache
@@ -59,10 +60,9 @@ def opens_with_space(definition: str) -> np.ndarray:
 
 
 def encoded_after_space(words: list[str], definition: str) -> tuple[np.ndarray, np.ndarray]:
-    """As ``encoded``, for words that follow a space; thousands go into one call and are told apart by their spaces."""
-    runs = ["".join(f" {x}" for x in words[i : i + 5000]) for i in range(0, len(words), 5000)]
-    found = tokenizer(definition).encode_batch_fast(runs, add_special_tokens=False)
-    ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in found)])
+    """As ``encoded``, for words that follow a space; thousands are encoded as one text and told apart by their spaces."""
+    runs = ("".join(f" {x}" for x in words[i : i + CALL]) for i in range(0, len(words), CALL))
+    ids = np.concatenate([np.zeros(0, np.uint32), *(encoded([x], definition)[0] for x in runs)])
     return ids, np.append(np.flatnonzero(opens_with_space(definition)[ids]), len(ids))
 
 
