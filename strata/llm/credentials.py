@@ -83,11 +83,14 @@ SPAN = T.StructType().add("start", T.IntegerType()).add("end", T.IntegerType()).
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
 
+def secrets_of(texts: pa.Array) -> list[list[tuple[int, int, str]]]:
+    hit = pc.match_substring_regex(texts, ANY_SECRET)
+    return [find_secrets(text.as_py()) if is_hit.as_py() else [] for text, is_hit in zip(texts, hit, strict=True)]
+
+
 @F.arrow_udf(T.ArrayType(SPAN))
 def secret_spans(texts: pa.Array) -> pa.Array:
-    hit = pc.match_substring_regex(texts, ANY_SECRET)
-    found = [find_secrets(text.as_py()) if is_hit.as_py() else [] for text, is_hit in zip(texts, hit, strict=True)]
-    return pa.array([[dict(zip(("start", "end", "kind"), x, strict=True)) for x in spans] for spans in found], SPANS)
+    return pa.array([[dict(zip(("start", "end", "kind"), x, strict=True)) for x in spans] for spans in secrets_of(texts)], SPANS)
 
 
 def with_secrets(docs: DataFrame) -> DataFrame:
@@ -95,24 +98,25 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     return docs.withColumn("secrets", secret_spans(F.coalesce("text", F.lit(""))))
 
 
-@F.arrow_udf(T.StringType())
-def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def blanked(text: str, found: list[dict]) -> str:
-        out, at = [], 0
-        for x in found:
-            if x["end"] > at:
-                out += [text[at : max(at, x["start"])], f"[{x['kind']}]"] if x["start"] >= at else []
-                at = x["end"]
-        return "".join([*out, text[at:]])
+def blanked(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """``text`` with every span replaced by its kind in square brackets; of overlapping spans the first names the kind."""
+    out, at = [], 0
+    for start, end, kind in spans:
+        if end > at:
+            out += [text[at : max(at, start)], f"[{kind}]"] if start >= at else []
+            at = end
+    return "".join([*out, text[at:]])
+
 
-    return pa.array([t and blanked(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)], pa.string())
+@F.arrow_udf(T.StringType())
+def without_secrets(texts: pa.Array) -> pa.Array:
+    found = secrets_of(texts)
+    return pa.array([blanked(text.as_py(), spans) if spans else text.as_py() for text, spans in zip(texts, found, strict=True)], pa.string())
 
 
 def redacted(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret replaced by its kind in square brackets; nothing else changes."""
-    found = with_secrets(docs)
-    text = F.when(F.size("secrets") > 0, without_spans("text", "secrets")).otherwise(F.col("text"))
-    return found.withColumn("text", text).drop("secrets")
+    """``docs`` with every secret replaced by its kind in square brackets; nothing else changes, and null texts stay null."""
+    return docs.withColumn("text", without_secrets("text"))
 
 
 def joined(spans: Column) -> Column:
