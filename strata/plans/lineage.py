@@ -20,7 +20,6 @@ from strata.sinks.lake import Lake
 # Name after a FROM or JOIN keyword: letters, digits, '_' and '.'.
 SOURCE_PATTERN = r"(?i)(?:FROM|JOIN)\s+([\p{L}\p{N}_.]+)"
 LINEAGE_TYPES = ("table", "view")
-REPORTED_REJECTIONS = 20
 
 log = logging.getLogger(__name__)
 
@@ -62,17 +61,17 @@ FROM (SELECT *, UNNEST(CASE WHEN len(srcs) = 0 THEN [NULL] ELSE srcs END) AS src
 def record_lineage(lake: Lake, definitions: DataFrame, run_time=None) -> DataFrame:
     """Append the definitions' edges to the lineage audit table.
 
-    Definitions of another type give no edge; they are reported in the
-    log (count and the first names).
+    Definitions of another type give no edge; all of them go to the
+    lineage rejections table, and the log has their number.
     """
+    audit, moment = Audit(lake), F.lit(run_time or now()).cast("timestamp")
     rejected = rejected_definitions(definitions)
-    sample = [(r["name"], r["type"]) for r in rejected.select("name", "type").limit(REPORTED_REJECTIONS).collect()]
-    if sample:
-        total = rejected.count()
-        log.warning("%d definitions are neither table nor view and give no lineage, e.g. %s", total, sample)
+    total = rejected.count()
+    if total:
+        audit.append_frame("lineage_rejections", rejected.withColumn("run_time", moment))
+        log.warning("%d definitions are neither table nor view; see %s", total, audit.name("lineage_rejections"))
     edges = source_edges(definitions)
-    stamped = edges.withColumn("run_time", F.lit(run_time or now()).cast("timestamp"))
-    Audit(lake).append_frame("transformation_lineage", stamped)
+    audit.append_frame("transformation_lineage", edges.withColumn("run_time", moment))
     return edges
 
 

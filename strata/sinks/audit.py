@@ -40,6 +40,10 @@ SCHEMAS = {
     "pipeline_runs": _schema(
         ("run_id", _S), ("stage", _S), ("status", _S), ("start_time", _TS), ("end_time", _TS), ("details", _S),
     ),
+    # every file for which a landed batch was refused
+    "landing_rejections": _schema(("source_name", _S), ("check_name", _S), ("path", _S), ("length", _L), ("run_time", _TS)),
+    # every stored definition that gives no lineage
+    "lineage_rejections": _schema(("name", _S), ("type", _S), ("run_time", _TS)),
     # micro-batches of streaming queries whose audit rows were written
     "stream_batches": _schema(("query_name", _S), ("batch_id", _L), ("logged_at", _TS)),
 }

@@ -169,7 +169,11 @@ class Lake:
         if missing:
             raise ValueError(f"append to {name} lacks columns {missing}")
         parts = self.partition_columns(name)
-        writer = df.select(*table.columns).write.mode("append")
+        rows = df.select(*table.columns)
+        if parts:
+            # as in publish: few, large files per partition value
+            rows = rows.hint("rebalance", *parts)
+        writer = rows.write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(location)
