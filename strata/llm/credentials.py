@@ -29,11 +29,13 @@ KINDS = ("assign", "access", "hex", "password", "random", "login", "endpoint")
 #: Weak candidates: kind, the part of a credential that it would be, pattern (its first group is the span).
 WEAK = (
     ("password", "secret", re.compile(r"\b(?:password|passwd|pwd|pass|secret)[\"']?\x20*[:=]\x20*[\"']?([^\s\"',;]{4,})", re.I | re.A)),
-    ("random", "secret", re.compile(r"(?<![A-Za-z0-9+/])((?=[a-z+/]*[A-Z0-9])(?=[^0-9]{0,64}[0-9])(?=[^A-Z]{0,64}[A-Z])[A-Za-z0-9+/]{32,64}={0,2})(?![A-Za-z0-9+/])")),
+    ("random", "secret", re.compile(r"(?<![A-Za-z0-9+/])([A-Za-z0-9+/]{32,}={0,2})(?![A-Za-z0-9+/])")),
     ("login", "identifier", re.compile(r"\b(?:user(?:_?name)?|login|client_?id|account)[\"']?\x20*[:=]\x20*[\"']?([^\s\"',;]{3,})", re.I | re.A)),
     ("endpoint", "endpoint", re.compile(r"\b((?:https?|ftp|ssh|jdbc|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)(?::[a-z]+)?://[^\s\"'<>]+|(?:\d{1,3}\.){3}\d{1,3}:\d{2,5})", re.I | re.A)),
 )
 PART = {"assign": "secret", "hex": "secret", "access": "identifier"} | {kind: part for kind, part, _ in WEAK}
+#: What a run of letters and digits must have to look random.
+DIGIT, CAPITAL = re.compile(r"[0-9]"), re.compile(r"[A-Z]")
 #: Characters between the starts of parts that can belong together.
 SCOPE = 300
 #: What a text must contain to have any span: a strong pattern or a weak secret. RE2 looks for it in whole columns.
@@ -72,6 +74,8 @@ def find_secrets(text: str) -> list[Span]:
     weak = []
     for kind, _, pattern in WEAK:
         for start, end in (m.span(1) for m in pattern.finditer(text)):
+            if kind == "random" and not (DIGIT.search(text, start, end) and CAPITAL.search(text, start, end)):
+                continue
             at = bisect_right(taken, (end,))
             if not any(s < end and start < e for s, e, _ in taken[max(0, at - len(KINDS)) : at]):
                 weak.append((start, end, kind))

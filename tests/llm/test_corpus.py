@@ -133,6 +133,16 @@ def test_secrets_need_their_complement():
     assert {k for _, _, k in linked} == {"login", "password", "endpoint"}
 
 
+def test_long_keys_are_secrets():
+    # a made-up storage key of 88 characters beside a made-up endpoint
+    key = "Zq3/" * 21 + "Zg=="
+    text = f"BlobEndpoint=https://store.example/ AccountKey={key} and more"
+    found = credentials.find_secrets(text)
+    assert [(text[start:end], kind) for start, end, kind in found if kind == "random"] == [(key, "random")]
+    assert key not in credentials.blanked(text, found)
+    assert credentials.find_secrets("https://store.example/ " + "abcdefgh" * 12 + " A1") == []
+
+
 def test_redaction_keeps_everything_else(docs):
     assert sorted(map(str, credentials.redacted(docs).collect())) == sorted(map(str, docs.collect()))
 
