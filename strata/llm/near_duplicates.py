@@ -180,8 +180,9 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, words: int, percent: int) ->
     # copies of one text share most bands with the text itself, which makes it their best common partner
     popular = found.groupBy("node").agg(F.sum("n").alias("popularity"))
     members = stored(found.drop("n").join(popular, "node"))
-    wanted = stored(nodes.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "node"))
-    texts = docs.join(wanted, "doc_id").select("node", "text")
+    wanted = stored(nodes.join(members.select("node").distinct(), "node", "left_semi").select("doc_id", "text_hash", "node"))
+    same_row = docs["text_hash"].eqNullSafe(wanted["text_hash"]) & docs["doc_id"].eqNullSafe(wanted["doc_id"])
+    texts = docs.join(wanted, same_row).select("node", "text")
     # rows that repeat a document give their set more than once
     sets = stored(texts.mapInArrow(node_sets(words), "node binary, shingles binary").dropDuplicates(["node"]))
     count = wanted.count()

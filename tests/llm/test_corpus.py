@@ -89,6 +89,14 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_copies_without_id_link_their_near_copies(spark):
+    text = " ".join(f"word{i}" for i in range(300))
+    rows = [(None, text), (None, text.upper()), (1, text + " one more"), (2, text + " and two"), (None, "something else")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert Counter(r.component_id for r in found) == {1: 4, None: 1}
+    assert len({r.component for r in found}) == 2
+
+
 def test_odd_sketches_never_exceed_the_difference():
     rng = np.random.default_rng(5)
     for size, changed in ((1, 1), (40, 3), (150, 30), (5000, 900)):
