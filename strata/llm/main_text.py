@@ -141,9 +141,7 @@ def own_text(table: pa.Table) -> pa.Table:
                 kept.setdefault((i, j), []).append(word)
     texts = []
     for i, blocks in enumerate(pages):
-        has_main = any(main for _, main in blocks)
-        # beside an article, open blocks are captions and notices of the page's frame
-        own = [text if main else "" if has_main else " ".join(kept.get((i, j), ())) for j, (text, main) in enumerate(blocks)]
+        own = [text if main else " ".join(kept.get((i, j), ())) for j, (text, main) in enumerate(blocks)]
         texts.append("\n\n".join(x for x in own if x))
     return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 

@@ -202,6 +202,17 @@ def test_repeated_text_outside_articles_goes():
     assert main_text.own_text(table)["text"].to_pylist() == ["Own words", "", "A & B\n\nx y"]
 
 
+def texts_of_pages(spark, html):
+    pages = spark.createDataFrame([(i, "http://host.example/", x) for i, x in enumerate(html)], "page_id long, url string, html string")
+    return [r.text for r in sorted(main_text.main_texts(pages).collect())]
+
+
+def test_own_text_beside_an_article_stays(spark):
+    frame = "<div>One line that all pages of this host have in common</div>"
+    html = [f"<h1>Headline {i}</h1>{frame}<article><p>Story {i}</p></article>" for i in range(3)]
+    assert texts_of_pages(spark, html) == [f"Headline {i}\n\nStory {i}" for i in range(3)]
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
