@@ -2,22 +2,27 @@
 
 A page becomes blocks of text, each known to be inside the article, known
 to be furniture (menus, forms, adverts and the like, which are dropped), or
-open. The open blocks of a host's pages form one stream of words, whose
-suffix array shows the long stretches that several pages share. Those are
-boilerplate and go; what only one page has stays. Text inside an article
-is the page's own, also where a copy of the article stands elsewhere.
+open. The open blocks of some hundred pages form one stream of words, whose
+suffix array brings equal stretches together. Tables of these stretches show
+what several pages of a host share, however many pages it has. That is
+boilerplate and goes; what only one page has stays, also where the whole page
+has copies. Text inside an article is the page's own in any case.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.shingles import U64, mixed
+from strata.llm.storage import stored
 from strata.session import read_table
 
 FURNITURE = frozenset(
@@ -39,7 +44,7 @@ MARKS = re.compile(
 )
 #: Words in a stretch that makes it boilerplate when another page of the host has it too.
 REPEATED = 8
-#: Pages of a host whose words are compared with each other.
+#: Pages that one task works on at a time.
 PAGES = 400
 
 
@@ -99,66 +104,111 @@ def page_blocks(html: str) -> list[tuple[str, bool]]:
     return parser.blocks
 
 
-def repeated(words: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """Which words lie in a stretch of ``length`` words that stands on more than one page.
+BLOCK = pa.list_(pa.struct([("text", pa.string()), ("main", pa.bool_())]))
+PARSED = "page_id bigint, url string, host bigint, group bigint, body bigint, blocks array<struct<text: string, main: boolean>>"
+
+
+def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of each page, and ``body``, a hash of all their words."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, PAGES):
+            batch = whole.slice(start, PAGES)
+            pages = [page_blocks(html) for html in batch["html"].to_pylist()]
+            bodies = [xxhash.xxh3_64_intdigest(" ".join(text for text, _ in blocks)) for blocks in pages]
+            blocks = pa.array([[{"text": text, "main": main} for text, main in blocks] for blocks in pages], BLOCK)
+            columns = [*(batch[x] for x in ("page_id", "url", "host", "group")), pa.array(np.array(bodies, U64).view(np.int64)), blocks]
+            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "host", "group", "body", "blocks"])
+
+
+def open_words(pages: pa.Table) -> tuple[list[tuple[int, int, str]], np.ndarray, np.ndarray]:
+    """Page, block and text of every word in open blocks, its hash, which differs between hosts, and where its page's words end."""
+    places = [
+        (i, j, word)
+        for i, blocks in enumerate(pages["blocks"].to_pylist())
+        for j, block in enumerate(blocks)
+        if not block["main"]
+        for word in block["text"].split()
+    ]
+    hashes = {word: xxhash.xxh3_64_intdigest(word) for word in {x[2] for x in places}}
+    page = np.array([x[0] for x in places], np.int64)
+    words = mixed(np.array([hashes[x[2]] for x in places], U64) ^ pages["host"].to_numpy().view(U64)[page])
+    return places, words, np.searchsorted(page, page, "right")
+
+
+def stretch_keys(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the ``REPEATED`` words from each start."""
+    keys = np.zeros(len(starts), U64)
+    for i in range(REPEATED):
+        keys = mixed(keys * U64(3) + words[starts + i])
+    return keys.view(np.int64)
+
+
+def suffix_ranks(words: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+    """The rank of every suffix by its first ``length`` words; equal stretches have equal ranks.
 
     The suffixes are sorted by their first words, twice as many in every
-    turn. Stretches end with their page; ``pages`` must not fall.
+    turn. Stretches end with their page, at ``last``.
     """
     size = len(words)
     ranks, step = np.unique(words, return_inverse=True)[1] + 1, 1
-    last = np.searchsorted(pages, pages, "right")  # where each word's page ends
     while step < length:
         ahead = min(step, length - step)
         at = np.arange(size) + ahead
         following = np.where(at < last, ranks[np.minimum(at, size - 1)], 0)
         ranks = np.unique(ranks.astype(np.int64) * (size + 2) + following, return_inverse=True)[1] + 1
         step += ahead
-    order = np.lexsort((pages, ranks))
-    whole = np.arange(size) + length <= last
-    starts = np.flatnonzero(np.append(True, np.diff(ranks[order]) > 0))
-    stops = np.append(starts[1:], size) - 1
-    shared = np.repeat(pages[order[starts]] != pages[order[stops]], stops - starts + 1)
-    found = np.zeros(size + 1, np.int64)
-    begins = np.zeros(size, bool)
-    begins[order] = shared
-    begins &= whole
-    np.add.at(found, np.flatnonzero(begins), 1)
-    np.add.at(found, np.flatnonzero(begins) + length, -1)
-    return np.cumsum(found)[:size] > 0
-
-
-def own_text(table: pa.Table) -> pa.Table:
-    """The texts of a host's pages, without what the open blocks of several pages share."""
-    pages = [page_blocks(html) for html in table["html"].to_pylist()]
-    opened = [(i, j, word) for i, blocks in enumerate(pages) for j, (text, main) in enumerate(blocks) if not main for word in text.split()]
-    numbers: dict[str, int] = {}
+    return ranks
+
+
+def stretches(pages: pa.Table) -> pa.Table:
+    """Every distinct stretch of ``REPEATED`` open words, with the least and the greatest body that has it."""
+    places, words, last = open_words(pages)
+    whole = np.flatnonzero(np.arange(len(words)) + REPEATED <= last)
+    order = whole[np.argsort(suffix_ranks(words, last, REPEATED)[whole], kind="stable")] if len(whole) else whole
+    keys = stretch_keys(words, order)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else whole
+    bodies = pages["body"].to_numpy()[np.array([places[x][0] for x in order], np.int64)]
+    low, high = (f.reduceat(bodies, first) if len(first) else bodies for f in (np.minimum, np.maximum))
+    return pa.table({"group": np.full(len(first), pages["group"][0].as_py()), "key": keys[first], "low": low, "high": high})
+
+
+def own_text(pages: pa.Table, shared: pa.Table) -> pa.Table:
+    """The texts of pages, without the stretches of open words whose keys are in ``shared``."""
+    places, words, last = open_words(pages)
+    starts = np.flatnonzero(np.arange(len(words)) + REPEATED <= last)
+    begins = starts[np.isin(stretch_keys(words, starts), shared["key"].to_numpy())]
+    covered = np.zeros(len(words) + 1, np.int64)
+    covered[begins] += 1
+    covered[begins + REPEATED] -= 1
     kept: dict[tuple[int, int], list[str]] = {}
-    if opened:
-        words = np.array([numbers.setdefault(word, len(numbers)) for _, _, word in opened])
-        for (i, j, word), gone in zip(opened, repeated(words, np.array([x[0] for x in opened]), REPEATED), strict=True):
-            if not gone:
-                kept.setdefault((i, j), []).append(word)
+    for (i, j, word), gone in zip(places, np.cumsum(covered)[:-1] > 0, strict=True):
+        if not gone:
+            kept.setdefault((i, j), []).append(word)
     texts = []
-    for i, blocks in enumerate(pages):
-        own = [text if main else " ".join(kept.get((i, j), ())) for j, (text, main) in enumerate(blocks)]
+    for i, blocks in enumerate(pages["blocks"].to_pylist()):
+        own = [x["text"] if x["main"] else " ".join(kept.get((i, j), ())) for j, x in enumerate(blocks)]
         texts.append("\n\n".join(x for x in own if x))
-    return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
-    Pages of one host are compared in groups of some hundred, so a large
-    host takes many tasks; what a host repeats shows in every group. Null
-    pages are empty and have an empty text. A null url is a host of its own.
+    Pages are worked on in groups of some hundred, whatever their hosts. Each
+    group gives every stretch of its open words once; a stretch that pages
+    with different bodies have on one host is repeated, and the groups that
+    have it get it back. Null pages are empty and have an empty text. A null
+    url is a host of its own.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    groups = pages.groupBy("host").agg(F.ceil(F.count("*") / PAGES).alias("groups"))
-    group = F.pmod(F.xxhash64("page_id", "html"), F.col("groups"))
-    dealt = pages.join(groups, "host").withColumn("group", group)
-    texts = dealt.groupBy("host", "group").applyInArrow(own_text, "page_id bigint, url string, text string")
+    group = F.floor(F.monotonically_increasing_id() / PAGES)
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.xxhash64(host).alias("host"), group.alias("group"))
+    parsed = stored(pages.mapInArrow(parse, PARSED))
+    opened = parsed.select("host", "group", "body", F.filter("blocks", lambda x: ~x["main"]).alias("blocks")).where(F.size("blocks") > 0)
+    found = stored(opened.groupBy("group").applyInArrow(stretches, "group bigint, key bigint, low bigint, high bigint"))
+    repeated = found.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high").select("key")
+    shared = found.select("group", "key").join(repeated, "key")
+    texts = parsed.groupBy("group").cogroup(shared.groupBy("group")).applyInArrow(own_text, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

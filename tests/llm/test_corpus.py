@@ -195,24 +195,35 @@ def test_text_scores(docs, empty):
     assert context_tree.text_scores(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
-def test_repeated_text_outside_articles_goes():
-    html = ["<div>Same old line that every page of the host repeats</div><p>Own words</p>", "<div>Same old line that every page of the host repeats</div>"]
-    html.append("<nav>Menu</nav><article><h1>A &amp; B</h1><p>x  y</p><form>no</form></article><footer>f</footer>")
-    table = main_text.pa.table({"page_id": [1, 2, 3], "url": ["", "", None], "html": html})
-    assert main_text.own_text(table)["text"].to_pylist() == ["Own words", "", "A & B\n\nx y"]
-
-
 def texts_of_pages(spark, html):
-    pages = spark.createDataFrame([(i, "http://host.example/", x) for i, x in enumerate(html)], "page_id long, url string, html string")
+    pages = spark.createDataFrame([(i, None if i % 2 else "", x) for i, x in enumerate(html)], "page_id long, url string, html string")
     return [r.text for r in sorted(main_text.main_texts(pages).collect())]
 
 
+def test_repeated_text_outside_articles_goes(spark):
+    html = ["<div>Same old line that every page of the host repeats</div><p>Own words</p>", "<div>Same old line that every page of the host repeats</div>"]
+    html.append("<nav>Menu</nav><article><h1>A &amp; B</h1><p>x  y</p><form>no</form></article><footer>f</footer>")
+    assert texts_of_pages(spark, html) == ["Own words", "", "A & B\n\nx y"]
+
+
 def test_own_text_beside_an_article_stays(spark):
     frame = "<div>One line that all pages of this host have in common</div>"
     html = [f"<h1>Headline {i}</h1>{frame}<article><p>Story {i}</p></article>" for i in range(3)]
     assert texts_of_pages(spark, html) == [f"Headline {i}\n\nStory {i}" for i in range(3)]
 
 
+def test_repeats_are_found_on_hosts_of_any_size(spark):
+    shared = "<div>A notice of eight words on two pages</div>"
+    own = [f"Page {i} has words {i} of its own {i}" for i in range(1000)]
+    html = [f"<p>{x}</p>{shared if i in (0, 999) else ''}" for i, x in enumerate(own)]
+    assert texts_of_pages(spark, html) == own
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    text = "The same long text stands on two pages of this host"
+    assert texts_of_pages(spark, [f"<p>{text}</p>", f"<div>{text}</div>", "<p>Other</p>"]) == [text, text, "Other"]
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
