@@ -235,3 +235,12 @@ def test_toxicity_on_held_out_labels(spark):
 def test_disguised_words_are_restored():
     model = toxicity.CharacterModel([("rubbish", 50), ("garden", 50), ("window", 50)])
     assert [model.restored(x) for x in ("rubb1sh", "g4rd3n", "winnndow")] == ["rubbish", "garden", "window"]
+
+
+def test_disguises_at_the_ends_spaced_and_stretched_are_seen():
+    # made-up disguises of harmless words
+    words = ["stupid", "ass", "idiot"]
+    characters = toxicity.CharacterModel([(x, 50) for x in [*words, "a", "garden"]])
+    model = toxicity.ToxicityModel(characters, words)
+    texts = ["$tupid", "a$$", "(a$$!)", "so 1 d 1 0 t here", "$ t u p 1 d", "st" + "u" * 60 + "pid", "a garden!", "1 2 3 4 5", "$5 (a)"]
+    assert [sorted(x) for x in model.features(toxicity.pa.array(texts))] == [[0], [1], [1], [2], [0], [0], [], [], []]
