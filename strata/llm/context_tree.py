@@ -2,11 +2,10 @@
 
 A text is a sequence of words and an end. A word is coded byte by byte and
 a byte as eight binary decisions; the context of a decision is the bits
-before it in the byte and the bytes before that: those of the word and the
-last two of the word before, which tell languages apart. Each context of
-each depth has a Krichevsky-Trofimov estimate from its counts, and weighting
+before it in the byte and the six bytes before that, also those of the words
+before. Each context of each depth has a Krichevsky-Trofimov estimate from its counts, and weighting
 mixes the depths by how well they have predicted. A word's code length so
-depends on the word and those two bytes, and a task works out each such
+depends on the word and the bytes before it, and a task works out each such
 combination once, however often its texts have it.
 
 Counts and tree are tables. The documents are dealt in chunks; a chunk asks
@@ -29,13 +28,15 @@ from strata.llm.storage import stored
 from strata.session import read_table
 
 #: Bytes of context, at most 6; with the byte itself they make one number.
-DEPTH = 5
+DEPTH = 6
 #: Contexts that share their last bytes, so many, are worked out in one task, some ``GROUP_KEYS`` of them at a time.
 SHARED = 3
 GROUP_KEYS = 200_000
 CHUNK_BYTES = 8_000_000
 #: Stands for the end of a text, alone or among words; words contain neither spaces nor line ends.
 END = "\n"
+#: Five spaces in one number.
+SPACES = 0x2020202020
 HALF = log_of(0.5)
 LN_PI = log_of(pi)
 
@@ -171,15 +172,21 @@ def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def placed_words(words: pa.Array, codes: np.ndarray, limits: np.ndarray, depth: int) -> tuple[pa.Array, np.ndarray]:
     """The distinct words with the context that they start in, as bytes, and the number of every word in turn among them."""
-    spaces = b" " * depth
     binary = words.cast(pa.binary())
-    tails = pc.binary_slice(pc.binary_join_element_wise(spaces, binary, b""), -2).dictionary_encode()
-    before = np.concatenate([[0], tails.indices.to_numpy()[codes[:-1]] + 1])
-    before[limits[:-1]] = 0  # nothing stands before a text
-    distinct, place = np.unique(before.astype(np.int64) * len(words) + codes, return_inverse=True)
-    tail = pa.concat_arrays([pa.array([b"  "]), tails.dictionary]).take(pa.array(distinct // len(words)))
-    word = binary.take(pa.array(distinct % len(words)))
-    return pc.binary_join_element_wise(spaces[3:], tail, b" ", word, b" ", b""), place
+    ends = pc.binary_slice(pc.binary_join_element_wise(bytes(8), binary, b""), -8).cast(pa.binary(8))
+    ends = np.frombuffer(ends.buffers()[1], ">i8", len(words), ends.offset * 8).astype(np.int64)[codes]
+    shift = 8 * np.minimum(pc.binary_length(binary).to_numpy(), 5)[codes]
+    # the last five bytes before each word, at first as if spaces stood before the word before; each turn adds a word
+    before = np.full(len(codes), SPACES)
+    for _ in range(3):
+        after = before << shift + 8 | 32 << shift | ends & (1 << shift) - 1
+        before = np.append(SPACES, after[:-1] & (1 << 40) - 1)
+        before[limits[:-1]] = SPACES  # nothing stands before a text
+    tails, at = np.unique(before, return_inverse=True)
+    distinct, place = np.unique(at * len(words) + codes, return_inverse=True)
+    start = (tails << 8 | 32)[distinct // len(words)].astype(">i8").view(np.uint8).reshape(-1, 8)[:, 8 - depth :]
+    start = pa.Array.from_buffers(pa.binary(depth), len(start), [None, pa.py_buffer(start.tobytes())]).cast(pa.binary())
+    return pc.binary_join_element_wise(start, binary.take(pa.array(distinct % len(words))), b" ", b""), place
 
 
 def byte_keys(framed: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:

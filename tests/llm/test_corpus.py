@@ -200,6 +200,15 @@ def texts_of_pages(spark, html):
     return [r.text for r in sorted(main_text.main_texts(pages).collect())]
 
 
+def test_words_start_in_the_bytes_before_them():
+    words, codes, limits = context_tree.tokens(context_tree.pa.array(["a b c longer x", "", "é z"]))
+    framed, place = context_tree.placed_words(words, codes, limits, context_tree.DEPTH)
+    wanted = ["      a ", "    a b ", "  a b c ", "a b c longer ", "onger x ", "ger x \n ", "      \n ", "      é ", "   é z ", " é z \n "]
+    wanted = [x.encode() for x in wanted]
+    assert [framed[i].as_py()[-len(x):] for i, x in zip(place, wanted, strict=True)] == wanted
+    assert all(framed[i].as_py()[6:] == words[c].as_py().encode() + b" " for i, c in zip(place, codes, strict=True))
+
+
 def test_repeated_text_outside_articles_goes(spark):
     html = ["<div>Same old line that every page of the host repeats</div><p>Own words</p>", "<div>Same old line that every page of the host repeats</div>"]
     html.append("<nav>Menu</nav><article><h1>A &amp; B</h1><p>x  y</p><form>no</form></article><footer>f</footer>")
