@@ -1,10 +1,11 @@
 """Phrases of two to four words that occur together more often than their parts suggest.
 
-Phrases are counted in HAT-tries: the first word of a phrase leads to a
-hash container with the rest, and a container that grows too large bursts
-into one container per second word. When a trie holds too many phrases,
-its largest subtrees are spilled whole, each as a sorted run of phrases
-and counts, and Spark adds the runs up.
+Phrases are counted in HAT-tries over the numbers of their words: the
+first words lead to a hash container, which bursts into two when it grows
+too large, each with its own first words, or second ones where all start
+alike. When a trie holds too many phrases, its largest containers are
+spilled whole, each as a sorted run of phrases and counts, and Spark adds
+the runs up.
 
 Two passes keep the runs short. The first counts words and pairs. A longer
 phrase can only be frequent if all of its pairs are, so the second pass
@@ -38,44 +39,68 @@ LONGEST = 4
 #: Characters that end a piece of text, and how bytes are read: A-Z as a-z, a tab as a space.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 READ_AS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(ENDS))
-#: Bits of a word's number; the numbers of three words make one container key.
-WORD_BITS = 21
-WORD = (1 << WORD_BITS) - 1
-#: Words that a task numbers before it starts anew, phrases in a container before it bursts, and in a trie before it spills.
-VOCABULARY, BURST, SPILL = 500_000, 4096, 500_000
+#: Bits of a number in a key. A key has the numbers of two words, or of up to three pairs that overlap.
+BITS = 21
+MASK = (1 << BITS) - 1
+#: Words or pairs that a task numbers before it starts anew, phrases in a container before it bursts, and in all before some are spilled.
+VOCABULARY, BURST, SPILL = 300_000, 1 << 14, 200_000
 #: Bytes of text counted at once.
-PIECE = 2 << 20
+PIECE = 1 << 20
 #: Bits of the filter of frequent pairs (16 MB for any corpus), and how many of them a pair sets.
 FILTER_BITS, PROBES = 27, 3
 COUNTS = "lang string, phrase string, words int, n long"
 
 
 class Vocabulary:
-    """Numbers for words, from 1 on; 0 stands between pieces of text."""
+    """Numbers for the words of texts; 0 stands between pieces of text."""
 
     def __init__(self):
         self.numbers = defaultdict(count().__next__)
         self.gap, self.nothing = self.numbers[b"\n"], self.numbers[b""]
         self.hashes = np.zeros(0, np.uint64)
+        self.pairs = defaultdict(count().__next__)
+        self.no_pair = self.pairs[0]
 
     def encoded(self, texts: pa.Array) -> np.ndarray:
         data = b"\n".join(texts.cast(pa.binary()).to_pylist()).translate(READ_AS)
         found = data.replace(b"\n", b" \n ").split(b" ")
         numbers = np.fromiter(map(self.numbers.__getitem__, found), np.int64, len(found))
-        return np.concatenate([numbers[numbers != self.nothing], np.zeros(LONGEST, np.int64)])
+        return np.append(numbers[numbers != self.nothing], self.gap)
 
-    def words(self) -> pa.Array:
-        return pa.array(self.numbers, pa.binary())
-
-    def pair_hashes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    def frequent_pairs(self, words: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """The number of the pair that starts at each word, or 0 where that is not frequent."""
         known = len(self.hashes)
-        if known < len(self.numbers):
-            new = pa.array(list(self.numbers)[known:], pa.binary())
-            hashes, limits = word_hashes(new)
-            added = np.zeros(len(new), np.uint64)
-            added[np.diff(limits) > 0] = hashes
-            self.hashes = np.concatenate([self.hashes, added])
-        return hashed_pairs(self.hashes[first], self.hashes[second])
+        new = pa.array(list(self.numbers)[known:], pa.binary())
+        hashes, limits = word_hashes(new)
+        added = np.zeros(len(new), np.uint64)
+        added[np.diff(limits) > 0] = hashes
+        self.hashes = np.concatenate([self.hashes, added])
+
+        distinct, place = np.unique(words[:-1] << BITS | words[1:], return_inverse=True)
+        first, second = distinct >> BITS, distinct & MASK
+        found = (first > 0) & (second > 0)
+        for places in filter_places(hashed_pairs(self.hashes[first], self.hashes[second])):
+            found &= (bits[places >> 3] >> (places & 7) & 1).astype(bool)
+        numbers = np.zeros(len(distinct), np.int64)
+        numbers[found] = np.fromiter(map(self.pairs.__getitem__, distinct[found].tolist()), np.int64, int(found.sum()))
+        return numbers[place]
+
+    def tables(self) -> tuple[pa.Array, np.ndarray]:
+        """All words and all pairs by number."""
+        return pa.array(self.numbers, pa.binary()), np.fromiter(self.pairs, np.int64, len(self.pairs))
+
+    def full(self) -> bool:
+        return max(len(self.numbers), len(self.pairs)) > VOCABULARY
+
+
+def spelt(keys: np.ndarray, length: int, words: pa.Array, pairs: np.ndarray) -> pa.Array:
+    """The phrases of so many words that keys stand for."""
+    if length <= 2:
+        numbers = [keys >> BITS, keys & MASK]
+    else:
+        first = pairs[keys >> 2 * BITS]
+        numbers = [first >> BITS, first & MASK, pairs[keys >> BITS & MASK] & MASK, pairs[keys & MASK] & MASK]
+    return pc.binary_join_element_wise(*(words.take(pa.array(x)) for x in numbers[:length]), b" ")
 
 
 def hashed_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -89,74 +114,49 @@ def filter_places(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 class PhraseTrie:
-    """Counts of phrases: a container of packed following words below each first word."""
+    """Counts of keys in hash containers, each of which has all keys from its lower limit up to that of the next."""
 
     def __init__(self):
-        self.subtrees: dict[int, Counter | dict[int, Counter]] = {}
-        self.sizes: Counter = Counter()
-
-    def add(self, first: np.ndarray, rest: np.ndarray) -> None:
-        if not len(first):
-            return
-        order = np.lexsort((rest, first))
-        first, rest = first[order], rest[order]
-        starts = np.flatnonzero(np.diff(first, prepend=-1))
-        listed = rest.tolist()
-        for word, start, stop in zip(first[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(rest)], strict=True):
-            subtree = self.subtrees.get(word)
-            if subtree is None:
-                subtree = self.subtrees[word] = Counter()
-            if isinstance(subtree, Counter):
-                subtree.update(listed[start:stop])
-                if len(subtree) > BURST:
-                    subtree = self.subtrees[word] = burst(subtree)
-                self.sizes[word] = len(subtree) if isinstance(subtree, Counter) else sum(map(len, subtree.values()))
-                continue
-            second = rest[start:stop] >> 2 * WORD_BITS
-            inner = np.flatnonzero(np.diff(second, prepend=-1)).tolist()
-            for key, a, b in zip(second[inner].tolist(), inner, [*inner[1:], stop - start], strict=True):
-                container = subtree.setdefault(key, Counter())
-                before = len(container)
-                container.update(listed[start + a : start + b])
-                self.sizes[word] += len(container) - before
-
-    def spilled(self, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Take out whole subtrees, largest first, until at most ``most`` phrases are left; all of their phrases in order."""
-        left, runs = self.sizes.total(), []
-        for word, size in self.sizes.most_common():
+        self.limits, self.containers = [0], [Counter()]
+
+    def __len__(self) -> int:
+        return sum(map(len, self.containers))
+
+    def add(self, keys: np.ndarray) -> None:
+        keys = np.sort(keys)
+        ends = [*np.searchsorted(keys, self.limits[1:]).tolist(), len(keys)]
+        for i, (start, stop) in reversed(list(enumerate(zip([0, *ends], ends, strict=False)))):
+            if start < stop:
+                self.containers[i].update(keys[start:stop].tolist())
+                if len(self.containers[i]) > BURST:
+                    self._burst(i)
+
+    def _burst(self, i: int) -> None:
+        """Split a container in the middle: between two first numbers if it has several, else between two second ones, and so on."""
+        keys = np.sort(np.fromiter(self.containers[i], np.int64, len(self.containers[i])))
+        middle = int(keys[len(keys) // 2])
+        limits = (middle >> bits << bits for bits in (2 * BITS, BITS, 0))
+        limit = next(x for x in limits if x > keys[0])
+        parts = Counter(), Counter()
+        for key, n in self.containers[i].items():
+            parts[key >= limit][key] = n
+        self.containers[i : i + 1] = parts
+        self.limits.insert(i + 1, limit)
+        for part in (i + 1, i):
+            if len(self.containers[part]) > BURST:
+                self._burst(part)
+
+    def spilled(self, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Take out whole containers, largest first, until at most ``most`` keys are left; each as a run of keys in order and counts."""
+        left = len(self)
+        for i in sorted(range(len(self.containers)), key=lambda i: -len(self.containers[i])):
             if left <= most:
                 break
-            left -= size
-            subtree = self.subtrees.pop(word)
-            del self.sizes[word]
-            for container in [subtree] if isinstance(subtree, Counter) else subtree.values():
-                keys = np.fromiter(container.keys(), np.int64, len(container))
-                runs.append((np.full(len(keys), word), keys, np.fromiter(container.values(), np.int64, len(keys))))
-        if not runs:
-            return (np.zeros(0, np.int64),) * 3
-        first, keys, n = (np.concatenate(x) for x in zip(*runs, strict=True))
-        order = np.lexsort((keys, first))
-        return first[order], keys[order], n[order]
-
-
-def burst(container: Counter) -> dict[int, Counter] | Counter:
-    """One container per second word, unless every phrase has its own."""
-    parts: dict[int, Counter] = {}
-    for key, n in container.items():
-        parts.setdefault(key >> 2 * WORD_BITS, Counter())[key] = n
-    return parts if 2 * len(parts) < len(container) else container
-
-
-def summed_runs(n: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs of equal keys start, and their sums."""
-    if not len(n):
-        return np.zeros(0, np.int64), n
-    changes = np.zeros(len(n), bool)
-    changes[0] = True
-    for key in keys:
-        changes[1:] |= key[1:] != key[:-1]
-    starts = np.flatnonzero(changes)
-    return starts, np.add.reduceat(n, starts)
+            container, self.containers[i] = self.containers[i], Counter()
+            left -= len(container)
+            keys = np.fromiter(container.keys(), np.int64, len(container))
+            order = np.argsort(keys)
+            yield keys[order], np.fromiter(container.values(), np.int64, len(keys))[order]
 
 
 def count_phrases(batches: Iterator[pa.RecordBatch], frequent=None) -> Iterator[pa.RecordBatch]:
@@ -168,40 +168,33 @@ def count_phrases(batches: Iterator[pa.RecordBatch], frequent=None) -> Iterator[
     vocabulary, tries, totals = Vocabulary(), defaultdict(PhraseTrie), Counter()
 
     def runs(most: int) -> Iterator[pa.RecordBatch]:
-        words = vocabulary.words()
+        tables = vocabulary.tables()
         for lang, trie in tries.items():
-            first, rest, n = trie.spilled(most // len(tries))
-            levels = [first, *(rest >> i * WORD_BITS & WORD for i in (2, 1, 0))]
-            for length in (1, 2) if frequent is None else (3, 4):
-                starts, sums = summed_runs(n, *levels[:length])
-                there = levels[length - 1][starts] > 0
-                starts, sums = starts[there], sums[there]
-                for a in range(0, len(starts), 50_000):
-                    some = starts[a : a + 50_000]
-                    phrase = pc.binary_join_element_wise(*(words.take(pa.array(x[some])) for x in levels[:length]), b" ")
-                    yield counted(lang, phrase, length, sums[a : a + 50_000])
+            for keys, n in trie.spilled(most // len(tries)):
+                # the last number of a key is 0 where the phrase is shorter by a word
+                starts = np.flatnonzero(np.diff(keys >> BITS, prepend=-1))
+                longest = keys & MASK > 0
+                length = 2 if frequent is None else LONGEST
+                yield counted(lang, spelt(keys[starts], length - 1, *tables), length - 1, np.add.reduceat(n, starts))
+                yield counted(lang, spelt(keys[longest], length, *tables), length, n[longest])
 
     for batch in batches:
-        for lang in pc.unique(batch["lang"]).to_pylist():
-            for _, texts in pieces(batch["text"].filter(pc.equal(batch["lang"], lang)), PIECE):
-                numbers = vocabulary.encoded(texts)
-                first, second, third, fourth = (numbers[i : len(numbers) - LONGEST + 1 + i] for i in range(LONGEST))
+        for start, piece in pieces(batch["text"], PIECE):
+            langs = batch["lang"][start : start + len(piece)]
+            for lang in pc.unique(langs).to_pylist():
+                words = vocabulary.encoded(piece.filter(pc.equal(langs, lang)))
                 if frequent is None:
-                    here = first > 0
-                    totals[lang] += int(here.sum())
-                    tries[lang].add(first[here], second[here] << 2 * WORD_BITS)
+                    totals[lang] += int((words > 0).sum())
+                    keys = (words[:-1] << BITS | words[1:])[words[:-1] > 0]
                 else:
-                    hashes = vocabulary.pair_hashes(numbers[:-1], numbers[1:])
-                    joined = (numbers[:-1] > 0) & (numbers[1:] > 0)
-                    for places in filter_places(hashes):
-                        joined &= (frequent.value[places >> 3] >> (places & 7) & 1).astype(bool)
-                    here = joined[: len(first)] & joined[1 : len(first) + 1]
-                    fourth = np.where(np.append(joined, False)[2 : len(first) + 2], fourth, 0)
-                    tries[lang].add(first[here], second[here] << 2 * WORD_BITS | third[here] << WORD_BITS | fourth[here])
-                if len(vocabulary.numbers) > VOCABULARY:
+                    pairs = np.append(vocabulary.frequent_pairs(words, frequent.value), [0, 0])
+                    keys = pairs[:-2] << 2 * BITS | pairs[1:-1] << BITS | pairs[2:]
+                    keys = keys[(pairs[:-2] > 0) & (pairs[1:-1] > 0)]
+                tries[lang].add(keys)
+                if vocabulary.full():
                     yield from runs(0)
                     vocabulary, tries = Vocabulary(), defaultdict(PhraseTrie)
-                elif sum(t.sizes.total() for t in tries.values()) > SPILL:
+                elif sum(map(len, tries.values())) > SPILL:
                     yield from runs(SPILL // 2)
     yield from runs(0)
     for lang, n in totals.items():

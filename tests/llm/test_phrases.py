@@ -80,19 +80,18 @@ def test_bursting_and_spilling_change_no_count(monkeypatch):
         assert +got == expected
 
 
-def test_longer_phrases_in_burst_containers(monkeypatch):
-    trie = collocations.PhraseTrie()
+def test_containers_burst_between_words(monkeypatch):
     monkeypatch.setattr(collocations, "BURST", 8)
-    r = collocations.np.random.default_rng(1)
-    expected = Counter()
+    trie, r, expected = collocations.PhraseTrie(), collocations.np.random.default_rng(1), Counter()
     for _ in range(5):
-        first, rest = r.integers(1, 4, 500), r.integers(1, 4, 500) << 42 | r.integers(0, 30, 500) << 21
-        expected.update(zip(first.tolist(), rest.tolist(), strict=True))
-        trie.add(first, rest)
-    assert any(isinstance(x, dict) and not isinstance(x, Counter) for x in trie.subtrees.values())
-    first, keys, n = trie.spilled(0)
-    assert dict(zip(zip(first.tolist(), keys.tolist(), strict=True), n.tolist(), strict=True)) == expected
-    assert trie.sizes.total() == 0 and not trie.subtrees
+        keys = r.integers(1, 4, 500) << 42 | r.integers(1, 4, 500) << 21 | r.integers(0, 30, 500)
+        expected.update(keys.tolist())
+        trie.add(keys)
+    assert len(trie) == len(expected) and max(map(len, trie.containers)) <= 8
+    some = dict(pair for keys, n in trie.spilled(50) for pair in zip(keys.tolist(), n.tolist(), strict=True))
+    assert len(trie) <= 50
+    rest = dict(pair for keys, n in trie.spilled(0) for pair in zip(keys.tolist(), n.tolist(), strict=True))
+    assert some | rest == expected and not some.keys() & rest.keys() and len(trie) == 0
 
 
 def test_exact_beyond_64_bits(spark):
