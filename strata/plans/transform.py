@@ -123,7 +123,8 @@ def run_transformation(
             f"transformation {name!r} is incremental but replaces its target, which keeps only the newest slice",
             stacklevel=2,
         )
-    mark = audit.mark(name) if inc else None
+    marks = inc.get("checkpoint_table") if inc else None
+    mark = audit.mark(name, marks) if inc else None
     upper = None
     if inc:
         # Fix the slice's upper bound before reading it, so rows that land
@@ -160,7 +161,7 @@ def run_transformation(
         write_output(lake, batch, spec)
 
     if upper is not None:
-        audit.log_mark(name, upper, run_time)
+        audit.log_mark(name, upper, run_time, marks)
     if spec.get("log_lineage", True):
         audit.log_lineage(name, spec.get("source_table"), target, spec.get("rules"), run_time)
     return TransformResult(report, upper, target)

@@ -132,15 +132,22 @@ class Audit:
         self.append_rows("pipeline_runs", [(run_id, stage, status, as_time(start_time), as_time(end_time), text)])
 
     # ------------------------------------------------------------- marks
-    def mark(self, transformation_name: str):
+    def tracker(self, checkpoint_table: str | None = None) -> DataFrame:
+        """The table of marks: the one a spec names, else ``incremental_tracker``; empty before first use."""
+        df = self.lake.read_or_none(checkpoint_table or self.name("incremental_tracker"))
+        return df if df is not None else self.lake.spark.createDataFrame([], SCHEMAS["incremental_tracker"])
+
+    def mark(self, transformation_name: str, checkpoint_table: str | None = None):
         """Greatest non-NULL high-water mark of a transformation, or None."""
         row = (
-            self.table("incremental_tracker")
+            self.tracker(checkpoint_table)
             .where(F.col("source_name") == transformation_name)
             .agg(F.max("last_value"))
             .collect()
         )
         return row[0][0] if row else None
 
-    def log_mark(self, transformation_name: str, value, processed_at=None) -> None:
-        self.append_rows("incremental_tracker", [(transformation_name, as_time(value), as_time(processed_at) or now())])
+    def log_mark(self, transformation_name: str, value, processed_at=None, checkpoint_table: str | None = None) -> None:
+        row = (transformation_name, as_time(value), as_time(processed_at) or now())
+        df = self.lake.spark.createDataFrame([row], SCHEMAS["incremental_tracker"]).coalesce(1)
+        self.lake.append(df, checkpoint_table or self.name("incremental_tracker"))
