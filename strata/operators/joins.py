@@ -76,4 +76,7 @@ def apply_joins(
             alias=spec.get("alias", "right"),
             select_columns=spec.get("select_columns"),
         )
+        if spec.get("select_columns"):
+            # the chosen columns are a new row, to which later conditions refer as the main one again
+            df = df.alias(main_alias)
     return df

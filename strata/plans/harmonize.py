@@ -32,9 +32,15 @@ POLICY_VERSION_ORDER = (
 )
 
 
+#: The same for the one current row of a policy, where larger ids and later dates come before names.
+CURRENT_ORDER = (
+    "last_updated_date", "extracted_at", "PremiumAmount", "Status", "CustomerID", "PolicyDate", "PolicyHolder",
+)
+
+
 def current_policies(policies: DataFrame) -> DataFrame:
     """One row per PolicyID: its current version, all columns as delivered."""
-    return keep_first(policies, ["PolicyID"], [latest(c) for c in POLICY_VERSION_ORDER])
+    return keep_first(policies, ["PolicyID"], [latest(c) for c in CURRENT_ORDER])
 
 
 POLICIES_STANDARDIZED = {
@@ -52,7 +58,7 @@ POLICIES_STANDARDIZED = {
             "order_by": [
                 "last_updated_date DESC NULLS LAST", "extracted_at DESC NULLS LAST",
                 "premium_amount DESC NULLS LAST", "status DESC NULLS LAST",
-                "policy_holder DESC NULLS LAST", "customer_id DESC NULLS LAST", "policy_date DESC NULLS LAST",
+                "customer_id DESC NULLS LAST", "policy_date DESC NULLS LAST", "policy_holder DESC NULLS LAST",
             ],
         },
         "final_columns": ["policy_id", "customer_id", "policy_holder", "policy_date", "status", "premium_amount"],
@@ -271,7 +277,7 @@ CURRENT_POLICIES_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY PolicyID ORDER BY last_updated_date DESC NULLS LAST,
          extracted_at DESC NULLS LAST, PremiumAmount DESC NULLS LAST, Status DESC NULLS LAST,
-         PolicyHolder DESC NULLS LAST, CustomerID DESC NULLS LAST, PolicyDate DESC NULLS LAST) AS rn
+         CustomerID DESC NULLS LAST, PolicyDate DESC NULLS LAST, PolicyHolder DESC NULLS LAST) AS rn
   FROM policies) WHERE rn = 1
 """
 

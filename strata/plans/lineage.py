@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.graph import reachable
 from strata.session import configure, fresh_folder, read_table
 from strata.sinks.audit import Audit, now
 from strata.sinks.lake import Lake
@@ -81,3 +82,33 @@ def refined_lineage_from_sql(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake(spark, fresh_folder(spark, "lineage"))
     record_lineage(lake, read_table(spark, folder, "sql_definitions"))
     return Audit(lake).table("transformation_lineage").drop("run_time")
+
+
+def dependent_tables(lineage: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Every table with all tables and views that depend on it, however indirectly, and the fewest steps between them.
+
+    Dependencies are those logged and those of the stored SQL. Names are
+    lower-cased; a name without a schema is a query's own (a CTE, a column)
+    and is left out.
+    """
+    edges = lineage.select("source_table", "target_table").union(source_edges(definitions).select("source_table", "target_table"))
+    edges = edges.select(F.lower("source_table").alias("source"), F.lower("target_table").alias("target"))
+    edges = edges.where(F.col("source").contains(".") & F.col("target").contains("."))
+    return reachable(edges).select(F.col("source").alias("source_table"), F.col("target").alias("dependent_table"), "hops")
+
+
+def lineage_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What a change of each table reaches, from the lineage log and the stored SQL."""
+    configure(spark)
+    return dependent_tables(read_table(spark, folder, "transformation_lineage"), read_table(spark, folder, "sql_definitions"))
+
+
+LINEAGE_IMPACT_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT DISTINCT lower(source_table) AS s, lower(target_table) AS t
+  FROM (SELECT source_table, target_table FROM transformation_lineage
+        UNION ALL SELECT source_table, target_table FROM ({LINEAGE_FROM_SQL_SQL}))
+  WHERE contains(source_table, '.') AND contains(target_table, '.')),
+r AS (SELECT s, t, 1 AS hops FROM e UNION SELECT r.s, e.t, r.hops + 1 FROM r JOIN e ON e.s = r.t WHERE r.hops < 12)
+SELECT s AS source_table, t AS dependent_table, MIN(hops) AS hops FROM r GROUP BY s, t
+"""

@@ -18,7 +18,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,6 +150,15 @@ class Lake:
         self._register(name, location, df.schema, list(partition_by))
         return location
 
+    def publish_split(self, df: DataFrame, accepted: Column, names: tuple[str, str]) -> None:
+        """Write ``df`` once and publish the rows that ``accepted`` is true for as the first table, all others as the second."""
+        flag = "__accepted"
+        location = f"{self.root}/_split/{uuid.uuid4().hex}"
+        df.withColumn(flag, F.coalesce(accepted, F.lit(False))).write.partitionBy(flag).parquet(location)
+        for name, side in zip(names, ("true", "false"), strict=True):
+            self.ensure_schema(self.split(name)[0])
+            self._register(name, f"{location}/{flag}={side}", df.schema, [])
+
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
         """Append rows; creates the table on first use.
 
