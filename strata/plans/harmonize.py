@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.dates import parse_instant
+from strata.functions.dates import INSTANT_FORMATS, parse_instant
 from strata.operators.dedupe import keep_first, latest
 from strata.operators.validate import ValidationFailed, apply_drop_rules
 from strata.plans.transform import apply_rules, run_transformation
@@ -169,6 +169,24 @@ def claims_frame(spark: SparkSession, claims: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- payments
 
+#: The same cleaning as ``payments_frame``, as a transformation of the landed payments.
+PAYMENTS_CLEANED = {
+    "name": "payments_cleaned",
+    "source_table": "landing.payments",
+    "target_table": "harmonize.payments",
+    "mode": "overwrite",
+    "rules": {
+        "derive_columns": {
+            "currency": "upper(trim(currency))",
+            "paid_at": "coalesce(" + ", ".join(f'try_to_timestamp(paid_at, "{f}")' for f in INSTANT_FORMATS) + ")",
+        },
+        "drop_duplicates": {"subset": ["payment_ref"]},
+        "final_columns": ["payment_ref", "customer_id", "amount", "currency", "paid_at", "method", "tags"],
+    },
+    "log_lineage": True,
+}
+
+
 def payments_frame(payments: DataFrame) -> DataFrame:
     """One row per payment_ref, currency trimmed and upper-cased, paid_at parsed.
 

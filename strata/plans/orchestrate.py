@@ -8,9 +8,9 @@ same run id and start time; ``failed`` carries the error as JSON and the
 error is raised again. There is no scheduler here: each layer is a set
 of Spark jobs started in order from the driver.
 
-Config keys (each a list, all optional): landing (landing specs), raw
-(source specs), harmonize (transformation specs), refined (consumption
-specs), expectations (suites, each with a ``layer`` and optionally
+Config sections (each a list, all optional): landing_sources, sources,
+transformations, consumption, views (name, schema, sql), or their layers'
+names, and expectations (suites, each with a ``layer`` and optionally
 ``on_failure: warn`` to log failures without failing the run).
 """
 
@@ -69,9 +69,7 @@ def run_layer(spark: SparkSession, lake: Lake, layer: str, config: Mapping, as_o
         if layer == "landing":
             ld.load_landing(spark, lake, spec, as_of)
         elif layer == "raw":
-            result = raw.ingest(spark, lake, spec, as_of, (credentials or {}).get(spec["name"]))
-            if "query" in result and (spec.get("streaming") or {}).get("trigger", "availableNow") == "availableNow":
-                result["query"].awaitTermination()
+            raw.ingest(spark, lake, spec, as_of, (credentials or {}).get(spec["name"]))
         elif layer == "harmonize":
             run_transformation(spark, lake, spec, run_time=as_time(as_of))
         elif layer == "refined":

@@ -13,7 +13,8 @@ fail the run, or one aggregate over a checkpointed batch when a fail rule
 
 Spec keys: name, source_table, target_table, mode (overwrite, append,
 merge, ignore, error), merge_strategy, incremental{column}, rules{...},
-validations[{rule, action, column?}], log_lineage, partition_columns.
+validations[{rule, action, column?}], log_lineage, partition_columns,
+streaming{enabled, trigger, checkpoint_path}.
 """
 
 from __future__ import annotations
@@ -90,11 +91,12 @@ def apply_rules(spark: SparkSession, df: DataFrame, rules: Mapping) -> DataFrame
 
 @dataclass
 class TransformResult:
-    """What a run did: the validation rows and the mark it advanced to."""
+    """What a run did: the validation rows, the mark it advanced to, and the query of a streaming run."""
 
     report: list
     mark: object
     target_table: str
+    query: object = None
 
 
 def run_transformation(
@@ -109,12 +111,23 @@ def run_transformation(
     ``source`` replaces reading ``spec['source_table']`` from the catalog.
     Raises ``ValidationFailed`` (after logging the validation rows) when a
     fail rule finds rows; then nothing is written.
+
+    With ``streaming.enabled`` the source table is read as a stream, except
+    in merge mode, and every batch logs what its rules found.
     """
     audit = Audit(lake)
     name = spec["name"]
     target = spec["target_table"]
     if spec.get("mode") == "ignore" and lake.exists(target):
         return TransformResult([], None, target)
+    if (spec.get("streaming") or {}).get("enabled") and spec.get("mode") != "merge":
+        # imported here because streams apply the rules of this module
+        from strata.streaming.ingest import run_streaming_transformation
+
+        query = run_streaming_transformation(lake, spec, source)
+        if spec.get("log_lineage", True):
+            audit.log_lineage(name, spec.get("source_table"), target, spec.get("rules"), run_time)
+        return TransformResult([], None, target, query)
     src = source if source is not None else lake.read(spec["source_table"])
 
     inc = spec.get("incremental")

@@ -52,6 +52,18 @@ def file_stream(
     return reader.load(path)
 
 
+def table_stream(lake: Lake, name: str) -> DataFrame:
+    """The rows of a lake table as a stream, those still to be appended included.
+
+    Of a table that a stream writes, exactly the batches committed in its
+    sink log are read.
+    """
+    location = lake.location(name)
+    if location is None:
+        raise ValueError(f"{name} is not a table of this lake and cannot be streamed")
+    return lake.spark.readStream.schema(lake.read(name).schema).parquet(location)
+
+
 def default_checkpoint(lake: Lake, table: str, base: str | None = None) -> str:
     """``<base>/checkpoints/<schema>/<table>``, base defaulting to the lake root."""
     schema, name = Lake.split(table)
@@ -118,9 +130,13 @@ def batch_metrics(query: StreamingQuery) -> list[dict]:
     return [out[k] for k in sorted(out)]
 
 
-def _logged_ids(audit: Audit, query_name: str) -> set[int]:
-    rows = audit.table("stream_batches").where(F.col("query_name") == query_name).select("batch_id").collect()
-    return {int(r[0]) for r in rows}
+def _logged_ids(audit: Audit, query_name: str, batches: Sequence[Mapping]) -> set[int]:
+    """Which of these batches have been logged; no more ids are read than there are batches."""
+    ids = [b["batch_id"] for b in batches]
+    if not ids:
+        return set()
+    known = audit.table("stream_batches").where((F.col("query_name") == query_name) & F.col("batch_id").between(min(ids), max(ids)))
+    return {int(r[0]) for r in known.select("batch_id").distinct().collect()}
 
 
 def _batch_time(b: Mapping) -> dt.datetime:
@@ -136,8 +152,9 @@ def log_batches(lake: Lake, query: StreamingQuery, query_name: str, to_rows: Cal
     ``to_rows(batch)`` gives (audit table, row) pairs for one batch.
     """
     audit = Audit(lake)
-    done = _logged_ids(audit, query_name)
-    new = [b for b in batch_metrics(query) if b["batch_id"] not in done]
+    batches = batch_metrics(query)
+    done = _logged_ids(audit, query_name, batches)
+    new = [b for b in batches if b["batch_id"] not in done]
     by_table: dict[str, list] = {}
     for b in new:
         for table, row in to_rows(b):
@@ -148,6 +165,25 @@ def log_batches(lake: Lake, query: StreamingQuery, query_name: str, to_rows: Cal
     return len(new)
 
 
+def log_until_done(
+    lake: Lake, query: StreamingQuery, name: str, to_rows: Callable[[Mapping], list[tuple[str, tuple]]], poll_s: int = 30
+) -> int:
+    """Wait until the query ends and log its batches as they complete; returns how many were logged.
+
+    Batches are keyed by the query's id, which its checkpoint keeps, so a
+    restart goes on with the same numbers and logs none of them twice.
+    Logging while the query runs keeps up with any number of batches.
+    """
+    key, logged = f"{name} {query.id}", 0
+    while not query.awaitTermination(poll_s):
+        logged += log_batches(lake, query, key, to_rows)
+    return logged + log_batches(lake, query, key, to_rows)
+
+
+def ends_by_itself(streaming: Mapping, default: str | None = None) -> bool:
+    return streaming.get("trigger", default) in ("availableNow", "once")
+
+
 def ingest_log_rows(source_name: str, target: str, fmt: str = "parquet"):
     """Per batch: one migration_logs row with the batch id and its row count."""
 
@@ -302,3 +338,17 @@ def validation_log(spec: Mapping):
     """Per batch: one transformation_validations row per rule of the spec."""
     checks = [Rule.of(v) for v in spec.get("validations") or []]
     return validation_log_rows(spec["name"], [(r.predicate, r.action, f"c{i}") for i, r in enumerate(checks)])
+
+
+def run_streaming_transformation(lake: Lake, spec: Mapping, stream: DataFrame | None = None) -> StreamingQuery:
+    """Run a transformation spec with ``streaming.enabled`` over its source table as a stream.
+
+    A query with an ``availableNow`` or ``once`` trigger is waited for and
+    its batches are logged; another is returned running, for the caller to
+    pass to ``log_until_done``.
+    """
+    source = stream if stream is not None else table_stream(lake, spec["source_table"])
+    query = stream_transformation(lake, spec, source)
+    if ends_by_itself(spec["streaming"]):
+        log_until_done(lake, query, spec["name"], validation_log(spec))
+    return query
