@@ -97,9 +97,9 @@ def secret_spans(texts: pa.Array) -> pa.Array:
     return pa.array([[dict(zip(("start", "end", "kind"), x, strict=True)) for x in spans] for spans in secrets_of(texts)], SPANS)
 
 
-def with_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` plus ``secrets``: the spans in each text. A null text counts as empty and has none."""
-    return docs.withColumn("secrets", secret_spans(F.coalesce("text", F.lit(""))))
+def with_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:
+    """``docs`` plus a column ``name`` with the spans in each text, in place of one that has that name. A null text has none."""
+    return docs.withColumn(name, secret_spans(F.coalesce("text", F.lit(""))))
 
 
 def blanked(text: str, spans: list[tuple[int, int, str]]) -> str:

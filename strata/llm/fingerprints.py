@@ -76,10 +76,9 @@ def with_next_row(docs: DataFrame, parts: int) -> DataFrame:
     part = F.when(F.col("doc_id").isNull(), len(limits)).otherwise(F.size(above))
     firsts = docs.groupBy(part.alias("part")).agg(F.max("doc_id").alias("first")).sort("part").collect()  # a row per part
     before = {row["first"]: firsts[i - 1]["part"] for i, row in enumerate(firsts)}
-    copies = F.lit(None).cast("int")
-    for first, target in before.items():
-        copies = F.when(F.col("doc_id").eqNullSafe(F.lit(first)), target).otherwise(copies)
-    places = F.array(F.struct(part.alias("part"), F.lit(False).alias("beyond")), F.struct(copies.alias("part"), F.lit(True).alias("beyond")))
+    starts = docs.sparkSession.createDataFrame(list(before.items()), "first bigint, before int")
+    docs = docs.join(F.broadcast(starts), F.col("doc_id").eqNullSafe(F.col("first")), "left")
+    places = F.array(F.struct(part.alias("part"), F.lit(False).alias("beyond")), F.struct(F.col("before").alias("part"), F.lit(True).alias("beyond")))
     dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(places).alias("place"))
     return (
         dealt.where("place.part is not null")

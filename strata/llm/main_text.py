@@ -36,10 +36,12 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a start tag of the same kind ends.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-#: Words in class, id or role that mark furniture.
+#: Names in class, id or role that mark furniture, as they are or with where they stand or what holds them; ``has-sidebar`` marks none.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|menu|modal"
-    r"|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|\s)(?:(?:site|page|global|main|top|bottom|left|right|primary|secondary|post|article|user|cookie|ad)[_-])?"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|menu|modal"
+    r"|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|bar|banner|box|buttons?|container|form|items?|left|links?|list|menu|notice|posts|right|section|top|widget|wrapper|\d+))?(?=$|\s)",
     re.IGNORECASE,
 )
 #: Words in a stretch that makes it boilerplate when another page of the host has it too.
@@ -69,9 +71,17 @@ class Blocks(HTMLParser):
         self.hidden -= hidden
         self.main -= tag in MAIN
 
+    def end_paragraph(self) -> None:
+        """A block ends the paragraph that it would stand in, whether or not that has an end tag."""
+        depth = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] in BLOCKS), None)
+        if depth is not None and self.open[depth][0] == "p":
+            while len(self.open) > depth:
+                self.pop()
+
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_block()
+            self.end_paragraph()
         if tag in VOID:
             self.text.append(" " if tag == "br" else "")
             return

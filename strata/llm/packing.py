@@ -28,8 +28,8 @@ from strata.llm.storage import stored
 from strata.session import read_table
 
 WINDOW, END = 1024, 0
-#: Bytes of text whose distinct words are encoded together, and how many words go into one call; a call's tokens take much memory.
-PIECE, CALL = 8 << 20, 5000
+#: Bytes of text at work at once, how many words go into one call (a call's tokens take much memory), and how many a task remembers.
+PIECE, CALL, REMEMBERED = 1 << 20, 5000, 250_000
 #: Rows of one length that are numbered in one task.
 ROWS_PER_PART = 200_000
 
@@ -66,14 +66,40 @@ def encoded_after_space(words: list[str], definition: str) -> tuple[np.ndarray,
     return ids, np.append(np.flatnonzero(opens_with_space(definition)[ids]), len(ids))
 
 
-def text_ids(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
+class EncodedWords:
+    """Words that a task has encoded, with their ids one after another. Too many of them make it start anew."""
+
+    def __init__(self, encode, definition: str):
+        self.encode, self.definition = encode, definition
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def find(self, words: list[str]) -> np.ndarray:
+        """The number of each of these distinct words, whose ids lie between two of ``starts``."""
+        new = [x for x in words if x not in self.numbers]
+        if len(self.numbers) + len(new) > REMEMBERED and self.numbers:
+            self.clear()
+            new = words
+        if new:
+            ids, starts = self.encode(new, self.definition)
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
+            self.starts = np.append(self.starts, starts[1:] + len(self.ids))
+            self.ids = np.append(self.ids, ids)
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+
+
+def text_ids(texts: pa.Array, definition: str, known: tuple[EncodedWords, EncodedWords] | None = None) -> Iterator[np.ndarray]:
     """The token ids of each text, as a tokenizer with byte-level pre-tokenization gives them.
 
     Such a tokenizer never joins a space to what stands before it, so texts
-    are cut before spaces and each distinct word is encoded once. Where a
-    space is followed by more white space the cut could split a run of it;
-    those texts are encoded whole.
+    are cut before spaces and each distinct word is encoded once, or taken
+    from those ``known``. Where a space is followed by more white space the
+    cut could split a run of it; those texts are encoded whole.
     """
+    later, opening = known or word_memory(definition)
     for _, piece in pieces(texts, PIECE):
         words = pc.split_pattern(piece, " ")
         coded = words.flatten().dictionary_encode()
@@ -84,14 +110,17 @@ def text_ids(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
         openings, opening_codes = np.unique(codes[first], return_inverse=True)
         splits_run = np.array([not x or x[0].isspace() for x in distinct], bool)
         unsafe = splits_run[codes] & ~first
-        ids, starts = encoded_after_space(["." if x else y for x, y in zip(splits_run, distinct, strict=True)], definition)
-        opening_ids, opening_starts = encoded([distinct[i] for i in openings], definition)
-        ids, starts = np.concatenate([ids, opening_ids]), np.concatenate([starts[:-1], opening_starts + len(ids)])
-        codes = codes.astype(np.int64)
-        codes[first] = len(distinct) + opening_codes
-        sizes = np.diff(starts)[codes]
+        joined = np.flatnonzero(~splits_run)
+        numbers = np.zeros(len(distinct), np.int64)
+        numbers[joined] = later.find([distinct[i] for i in joined])
+        opening_numbers = opening.find([distinct[i] for i in openings])
+        ids = np.concatenate([later.ids, opening.ids])
+        starts = np.concatenate([later.starts[:-1], opening.starts + len(later.ids)])
+        places = numbers[codes]
+        places[first] = len(later.starts) - 1 + opening_numbers[opening_codes]
+        sizes = np.where(unsafe, 0, np.diff(starts)[places] if len(starts) > 1 else 0)
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        every = ids[np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], sizes)]
+        every = ids[np.arange(ends[-1]) + np.repeat(starts[places] - ends[:-1], sizes)]
         bad = np.concatenate([[0], np.cumsum(unsafe)])
         for i, (start, stop) in enumerate(zip(limits[:-1], limits[1:], strict=True)):
             if bad[stop] > bad[start]:
@@ -100,13 +129,19 @@ def text_ids(texts: pa.Array, definition: str) -> Iterator[np.ndarray]:
                 yield every[ends[start] : ends[stop]]
 
 
+def word_memory(definition: str) -> tuple[EncodedWords, EncodedWords]:
+    """What a task remembers of words after a space and of words that open a text."""
+    return EncodedWords(encoded_after_space, definition), EncodedWords(encoded, definition)
+
+
 def windows(definition: str, window: int):
     """Token counts of texts, and the checksum of every window and of the rest."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = word_memory(definition)
         for batch in batches:
             sizes, sums = [], []
-            for ids in text_ids(batch[1], definition):
+            for ids in text_ids(batch[1], definition, known):
                 data = np.append(ids, np.uint32(END)).astype("<u4").tobytes()
                 sizes.append(len(data) // 4)
                 sums.append([crc32(data[i : i + 4 * window]) for i in range(0, len(data), 4 * window)])

@@ -215,6 +215,15 @@ def test_repeated_text_outside_articles_goes(spark):
     assert texts_of_pages(spark, html) == ["Own words", "", "A & B\n\nx y"]
 
 
+def test_names_of_wrappers_hide_no_text(spark):
+    html = [
+        '<div class="wrap has-sidebar no-menu"><article><h2 id="related-work">A</h2><p class="share-price">B</p></article></div>',
+        '<p class="ad">Buy<article>C</article><div class="sidebar-left">x</div><div class="site-footer wide">y</div>',
+        '<div class="col ad">x</div><p>D<p>E<div>F</div>',
+    ]
+    assert texts_of_pages(spark, html) == ["A\n\nB", "C", "D\n\nE\n\nF"]
+
+
 def test_own_text_beside_an_article_stays(spark):
     frame = "<div>One line that all pages of this host have in common</div>"
     html = [f"<h1>Headline {i}</h1>{frame}<article><p>Story {i}</p></article>" for i in range(3)]
@@ -233,6 +242,16 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert texts_of_pages(spark, [f"<p>{text}</p>", f"<div>{text}</div>", "<p>Other</p>"]) == [text, text, "Other"]
 
 
+def test_remembered_words_give_the_same_ids(monkeypatch):
+    definition = packing.tokenizer_definition()
+    texts = [t or "" for _, t, _ in ROWS] + [" leading space", "a  b", "trailing ", "one two", "two one\nthree"] * 3
+    whole = [packing.encoded([t], definition)[0].tolist() for t in texts]
+    for remembered in (250_000, 3):
+        monkeypatch.setattr(packing, "REMEMBERED", remembered)
+        monkeypatch.setattr(packing, "PIECE", 40)
+        assert [x.tolist() for x in packing.text_ids(packing.pa.array(texts), definition)] == whole
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
@@ -241,6 +260,12 @@ def test_toxicity_on_held_out_labels(spark):
     assert count > 50 and right > 0.95
 
 
+def test_without_labels_nothing_is_toxic(docs):
+    model = toxicity.learn(docs.where("false").select("text", F.lit(1).alias("toxic")))
+    scores = toxicity.scored(docs.withColumn("toxicity", F.lit("own")), model, "score").select("score", "toxicity").distinct().collect()
+    assert [tuple(r) for r in scores] == [(0.0, "own")]
+
+
 def test_disguised_words_are_restored():
     model = toxicity.CharacterModel([("rubbish", 50), ("garden", 50), ("window", 50)])
     assert [model.restored(x) for x in ("rubb1sh", "g4rd3n", "winnndow")] == ["rubbish", "garden", "window"]
