@@ -30,7 +30,7 @@ def recounted(docs: DataFrame) -> DataFrame:
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that score under 0.5, by a model learned from the folder's labels."""
     model = learn(labelled_examples(docs, read_table(spark, folder, "labels")))
-    return scored(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return scored(docs, model, "__toxicity").where("__toxicity < 0.5").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
