@@ -43,11 +43,11 @@ READ_AS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + ENDS, b"abcdefghijkl
 BITS = 21
 MASK = (1 << BITS) - 1
 #: Words or pairs that a task numbers before it starts anew, phrases in a container before it bursts, and in all before some are spilled.
-VOCABULARY, BURST, SPILL = 300_000, 1 << 14, 200_000
+VOCABULARY, BURST, SPILL = 200_000, 1 << 14, 200_000
 #: Bytes of text counted at once.
 PIECE = 1 << 20
-#: Bits of the filter of frequent pairs (16 MB for any corpus), and how many of them a pair sets.
-FILTER_BITS, PROBES = 27, 3
+#: Bits of the filter of frequent pairs (8 MB for any corpus), and how many of them a pair sets.
+FILTER_BITS, PROBES = 26, 3
 COUNTS = "lang string, phrase string, words int, n long"
 
 
@@ -208,13 +208,17 @@ def counted(lang: str, phrases: pa.Array, words: int, n: np.ndarray) -> pa.Recor
 
 
 def added_up(runs: DataFrame, least: int) -> DataFrame:
-    """The phrases with at least this count, and the numbers of all words."""
-    sums = runs.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    """The phrases with at least this count, and the numbers of all words.
+
+    Runs are dealt out before they are added up: a trie has added up its own
+    already, so doing it again in the same task would only cost memory.
+    """
+    sums = runs.repartition("lang", "phrase", "words").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return stored(sums.where((F.col("n") >= least) | (F.col("words") == 0)))
 
 
 def pair_filter(pairs: DataFrame) -> np.ndarray:
-    """The bits of all pairs, eight to a number. Only bits that are set reach the driver, 16 MB of them at most."""
+    """The bits of all pairs, eight to a number. Only bits that are set reach the driver, 8 MB of them at most."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
