@@ -17,10 +17,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.partitions import PLACE, TARGET_FILE_BYTES, in_sized_files, partition_sizes
 from strata.sinks.lake import VERSION_PREFIX, Lake
 from strata.sources.manifest import list_files
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
 ZORDER_BUCKET_BITS = 6
 ZORDER_SAMPLE_ROWS = 100_000
 
@@ -30,6 +30,10 @@ def live_bytes(lake: Lake, name: str) -> int:
     location = lake.location(name)
     if location is None:
         raise ValueError(f"{name} is not a table of this lake")
+    parts = lake.partition_columns(name)
+    if parts:
+        # partitions may lie in folders of several versions
+        return sum(stored for _, stored in partition_sizes(lake.read(name), parts).values())
     row = list_files(lake.spark, location).agg(F.sum("length")).collect()[0][0]
     return int(row or 0)
 
@@ -39,12 +43,12 @@ def file_count_for(total_bytes: int, target_file_bytes: int = TARGET_FILE_BYTES)
 
 
 def compact(lake: Lake, name: str, target_file_bytes: int = TARGET_FILE_BYTES) -> str:
-    """Rewrite the table into about ceil(bytes / target) files; rows unchanged."""
-    n = file_count_for(live_bytes(lake, name), target_file_bytes)
-    parts = lake.partition_columns(name)
-    df = lake.read(name)
-    df = df.repartition(n, *parts) if parts else df.repartition(n)
-    return lake.publish(df, name, parts)
+    """Rewrite the table, or each of its partitions, into about ceil(bytes / target) files; rows unchanged."""
+    parts, df = lake.partition_columns(name), lake.read(name)
+    if not parts:
+        return lake.publish(df.repartition(file_count_for(live_bytes(lake, name), target_file_bytes)), name)
+    sizes = {values: stored for values, (_, stored) in partition_sizes(df, parts).items()}
+    return lake.publish(in_sized_files(df, parts, sizes, target_file_bytes).drop(PLACE), name, parts, laid_out=True)
 
 
 def sampled_boundaries(df: DataFrame, columns: Sequence[str], buckets: int,
@@ -100,26 +104,29 @@ def zorder(
     target_file_bytes: int = TARGET_FILE_BYTES,
     min_files: int = 1,
     bits: int = ZORDER_BUCKET_BITS,
+    keep: Column | None = None,
 ) -> str:
-    """Cluster the table on several columns together; rows unchanged.
+    """Cluster the table on several columns together; rows unchanged, but for those that ``keep`` drops.
 
     Each column is cut into 2^bits ranges by sampled boundaries, the range
     ids are bit-interleaved into one Z-value, and the rows are range
     partitioned and sorted by it, so each file covers a narrow range of
-    every column and min/max statistics let filters skip files.
+    every column and min/max statistics let filters skip files. In a
+    partitioned table this holds within each partition.
     """
-    df = lake.read(name)
+    df, parts = lake.read(name), lake.partition_columns(name)
+    df = df if keep is None else df.where(keep)
     bounds = sampled_boundaries(df, list(columns), 1 << bits)
     ids = [bucket_of(c, bounds[c]) for c in columns]
     n = max(min_files, file_count_for(live_bytes(lake, name), target_file_bytes))
     z = "__strata_z"
     clustered = (
         df.withColumn(z, interleave(ids, bits))
-        .repartitionByRange(n, z, *columns)
-        .sortWithinPartitions(z, *columns)
+        .repartitionByRange(n, *parts, z, *columns)
+        .sortWithinPartitions(*parts, z, *columns)
         .drop(z)
     )
-    return lake.publish(clustered, name, lake.partition_columns(name))
+    return lake.publish(clustered, name, parts, laid_out=True)
 
 
 def retention_cutoff(as_of: str | dt.datetime | None, interval: str) -> Column:
@@ -128,9 +135,14 @@ def retention_cutoff(as_of: str | dt.datetime | None, interval: str) -> Column:
     return now - F.expr(f"INTERVAL {interval}")
 
 
+def within_retention(column: str, interval: str, as_of=None) -> Column:
+    """True at or after the cut-off and for NULL times."""
+    return F.col(column).isNull() | (F.col(column) >= retention_cutoff(as_of, interval))
+
+
 def retained(df: DataFrame, column: str, interval: str, as_of=None) -> DataFrame:
     """Rows at or after the cut-off; NULL times are kept."""
-    return df.where(F.col(column).isNull() | (F.col(column) >= retention_cutoff(as_of, interval)))
+    return df.where(within_retention(column, interval, as_of))
 
 
 def apply_retention(lake: Lake, name: str, column: str, interval: str, as_of=None) -> str:

@@ -1,7 +1,7 @@
 """Maintenance jobs for audit and raw tables.
 
-The audit tables are maintained in this order: compact and cluster
-(one Z-ordered rewrite), delete rows past retention, then list (and on
+The audit tables are maintained in this order: compact, cluster and
+delete rows past retention (one Z-ordered rewrite), then list (and on
 request delete) files of superseded versions. ``migration_logs`` is
 clustered by (source_name, run_time), kept 180 days and swept after
 168 hours; ``schema_registry`` by (source_name, ingest_time), kept 2
@@ -35,8 +35,8 @@ def maintain(lake: Lake, spec: dict, as_of: str | None = None, delete: bool = Fa
     """Cluster, apply retention and sweep one table; returns row counts and the sweep listing."""
     name = spec["table"]
     before = lake.read(name).count()
-    mt.zorder(lake, name, spec["cluster_by"])
-    mt.apply_retention(lake, name, spec["time_column"], spec["retention"], as_of)
+    kept = mt.within_retention(spec["time_column"], spec["retention"], as_of)
+    mt.zorder(lake, name, spec["cluster_by"], keep=kept)
     after = lake.read(name).count()
     moment = None if as_of is None else dt.datetime.fromisoformat(as_of)
     swept = mt.sweep(lake, name, spec["sweep_hours"], moment, delete=delete)

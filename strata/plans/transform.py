@@ -31,6 +31,7 @@ from strata.operators import merge as merging
 from strata.operators import transforms as tr
 from strata.operators.dedupe import drop_duplicates, keep_first, order_term
 from strata.operators.joins import apply_joins
+from strata.operators.partitions import merge_partitions
 from strata.operators.validate import (
     Rule,
     apply_drop_rules,
@@ -190,9 +191,12 @@ def write_output(lake: Lake, df: DataFrame, spec: Mapping) -> None:
         if not keys:
             raise ValueError(f"merge into {target} needs merge keys (drop_duplicates.subset)")
         strategy = spec.get("merge_strategy", "insert_update")
+        current = lake.read_or_none(target)
         if strategy in ("insert_update", "update_only"):
+            if current is not None and parts and lake.partition_columns(target) == list(parts):
+                merge_partitions(lake, target, df, keys, strategy)
+                return
             merging.reject_duplicate_keys(df, keys)
-        current = lake.read_or_none(target)
         if strategy == "insert_only" and current is not None:
             lake.append(merging.new_rows(current, df, keys), target)
             return

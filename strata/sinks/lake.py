@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.sources.manifest import list_files
+
 VERSION_PREFIX = "v"
 # folder of a table that a streaming query writes (with its sink log)
 STREAM_FOLDER = "stream"
@@ -42,6 +44,14 @@ def _ddl(schema: T.StructType, partition_by: Sequence[str]) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
 
+def _literal(value) -> str:
+    """A partition value in SQL."""
+    if value is None:
+        return "NULL"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 class Lake:
     """Tables of one lake root, registered in the session catalog."""
 
@@ -134,12 +144,15 @@ class Lake:
         stamp = int(time.time() * 1000)
         return f"{self.table_root(name)}/{VERSION_PREFIX}{stamp:013d}-{uuid.uuid4().hex[:6]}"
 
-    def publish(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` as a new version of the table and switch the table to it."""
+    def publish(self, df: DataFrame, name: str, partition_by: Sequence[str] = (), laid_out: bool = False) -> str:
+        """Write ``df`` as a new version of the table and switch the table to it.
+
+        With ``laid_out`` the rows stay in the tasks and the order they come in.
+        """
         schema, _ = self.split(name)
         self.ensure_schema(schema)
         location = self.new_version(name)
-        if partition_by:
+        if partition_by and not laid_out:
             # one task per partition value writes few, large files
             df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
@@ -150,6 +163,33 @@ class Lake:
         self._register(name, location, df.schema, list(partition_by))
         return location
 
+    def replace_partitions(self, df: DataFrame, name: str, place: str, partitions: Sequence[Sequence]) -> str:
+        """Replace all rows of some partitions; the files of the others stay where they are.
+
+        ``partitions`` lists their values, and column ``place`` of ``df`` says for each row
+        to which of them it belongs. All files are written before the catalog
+        is pointed to them, so a failed write leaves the table as it was.
+        """
+        parts = self.partition_columns(name)
+        location = self.new_version(name)
+        df.drop(*parts).write.partitionBy(place).parquet(location)
+        self.written.append(location)
+        folder = F.regexp_extract("path", f"/{place}=([0-9]+)/", 1).cast("int")
+        filled = {r[0] for r in list_files(self.spark, location).select(folder).distinct().collect()}
+        specs = []
+        for i, values in enumerate(partitions):
+            if i not in filled:
+                # all rows have left this partition
+                df.drop(*parts, place).limit(0).write.parquet(f"{location}/{place}={i}")
+            spec = ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(parts, values, strict=True))
+            specs.append(f"PARTITION ({spec}) {{}}LOCATION '{location}/{place}={i}'")
+        q = self._q(name)
+        self.spark.sql(f"ALTER TABLE {q} ADD IF NOT EXISTS {' '.join(s.format('') for s in specs)}")
+        for s in specs:
+            self.spark.sql(f"ALTER TABLE {q} {s.format('SET ')}")
+        self.spark.catalog.refreshTable(q)
+        return location
+
     def publish_split(self, df: DataFrame, accepted: Column, names: tuple[str, str]) -> None:
         """Write ``df`` once and publish the rows that ``accepted`` is true for as the first table, all others as the second."""
         flag = "__accepted"
@@ -180,15 +220,11 @@ class Lake:
         parts = self.partition_columns(name)
         rows = df.select(*table.columns)
         if parts:
-            # as in publish: few, large files per partition value
-            rows = rows.hint("rebalance", *parts)
-        writer = rows.write.mode("append")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(location)
+            # as in publish: few, large files per partition value; the catalog knows the folder of each
+            rows.hint("rebalance", *parts).write.insertInto(self._q(name))
+        else:
+            rows.write.mode("append").parquet(location)
         self.spark.catalog.refreshTable(self._q(name))
-        if parts:
-            self.spark.catalog.recoverPartitions(self._q(name))
         return location
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
