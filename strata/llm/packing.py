@@ -30,6 +30,11 @@ from strata.session import read_table
 WINDOW, END = 1024, 0
 #: Bytes of text at work at once, how many words go into one call (a call's tokens take much memory), and how many a task remembers.
 PIECE, CALL, REMEMBERED = 1 << 20, 5000, 250_000
+#: Places inside words at which a byte-level pre-tokenizer always cuts: between a letter and a sign, and around a single line break.
+SIGN = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-/:-@\[-`{-~])"
+BREAK = r"([!-~À-ÖØ-öø-ÿ])\n([!-~À-ÖØ-öø-ÿ])"
+#: Opens a word that follows no space.
+CUT = "\0"
 #: Rows of one length that are numbered in one task.
 ROWS_PER_PART = 200_000
 
@@ -95,25 +100,31 @@ def text_ids(texts: pa.Array, definition: str, known: tuple[EncodedWords, Encode
     """The token ids of each text, as a tokenizer with byte-level pre-tokenization gives them.
 
     Such a tokenizer never joins a space to what stands before it, so texts
-    are cut before spaces and each distinct word is encoded once, or taken
+    are cut before spaces, and words at signs and line breaks, and each distinct word is encoded once, or taken
     from those ``known``. Where a space is followed by more white space the
-    cut could split a run of it; those texts are encoded whole.
+    cut could split a run of it; those texts are encoded whole, as are texts with the character that marks cuts.
     """
     later, opening = known or word_memory(definition)
     for _, piece in pieces(texts, PIECE):
-        words = pc.split_pattern(piece, " ")
+        marked = pc.replace_substring_regex(piece, BREAK, f"\\1 {CUT}\n {CUT}\\2")
+        words = pc.split_pattern(pc.replace_substring_regex(marked, SIGN, rf"\1 {CUT}\2"), " ")
+        whole = pc.match_substring(piece, CUT).to_numpy(zero_copy_only=False)
         coded = words.flatten().dictionary_encode()
         distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         limits = words.offsets.to_numpy() - words.offsets[0].as_py()
-        first = np.zeros(len(codes), bool)
+        cut = np.array([x.startswith(CUT) for x in distinct], bool)
+        first = cut[codes]
         first[limits[:-1]] = True
         openings, opening_codes = np.unique(codes[first], return_inverse=True)
         splits_run = np.array([not x or x[0].isspace() for x in distinct], bool)
         unsafe = splits_run[codes] & ~first
-        joined = np.flatnonzero(~splits_run)
+        joined = np.flatnonzero(~splits_run & ~cut)
         numbers = np.zeros(len(distinct), np.int64)
         numbers[joined] = later.find([distinct[i] for i in joined])
-        opening_numbers = opening.find([distinct[i] for i in openings])
+        names = [distinct[i].removeprefix(CUT) for i in openings]
+        known_names = list(dict.fromkeys(names))
+        places_of = dict(zip(known_names, opening.find(known_names), strict=True))
+        opening_numbers = np.array([places_of[x] for x in names], np.int64)
         ids = np.concatenate([later.ids, opening.ids])
         starts = np.concatenate([later.starts[:-1], opening.starts + len(later.ids)])
         places = numbers[codes]
@@ -123,7 +134,7 @@ def text_ids(texts: pa.Array, definition: str, known: tuple[EncodedWords, Encode
         every = ids[np.arange(ends[-1]) + np.repeat(starts[places] - ends[:-1], sizes)]
         bad = np.concatenate([[0], np.cumsum(unsafe)])
         for i, (start, stop) in enumerate(zip(limits[:-1], limits[1:], strict=True)):
-            if bad[stop] > bad[start]:
+            if whole[i] or bad[stop] > bad[start]:
                 yield encoded([piece[i].as_py()], definition)[0]
             else:
                 yield every[ends[start] : ends[stop]]

@@ -278,3 +278,13 @@ def test_disguises_at_the_ends_spaced_and_stretched_are_seen():
     model = toxicity.ToxicityModel(characters, words)
     texts = ["$tupid", "a$$", "(a$$!)", "so 1 d 1 0 t here", "$ t u p 1 d", "st" + "u" * 60 + "pid", "a garden!", "1 2 3 4 5", "$5 (a)"]
     assert [sorted(x) for x in model.features(toxicity.pa.array(texts))] == [[0], [1], [1], [2], [0], [0], [], [], []]
+
+
+def test_cut_words_give_the_ids_of_whole_texts():
+    parts = ["a", "é", "×", "The", "word", "'s", "'", "-", "_", ".", "23", "日", " ", "　", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\0", "😀"]
+    random = np.random.default_rng(3)
+    texts = ["".join(random.choice(parts, random.integers(0, 12))) for _ in range(5000)]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    wanted = packing.tokenizer(definition).encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in packing.text_ids(packing.pa.array(texts), definition)] == [x.ids for x in wanted]
