@@ -2,15 +2,17 @@
 
 A tree splits its shard at medians and keeps the tight bounding box of
 every node. The largest product that a query can have with anything in a
-box is a bound; nodes are visited best bound first, until the bound falls
-under the score of the k-th result so far. That score is propagated: a
-query searches its own shard first and takes it along to all others.
+box is a bound; a node is left out for all queries whose bound falls under
+the score of their k-th result so far. That score is propagated: a query
+searches its own shard first and takes it along to all others.
+
+Shards meet the queries in blocks of bounded size, one of each in a task.
+How often a vector is sent grows with the number of blocks on the other
+side, not with the number of vectors there.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from strata.llm.storage import stored
 from strata.session import read_table
 
-SHARD_ROWS, LEAF_ROWS, QUERY_ROWS = 4096, 128, 512
+#: Numbers in the vectors of a shard and of a block of queries, and rows in a leaf.
+SHARD_SIZE, BLOCK_SIZE, LEAF_ROWS = 1 << 20, 1 << 19, 128
 
 
 class Tree:
@@ -35,106 +38,53 @@ class Tree:
         rows = self.order[start:stop]
         low, high = self.vectors[rows].min(axis=0), self.vectors[rows].max(axis=0)
         self.spans[node], self.boxes[node] = (start, stop), (low, high)
-        if stop - start > LEAF_ROWS and (high > low).any():
+        if stop - start > LEAF_ROWS:
             middle = (stop - start) // 2
             values = self.vectors[rows, np.argmax(high - low)]
             self.order[start:stop] = rows[np.argpartition(values, middle)]
             self.split(2 * node + 1, start, start + middle)
             self.split(2 * node + 2, start + middle, stop)
 
-    def bounds(self, queries: np.ndarray) -> dict[int, np.ndarray]:
-        """For each node the most that each query can score in it: a positive part meets the upper side, a negative the lower."""
+    def best(self, queries: np.ndarray, own: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query the ``k`` rows with the highest scores, and these, among rows that score at least its floor.
+
+        Of equal scores the first row counts. ``own`` is a row to leave out,
+        or -1. Where there are fewer rows, the row after the last one stands.
+        """
+        scores, rows = np.repeat(floors[:, None], k, axis=1), np.full((len(queries), k), len(self.vectors))
         positive, negative = np.maximum(queries, 0), np.minimum(queries, 0)
-        return {node: positive @ high + negative @ low for node, (low, high) in self.boxes.items()}
-
-    def best(self, query, bounds, at: int, ids, k: int, floor: float, own: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and scores of the k best, among those that score at least ``floor``, without row ``own``."""
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        queue = [(-bounds[0][at], 0)]
-        while queue and -queue[0][0] >= floor:
-            node = heappop(queue)[1]
+        waiting = [(0, np.arange(len(queries)))]
+        while waiting:
+            node, asked = waiting.pop()
+            low, high = self.boxes[node]
+            # a positive part meets the upper side of the box, a negative one the lower
+            asked = asked[positive[asked] @ high + negative[asked] @ low >= scores[asked, -1]]
+            if not len(asked):
+                continue
             if 2 * node + 1 in self.spans:
-                for child in (2 * node + 1, 2 * node + 2):
-                    heappush(queue, (-bounds[child][at], child))
+                waiting += [(2 * node + 1, asked), (2 * node + 2, asked)]
                 continue
-            found = self.order[slice(*self.spans[node])]
-            products = self.vectors[found] @ query
-            kept = (products >= floor) & (found != own)
-            rows, scores = np.append(rows, found[kept]), np.append(scores, products[kept])
-            if len(rows) > k:
-                first = np.lexsort((ids[rows], -scores))[:k]
-                rows, scores = rows[first], scores[first]
-            if len(rows) == k:
-                floor = max(floor, scores.min())
+            found = np.sort(self.order[slice(*self.spans[node])])
+            products = queries[asked] @ self.vectors[found].T
+            last_score, last_row = scores[asked, -1:], rows[asked, -1:]
+            better = (products > last_score) | (products == last_score) & (found < last_row)
+            better &= found != own[asked, None]
+            hit = better.any(axis=1)
+            asked, products = asked[hit], np.where(better[hit], products[hit], -np.inf)
+            places = np.where(better[hit], found, len(self.vectors))
+            products, places = np.hstack([scores[asked], products]), np.hstack([rows[asked], places])
+            first = np.lexsort((places, -products))[:, :k]
+            scores[asked], rows[asked] = np.take_along_axis(products, first, 1), np.take_along_axis(places, first, 1)
         return rows, scores
 
 
-def matrix(data: list[bytes]) -> np.ndarray:
-    return np.stack([np.frombuffer(x, np.float64) for x in data])
-
-
-PACKED = "shard int, ids binary, vectors binary, width int"
-ASKED = "query bigint, query_id bigint, vector binary, floor double"
-
-
-def pack(table: pa.Table) -> pa.Table:
-    """One row with all vectors of a shard, in order of id and value; shorter vectors end in zeros."""
-    vectors = table["vector"].to_pylist()
-    width = max(map(len, vectors))
-    ids = table["vec_id"].to_numpy()
-    padded = np.array([x + [0] * (width - len(x)) for x in vectors], np.float64)
-    order = np.lexsort((*padded.T[::-1], ids))
-    row = [table["shard"][0].as_py(), ids[order].tobytes(), padded[order].tobytes(), width]
-    return pa.table([[x] for x in row], pa.schema([("shard", pa.int32()), ("ids", pa.binary()), ("vectors", pa.binary()), ("width", pa.int32())]))
-
-
-def opened(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
-    width = batch["width"][i].as_py()
-    return np.frombuffer(batch["ids"][i].as_py(), np.int64), np.frombuffer(batch["vectors"][i].as_py()).reshape(-1, width)
-
-
-def ask(every: int, k: int):
-    """The queries of each shard with the score that their k-th result has at least."""
-
-    def search(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                ids, vectors = opened(batch, i)
-                asked = np.flatnonzero(ids % every == 0)
-                tree, rows = Tree(vectors), []
-                bounds = tree.bounds(vectors[asked])
-                for at, own in enumerate(asked):
-                    scores = tree.best(vectors[own], bounds, at, ids, k, -np.inf, own)[1]
-                    floor = float(scores.min()) if len(scores) == k else -np.inf
-                    rows.append(((batch["shard"][i].as_py() << 32) + int(own), int(ids[own]), vectors[own].tobytes(), floor))
-                columns = list(zip(*rows, strict=True)) or [[]] * 4
-                types = (pa.int64(), pa.int64(), pa.binary(), pa.float64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [x.split()[0] for x in ASKED.split(", ")])
-
-    return search
-
-
-def answer(k: int):
-    """The best rows of a shard for each block of queries."""
-
-    def search(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                ids, vectors = opened(batch, i)
-                block = batch["queries"][i].as_py()
-                width = vectors.shape[1]
-                queries = [np.frombuffer(x["vector"]) for x in block]
-                queries = np.stack([np.append(x, np.zeros(max(width - len(x), 0)))[:width] for x in queries])
-                tree, out = Tree(vectors), []
-                bounds = tree.bounds(queries)
-                for at, x in enumerate(block):
-                    own = x["query"] & 0xFFFFFFFF if x["query"] >> 32 == batch["shard"][i].as_py() else -1
-                    rows, scores = tree.best(queries[at], bounds, at, ids, k, x["floor"], own)
-                    out.append((np.full(len(rows), x["query"]), np.full(len(rows), x["query_id"]), ids[rows], scores.astype(np.int64)))
-                columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*out, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["query", "query_id", "vec_id", "score"])
-
-    return search
+def matrix(table: pa.Table, width: int) -> np.ndarray:
+    """The column ``vector`` as rows of equal width; shorter vectors end in zeros."""
+    vectors = table["vector"].combine_chunks()
+    lengths = np.diff(vectors.offsets.to_numpy())
+    result = np.zeros((len(vectors), width))
+    result[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return result
 
 
 def highest_products(vectors: DataFrame, every: int, k: int) -> DataFrame:
@@ -144,17 +94,43 @@ def highest_products(vectors: DataFrame, every: int, k: int) -> DataFrame:
     go to the smaller id. Rows with a null in either column take no part,
     and repeated ids are rows of their own. Products stay exact up to 2**53.
     """
-    rows = stored(vectors.where("vec_id is not null and vector is not null"))
-    shards = -(-rows.count() // SHARD_ROWS)
-    if not shards:
-        return rows.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)).cast("int"))
-    packed = stored(dealt.groupBy("shard").applyInArrow(pack, PACKED))
-    asked = stored(packed.mapInArrow(ask(every, k), ASKED))
-    blocks = asked.groupBy((F.col("query").bitwiseAND(F.lit(0xFFFFFFFF)) % -(-SHARD_ROWS // QUERY_ROWS)).alias("part"), F.shiftright("query", 32).alias("home"))
-    queries = blocks.agg(F.collect_list(F.struct("query", "query_id", "vector", "floor")).alias("queries"))
-    everywhere = queries.select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    found = packed.join(everywhere, "shard").mapInArrow(answer(k), "query bigint, query_id bigint, vec_id bigint, score bigint")
+    known = vectors.where("vec_id is not null and vector is not null")
+    rows = stored(known.select("vec_id", F.col("vector").cast("array<long>").alias("vector"), F.monotonically_increasing_id().alias("row")))
+    is_query = F.col("vec_id") % every == 0
+    count, asking, width = rows.agg(F.count("*"), F.count_if(is_query), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    shards, blocks = max(-(-count * width // SHARD_SIZE), 1), max(-(-asking * width // BLOCK_SIZE), 1)
+
+    def in_order(table: pa.Table) -> pa.Table:
+        return table.sort_by([("vec_id", "ascending"), ("row", "ascending")])
+
+    def with_floors(table: pa.Table) -> pa.Table:
+        """The queries of a shard with the score that their k-th result has at least."""
+        table = in_order(table)
+        tree, own = Tree(matrix(table, width)), np.flatnonzero(table["vec_id"].to_numpy() % every == 0)
+        _, scores = tree.best(tree.vectors[own], own, np.full(len(own), -np.inf), k)
+        asked = table.take(pa.array(own))
+        return pa.table([asked["row"], asked["vec_id"], asked["vector"], scores[:, -1]], ["query", "query_id", "vector", "floor"])
+
+    def answers(shard: pa.Table, block: pa.Table) -> pa.Table:
+        """The best rows of a shard for a block of queries."""
+        names = ["query", "query_id", "vec_id", "score"]
+        if not len(shard) or not len(block):
+            return pa.table([pa.array([], pa.int64())] * 4, names)
+        shard = in_order(shard)
+        ids, asked, asked_ids = shard["vec_id"].to_numpy(), block["query"].to_numpy(), block["query_id"].to_numpy()
+        places = {x: i for i, x in enumerate(shard["row"].to_pylist())}
+        own = np.array([places.get(x, -1) for x in asked.tolist()])
+        found, scores = Tree(matrix(shard, width)).best(matrix(block, width), own, block["floor"].to_numpy(), k)
+        at, rank = np.nonzero(found < len(ids))
+        return pa.table([asked[at], asked_ids[at], ids[found[at, rank]], scores[at, rank].astype(np.int64)], names)
+
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
+    queries = stored(dealt.groupBy("shard").applyInArrow(with_floors, "query long, query_id long, vector array<long>, floor double"))
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)))
+    everything = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+    everywhere = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
+    pairs = everything.groupBy("shard", "block").cogroup(everywhere.groupBy("shard", "block"))
+    found = pairs.applyInArrow(answers, "query long, query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -183,6 +183,22 @@ def test_nearest_equals_brute_force(spark):
         assert [found[q, k + 1] for k in range(5)] == [(i, scores[i]) for i in best]
 
 
+def test_nearest_meets_in_blocks_without_a_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(nearest, "SHARD_SIZE", 400)
+    monkeypatch.setattr(nearest, "BLOCK_SIZE", 80)
+    vectors = np.random.default_rng(2).integers(-3, 3, (300, 4))
+    vectors[100:200] = vectors[0]  # many copies, so that ids decide
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    result = nearest.highest_products(table, 5, 7)
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in result.collect()}
+    for q in range(0, 300, 5):
+        scores = vectors @ vectors[q]
+        best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:7]
+        assert [found[q, k + 1] for k in range(7)] == [(i, scores[i]) for i in best]
+    result.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_text_scores(docs, empty):
     held = F.coalesce(F.col("doc_id") % 4 == 1, F.lit(False))
     counts = Counter(w for i, t, _ in ROWS if i is None or i % 4 != 1 for w in [*lowered(t), "\n"])
