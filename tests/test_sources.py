@@ -1,5 +1,6 @@
 """File sources, the paged REST source and file listings on files the tests write."""
 
+import io
 import json
 import os
 
@@ -8,6 +9,7 @@ import pytest
 from strata.session import fresh_folder
 from strata.sources.files import MissingRowTag, read_storage
 from strata.sources.manifest import batch_stats, list_files
+from strata.sources import rest
 from strata.sources.rest import PagedRestReader, page_url, read_rest
 
 
@@ -32,6 +34,20 @@ def test_rest_pages_from_start_to_max_inclusive(spark, pages):
     assert read_rest(spark, pages, "id bigint, name string", start=1, max_pages=3, retries=0).count() == 3
 
 
+def test_rest_pages_are_decoded_bit_by_bit(monkeypatch):
+    monkeypatch.setattr(rest, "CHUNK", 4)
+    records = [{"id": 1, "name": "a, ]}"}, 12.5, [], {"x": [1, {"y": "\u00e9\""}]}, None, -130]
+    for text in (json.dumps(records), json.dumps(records, indent=3) + "\n"):
+        body = io.StringIO(text)
+        found = rest.elements(body)
+        assert next(found) == records[0] and body.tell() < len(text) // 2
+        assert list(found) == records[1:]
+    assert list(rest.elements(io.StringIO(" [ ] "))) == [] and list(rest.elements(io.StringIO('{"a": 1}'))) == [{"a": 1}]
+    for cut in ("[1, 2", "[1 2]", "[1,]", "[1] 2", "", "3"):
+        with pytest.raises(ValueError):
+            list(rest.elements(io.StringIO(cut)))
+
+
 def test_rest_missing_page_fails(spark, pages):
     with pytest.raises(Exception):
         read_rest(spark, pages, "id bigint", start=3, max_pages=4, retries=1).collect()
