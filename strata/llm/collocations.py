@@ -7,13 +7,14 @@ alike. When a trie holds too many phrases, its largest containers are
 spilled whole, each as a sorted run of phrases and counts, and Spark adds
 the runs up.
 
-Two passes keep the runs short. The first counts words and pairs. A longer
-phrase can only be frequent if all of its pairs are, so the second pass
-counts phrases of three and four words where every pair may be frequent,
-by a filter of fixed size: it never misses a frequent pair, and where a
-corpus has more of them than fit, it lets others through, which costs time
-but changes no result. Runs are dealt out by whole phrase, so neither a
-word nor a pair that stands in a third of all texts makes a large group.
+Two passes keep the runs short. The first counts pairs by hash, in a table
+of fixed size per task; only the places where something was seen are sent
+and added up. A pair can only be frequent where its place is, and a longer
+phrase only if all of its pairs are. So the second pass counts words, and
+phrases whose pairs may all be frequent: it never misses a frequent one, and
+where a corpus fills the table it lets others through, which costs time but
+changes no result. Runs are dealt out by whole phrase, so neither a word nor
+a pair that stands in a third of all texts makes a large group.
 
 Defined results: null and empty texts have no words; a null language is
 ``und``; repeated rows count each time; an empty table gives an empty one.
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +40,17 @@ LONGEST = 4
 #: Characters that end a piece of text, and how bytes are read: A-Z as a-z, a tab as a space.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 READ_AS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(ENDS))
-#: Bits of a number in a key. A key has the numbers of two words, or of up to three pairs that overlap.
+#: Bits of a number in a key. A key has the numbers of two words that follow each other, or of up to three pairs that overlap.
 BITS = 21
 MASK = (1 << BITS) - 1
 #: Words or pairs that a task numbers before it starts anew, phrases in a container before it bursts, and in all before some are spilled.
 VOCABULARY, BURST, SPILL = 200_000, 1 << 14, 200_000
 #: Bytes of text counted at once.
 PIECE = 1 << 20
-#: Bits of the filter of frequent pairs (8 MB for any corpus), and how many of them a pair sets.
-FILTER_BITS, PROBES = 26, 3
+#: Bits of a pair's place in the table of pairs (64 MB in a task, 8 MB when only one bit of each is left), and those within a stretch of it.
+PLACE_BITS, STRETCH_BITS = 26, 16
+#: Counts of words and pairs that a task holds.
+TALLIED = 4_000_000
 COUNTS = "lang string, phrase string, words int, n long"
 
 
@@ -67,19 +70,24 @@ class Vocabulary:
         numbers = np.fromiter(map(self.numbers.__getitem__, found), np.int64, len(found))
         return np.append(numbers[numbers != self.nothing], self.gap)
 
-    def frequent_pairs(self, words: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        """The number of the pair that starts at each word, or 0 where that is not frequent."""
+    def places(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The place of each pair of words in the table of pairs."""
         known = len(self.hashes)
-        new = pa.array(list(self.numbers)[known:], pa.binary())
-        hashes, limits = word_hashes(new)
-        added = np.zeros(len(new), np.uint64)
-        added[np.diff(limits) > 0] = hashes
-        self.hashes = np.concatenate([self.hashes, added])
-
+        if known < len(self.numbers):
+            new = pa.array(islice(self.numbers, known, None), pa.binary())
+            hashes, limits = word_hashes(new)
+            added = np.zeros(len(new), np.uint64)
+            added[np.diff(limits) > 0] = hashes
+            self.hashes = np.concatenate([self.hashes, added])
+        return (mixed(self.hashes[first] * np.uint64(3) + self.hashes[second]) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+
+    def frequent_pairs(self, words: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
+        """The number of the pair that starts at each word, or 0 where that is not frequent. Without ``bits`` all pairs count as frequent."""
         distinct, place = np.unique(words[:-1] << BITS | words[1:], return_inverse=True)
         first, second = distinct >> BITS, distinct & MASK
         found = (first > 0) & (second > 0)
-        for places in filter_places(hashed_pairs(self.hashes[first], self.hashes[second])):
+        if bits is not None:
+            places = self.places(first, second)
             found &= (bits[places >> 3] >> (places & 7) & 1).astype(bool)
         numbers = np.zeros(len(distinct), np.int64)
         numbers[found] = np.fromiter(map(self.pairs.__getitem__, distinct[found].tolist()), np.int64, int(found.sum()))
@@ -94,23 +102,12 @@ class Vocabulary:
 
 
 def spelt(keys: np.ndarray, length: int, words: pa.Array, pairs: np.ndarray) -> pa.Array:
-    """The phrases of so many words that keys stand for."""
-    if length <= 2:
-        numbers = [keys >> BITS, keys & MASK]
-    else:
-        first = pairs[keys >> 2 * BITS]
-        numbers = [first >> BITS, first & MASK, pairs[keys >> BITS & MASK] & MASK, pairs[keys & MASK] & MASK]
-    return pc.binary_join_element_wise(*(words.take(pa.array(x)) for x in numbers[:length]), b" ")
-
-
-def hashed_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mixed(first * np.uint64(3) + second)
-
-
-def filter_places(hashes: np.ndarray) -> list[np.ndarray]:
-    """The bits of the filter that stand for each pair."""
-    steps = (hashes >> np.uint64(32)) | np.uint64(1)
-    return [((hashes + np.uint64(i) * steps) >> np.uint64(5)).astype(np.int64) & ((1 << FILTER_BITS) - 1) for i in range(PROBES)]
+    """The phrases of so many words, each given by the number of its word or pair, or by its key."""
+    if length == 1:
+        return words.take(pa.array(keys))
+    parts = [keys] if length == 2 else [keys >> 2 * BITS, keys >> BITS & MASK, keys & MASK][: length - 1]
+    numbers = [pairs[parts[0]] >> BITS, *(pairs[x] & MASK for x in parts)]
+    return pc.binary_join_element_wise(*(words.take(pa.array(x)) for x in numbers), b" ")
 
 
 class PhraseTrie:
@@ -159,13 +156,58 @@ class PhraseTrie:
             yield keys[order], np.fromiter(container.values(), np.int64, len(keys))[order]
 
 
+def encoded_pieces(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[tuple[str, np.ndarray]]:
+    """The language and the numbers of the words of each piece, in the vocabulary that ``vocabulary()`` gives for it."""
+    for batch in batches:
+        for start, piece in pieces(batch["text"], PIECE):
+            langs = batch["lang"][start : start + len(piece)]
+            for lang in pc.unique(langs).to_pylist():
+                yield lang, vocabulary().encoded(piece.filter(pc.equal(langs, lang)))
+
+
+def pair_places(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """How many pairs of the task have each place, up to ``most``; a row for each stretch of the table."""
+    vocabulary, table = Vocabulary(), np.zeros(1 << PLACE_BITS, np.uint8)
+    for _, words in encoded_pieces(batches, lambda: vocabulary):
+        both = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
+        places, n = np.unique(vocabulary.places(words[both], words[both + 1]), return_counts=True)
+        table[places] = np.minimum(table[places] + n, most)
+        if vocabulary.full():
+            vocabulary = Vocabulary()
+    for i, stretch in enumerate(table.reshape(-1, 1 << STRETCH_BITS)):
+        places = np.flatnonzero(stretch)
+        if len(places):
+            columns = [pa.array([i]), pa.array([places.astype(np.uint16).tobytes()]), pa.array([stretch[places].tobytes()])]
+            yield pa.record_batch(columns, ["stretch", "places", "n"])
+
+
+def frequent_places(texts: DataFrame, least: int) -> np.ndarray:
+    """A bit for each place in the table of pairs, eight to a number: whether so many pairs or more have it."""
+    most = min(least, 255)  # what a place holds; a sum of capped counts reaches it whenever the true one does
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << STRETCH_BITS, np.int64)
+        for batch in batches:
+            for places, n in zip(batch["places"].to_pylist(), batch["n"].to_pylist(), strict=True):
+                total[np.frombuffer(places, np.uint16)] += np.frombuffer(n, np.uint8)
+        bits = np.packbits(total >= most, bitorder="little").tobytes()
+        yield pa.record_batch([batch["stretch"][:1], pa.array([bits])], ["stretch", "bits"])
+
+    rows = texts.mapInArrow(lambda batches: pair_places(batches, most), "stretch long, places binary, n binary")
+    table = np.zeros((1 << PLACE_BITS - STRETCH_BITS, 1 << STRETCH_BITS - 3), np.uint8)
+    for row in rows.groupBy("stretch").applyInArrow(frequent, "stretch long, bits binary").collect():
+        table[row["stretch"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.reshape(-1)
+
+
 def count_phrases(batches: Iterator[pa.RecordBatch], frequent=None) -> Iterator[pa.RecordBatch]:
-    """Counts of words and pairs in ``lang`` and ``text``, or, with a filter of frequent pairs, of longer phrases.
+    """Counts of the words in ``lang`` and ``text``, and of phrases whose pairs may all be frequent; without that table, of all pairs only.
 
     Phrases can come several times, with a part of their count each. A row
     without a phrase has the number of words.
     """
     vocabulary, tries, totals = Vocabulary(), defaultdict(PhraseTrie), Counter()
+    tallies: dict[tuple[str, int], np.ndarray] = {}
 
     def runs(most: int) -> Iterator[pa.RecordBatch]:
         tables = vocabulary.tables()
@@ -174,29 +216,33 @@ def count_phrases(batches: Iterator[pa.RecordBatch], frequent=None) -> Iterator[
                 # the last number of a key is 0 where the phrase is shorter by a word
                 starts = np.flatnonzero(np.diff(keys >> BITS, prepend=-1))
                 longest = keys & MASK > 0
-                length = 2 if frequent is None else LONGEST
-                yield counted(lang, spelt(keys[starts], length - 1, *tables), length - 1, np.add.reduceat(n, starts))
-                yield counted(lang, spelt(keys[longest], length, *tables), length, n[longest])
+                yield counted(lang, spelt(keys[starts], LONGEST - 1, *tables), LONGEST - 1, np.add.reduceat(n, starts))
+                yield counted(lang, spelt(keys[longest], LONGEST, *tables), LONGEST, n[longest])
 
-    for batch in batches:
-        for start, piece in pieces(batch["text"], PIECE):
-            langs = batch["lang"][start : start + len(piece)]
-            for lang in pc.unique(langs).to_pylist():
-                words = vocabulary.encoded(piece.filter(pc.equal(langs, lang)))
-                if frequent is None:
-                    totals[lang] += int((words > 0).sum())
-                    keys = (words[:-1] << BITS | words[1:])[words[:-1] > 0]
-                else:
-                    pairs = np.append(vocabulary.frequent_pairs(words, frequent.value), [0, 0])
-                    keys = pairs[:-2] << 2 * BITS | pairs[1:-1] << BITS | pairs[2:]
-                    keys = keys[(pairs[:-2] > 0) & (pairs[1:-1] > 0)]
-                tries[lang].add(keys)
-                if vocabulary.full():
-                    yield from runs(0)
-                    vocabulary, tries = Vocabulary(), defaultdict(PhraseTrie)
-                elif sum(map(len, tries.values())) > SPILL:
-                    yield from runs(SPILL // 2)
+    def tallied() -> Iterator[pa.RecordBatch]:
+        tables = vocabulary.tables()
+        for (lang, length), n in tallies.items():
+            found = np.flatnonzero(n[1:]) + 1
+            yield counted(lang, spelt(found, length, *tables), length, n[found])
+
+    for lang, words in encoded_pieces(batches, lambda: vocabulary):
+        totals[lang] += int((words > 0).sum())
+        pairs = np.append(vocabulary.frequent_pairs(words, frequent and frequent.value), [0, 0])
+        for length, numbers in ((1, words), (2, pairs)):
+            before = tallies.get((lang, length), np.zeros(0, np.int64))
+            tallies[lang, length] = np.bincount(numbers, minlength=len(before))
+            tallies[lang, length][: len(before)] += before
+        if frequent:
+            keys = pairs[:-2] << 2 * BITS | pairs[1:-1] << BITS | pairs[2:]
+            tries[lang].add(keys[(pairs[:-2] > 0) & (pairs[1:-1] > 0)])
+        if vocabulary.full() or sum(map(len, tallies.values())) > TALLIED:
+            yield from runs(0)
+            yield from tallied()
+            vocabulary, tries, tallies = Vocabulary(), defaultdict(PhraseTrie), {}
+        elif sum(map(len, tries.values())) > SPILL:
+            yield from runs(SPILL // 2)
     yield from runs(0)
+    yield from tallied()
     for lang, n in totals.items():
         yield counted(lang, pa.array([b""]), 0, np.array([n]))
 
@@ -217,32 +263,14 @@ def added_up(runs: DataFrame, least: int) -> DataFrame:
     return stored(sums.where((F.col("n") >= least) | (F.col("words") == 0)))
 
 
-def pair_filter(pairs: DataFrame) -> np.ndarray:
-    """The bits of all pairs, eight to a number. Only bits that are set reach the driver, 8 MB of them at most."""
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, _ = word_hashes(batch["phrase"])
-            for found in filter_places(hashed_pairs(hashes[::2], hashes[1::2])):
-                yield pa.record_batch([pa.array(found >> 6), pa.array(np.int64(1) << (found & 63))], ["place", "bits"])
-
-    rows = pairs.select("phrase").mapInArrow(places, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits"))
-    table = rows.toArrow()
-    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    bits[table["place"].to_numpy()] = table["bits"].to_numpy()
-    return bits.view(np.uint8)
-
-
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``n`` of all phrases of up to four words that occur at least so often in a language.
 
     One more row per language, with an empty phrase, has its number of words.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    short = added_up(texts.mapInArrow(count_phrases, COUNTS), least)
-    frequent = docs.sparkSession.sparkContext.broadcast(pair_filter(short.where("words = 2")))
-    long = added_up(texts.mapInArrow(lambda batches: count_phrases(batches, frequent), COUNTS), least)
-    return short.union(long)
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_places(texts, least))
+    return added_up(texts.mapInArrow(lambda batches: count_phrases(batches, frequent), COUNTS), least)
 
 
 def scored_phrases(counts: DataFrame, scale: int = 2_000_000) -> DataFrame:

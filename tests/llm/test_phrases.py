@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -80,6 +81,28 @@ def test_bursting_and_spilling_change_no_count(monkeypatch):
         assert +got == expected
 
 
+def test_pairs_under_the_threshold_are_left_out_before_they_are_spelt(spark, monkeypatch):
+    rows = [("en", f"often seen here {i} only{i}") for i in range(40)]
+    batch = collocations.pa.record_batch({"lang": ["en"] * len(rows), "text": [t for _, t in rows]})
+    texts = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    table = SimpleNamespace(value=collocations.frequent_places(texts, 30))
+    found = {phrase for run in collocations.count_phrases(iter([batch]), table) for phrase in run["phrase"].to_pylist() if " " in phrase}
+    assert found == {"often seen", "seen here", "often seen here"}
+    # with a table that lets all pairs through, all phrases are counted, however often runs are spilled
+    everything = SimpleNamespace(value=collocations.np.full(len(table.value), 255, collocations.np.uint8))
+    rows = rows_of_words(4, 200)
+    batch = collocations.pa.record_batch({"lang": ["en"] * len(rows), "text": [t or "" for _, t in rows]})
+    expected = Counter(" ".join(p) for _, t in rows for p in phrases_of(t, 4))
+    for burst, spill, vocabulary in ((4096, 500_000, 500_000), (2, 10, 500_000), (2, 10, 5)):
+        for name, value in (("BURST", burst), ("SPILL", spill), ("VOCABULARY", vocabulary), ("PIECE", 500)):
+            monkeypatch.setattr(collocations, name, value)
+        got = Counter()
+        for run in collocations.count_phrases(iter([batch]), everything):
+            for phrase, words, n in zip(*(run[x].to_pylist() for x in ("phrase", "words", "n")), strict=True):
+                got[phrase] += n if words else 0
+        assert +got == expected
+
+
 def test_containers_burst_between_words(monkeypatch):
     monkeypatch.setattr(collocations, "BURST", 8)
     trie, r, expected = collocations.PhraseTrie(), collocations.np.random.default_rng(1), Counter()
