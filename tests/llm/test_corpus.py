@@ -276,6 +276,20 @@ def test_toxicity_on_held_out_labels(spark):
     assert count > 50 and right > 0.95
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("made up text "), "id").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 9 == 0).cast("int").alias("toxic"))
+    assert toxicity.labelled_examples(docs, labels).count() == docs.where(~toxicity.held_out()).count() > 40_000
+
+
+def test_regression_weighs_equal_examples_by_their_number(spark):
+    rows = [([0], 1)] * 30 + [([0], 0)] * 10 + [([], 1)] * 10 + [([], 0)] * 30
+    weights = toxicity.fitted(spark.createDataFrame(rows, "features array<int>, toxic int"), 1)
+    assert weights == pytest.approx([2 * np.log(3), -np.log(3)], abs=0.01)
+    share = toxicity.fitted(spark.createDataFrame(rows, "features array<int>, toxic int"), 0)
+    assert share == pytest.approx([0])
+
+
 def test_without_labels_nothing_is_toxic(docs):
     model = toxicity.learn(docs.where("false").select("text", F.lit(1).alias("toxic")))
     scores = toxicity.scored(docs.withColumn("toxicity", F.lit("own")), model, "score").select("score", "toxicity").distinct().collect()
