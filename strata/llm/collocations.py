@@ -7,13 +7,13 @@ alike. When a trie holds too many phrases, its largest containers are
 spilled whole, each as a sorted run of phrases and counts, and Spark adds
 the runs up.
 
-Two passes keep the runs short. The first counts pairs by hash, in a table
-of fixed size per task; only the places where something was seen are sent
-and added up. A pair can only be frequent where its place is, and a longer
-phrase only if all of its pairs are. So the second pass counts words, and
-phrases whose pairs may all be frequent: it never misses a frequent one, and
-where a corpus fills the table it lets others through, which costs time but
-changes no result. Runs are dealt out by whole phrase, so neither a word nor
+Two passes keep the runs short. The first counts pairs and runs of three
+words by hash, in a table of fixed size per task; only the places where
+something was seen are sent and added up. A phrase can only be frequent where
+its place is, and a longer one only if all of its parts are. So the second
+pass counts words, and phrases whose parts may all be frequent: it never
+misses a frequent one, and where a corpus fills the table it lets others
+through, which costs time and disk but changes no result. Runs are dealt out by whole phrase, so neither a word nor
 a pair that stands in a third of all texts makes a large group.
 
 Defined results: null and empty texts have no words; a null language is
@@ -47,13 +47,18 @@ MASK = (1 << BITS) - 1
 VOCABULARY, BURST, SPILL = 200_000, 1 << 14, 200_000
 #: Bytes of text counted at once.
 PIECE = 1 << 20
-#: Bits of a pair's place in the table of pairs (64 MB in a task, 8 MB when only one bit of each is left), and those within a stretch of it.
+#: Bits of a phrase's place in the table of short phrases (64 MB in a task, 8 MB when only one bit of each is left), and those within a stretch of it.
 PLACE_BITS, STRETCH_BITS = 26, 16
 #: Counts of words and pairs that a task holds.
 TALLIED = 4_000_000
 COUNTS = "lang string, phrase string, words int, n long"
 
 
+def marked(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the bit of each place is set."""
+    return (bits[places >> 3] >> (places & 7) & 1).astype(bool)
+
+
 class Vocabulary:
     """Numbers for the words of texts; 0 stands between pieces of text."""
 
@@ -70,8 +75,8 @@ class Vocabulary:
         numbers = np.fromiter(map(self.numbers.__getitem__, found), np.int64, len(found))
         return np.append(numbers[numbers != self.nothing], self.gap)
 
-    def places(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The place of each pair of words in the table of pairs."""
+    def places(self, first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+        """The place of each phrase, given by its first and its other words, in the table of short phrases."""
         known = len(self.hashes)
         if known < len(self.numbers):
             new = pa.array(islice(self.numbers, known, None), pa.binary())
@@ -79,7 +84,10 @@ class Vocabulary:
             added = np.zeros(len(new), np.uint64)
             added[np.diff(limits) > 0] = hashes
             self.hashes = np.concatenate([self.hashes, added])
-        return (mixed(self.hashes[first] * np.uint64(3) + self.hashes[second]) >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
+        hashes = self.hashes[first]
+        for words in others:
+            hashes = mixed(hashes * np.uint64(3) + self.hashes[words])
+        return (hashes >> np.uint64(64 - PLACE_BITS)).astype(np.int64)
 
     def frequent_pairs(self, words: np.ndarray, bits: np.ndarray | None) -> np.ndarray:
         """The number of the pair that starts at each word, or 0 where that is not frequent. Without ``bits`` all pairs count as frequent."""
@@ -87,12 +95,19 @@ class Vocabulary:
         first, second = distinct >> BITS, distinct & MASK
         found = (first > 0) & (second > 0)
         if bits is not None:
-            places = self.places(first, second)
-            found &= (bits[places >> 3] >> (places & 7) & 1).astype(bool)
+            found &= marked(bits, self.places(first, second))
         numbers = np.zeros(len(distinct), np.int64)
         numbers[found] = np.fromiter(map(self.pairs.__getitem__, distinct[found].tolist()), np.int64, int(found.sum()))
         return numbers[place]
 
+    def phrase_keys(self, words: np.ndarray, pairs: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """A key for each run of three words that may be frequent, with the fourth word where the run that ends with it may be too."""
+        three = (pairs[:-2] > 0) & (pairs[1:-1] > 0)
+        at = np.flatnonzero(three)
+        three[at] = marked(bits, self.places(words[at], words[at + 1], words[at + 2]))
+        last = np.where(np.append(three[1:], False), pairs[2:], 0)
+        return (pairs[:-2] << 2 * BITS | pairs[1:-1] << BITS | last)[three]
+
     def tables(self) -> tuple[pa.Array, np.ndarray]:
         """All words and all pairs by number."""
         return pa.array(self.numbers, pa.binary()), np.fromiter(self.pairs, np.int64, len(self.pairs))
@@ -165,35 +180,48 @@ def encoded_pieces(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[tu
                 yield lang, vocabulary().encoded(piece.filter(pc.equal(langs, lang)))
 
 
-def pair_places(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """How many pairs of the task have each place, up to ``most``; a row for each stretch of the table."""
+def steps(places: np.ndarray) -> bytes:
+    """Places in order as the steps between them, all low bytes before all high ones, which are mostly 0 and take little room when compressed."""
+    return np.diff(places, prepend=0).astype("<u2").view(np.uint8).reshape(-1, 2).T.tobytes()
+
+
+def stepped(data: bytes) -> np.ndarray:
+    """The places that ``steps`` was given."""
+    low, high = np.frombuffer(data, np.uint8).reshape(2, -1).astype(np.int64)
+    return np.cumsum(high << 8 | low)
+
+
+def phrase_places(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """How many pairs and runs of three words of the task have each place, up to ``most``; a row for each stretch of the table."""
     vocabulary, table = Vocabulary(), np.zeros(1 << PLACE_BITS, np.uint8)
     for _, words in encoded_pieces(batches, lambda: vocabulary):
         both = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
-        places, n = np.unique(vocabulary.places(words[both], words[both + 1]), return_counts=True)
+        three = both[words[both + 2] > 0]  # a gap follows the last word
+        found = vocabulary.places(words[both], words[both + 1]), vocabulary.places(words[three], words[three + 1], words[three + 2])
+        places, n = np.unique(np.concatenate(found), return_counts=True)
         table[places] = np.minimum(table[places] + n, most)
         if vocabulary.full():
             vocabulary = Vocabulary()
     for i, stretch in enumerate(table.reshape(-1, 1 << STRETCH_BITS)):
         places = np.flatnonzero(stretch)
         if len(places):
-            columns = [pa.array([i]), pa.array([places.astype(np.uint16).tobytes()]), pa.array([stretch[places].tobytes()])]
+            columns = [pa.array([i]), pa.array([steps(places)]), pa.array([stretch[places].tobytes()])]
             yield pa.record_batch(columns, ["stretch", "places", "n"])
 
 
 def frequent_places(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for each place in the table of pairs, eight to a number: whether so many pairs or more have it."""
+    """A bit for each place in the table of short phrases, eight to a number: whether so many of them or more have it."""
     most = min(least, 255)  # what a place holds; a sum of capped counts reaches it whenever the true one does
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << STRETCH_BITS, np.int64)
         for batch in batches:
             for places, n in zip(batch["places"].to_pylist(), batch["n"].to_pylist(), strict=True):
-                total[np.frombuffer(places, np.uint16)] += np.frombuffer(n, np.uint8)
+                total[stepped(places)] += np.frombuffer(n, np.uint8)
         bits = np.packbits(total >= most, bitorder="little").tobytes()
         yield pa.record_batch([batch["stretch"][:1], pa.array([bits])], ["stretch", "bits"])
 
-    rows = texts.mapInArrow(lambda batches: pair_places(batches, most), "stretch long, places binary, n binary")
+    rows = texts.mapInArrow(lambda batches: phrase_places(batches, most), "stretch long, places binary, n binary")
     table = np.zeros((1 << PLACE_BITS - STRETCH_BITS, 1 << STRETCH_BITS - 3), np.uint8)
     for row in rows.groupBy("stretch").applyInArrow(frequent, "stretch long, bits binary").collect():
         table[row["stretch"]] = np.frombuffer(row["bits"], np.uint8)
@@ -201,7 +229,7 @@ def frequent_places(texts: DataFrame, least: int) -> np.ndarray:
 
 
 def count_phrases(batches: Iterator[pa.RecordBatch], frequent=None) -> Iterator[pa.RecordBatch]:
-    """Counts of the words in ``lang`` and ``text``, and of phrases whose pairs may all be frequent; without that table, of all pairs only.
+    """Counts of the words in ``lang`` and ``text``, and of phrases whose parts may all be frequent; without that table, of all pairs only.
 
     Phrases can come several times, with a part of their count each. A row
     without a phrase has the number of words.
@@ -233,8 +261,7 @@ def count_phrases(batches: Iterator[pa.RecordBatch], frequent=None) -> Iterator[
             tallies[lang, length] = np.bincount(numbers, minlength=len(before))
             tallies[lang, length][: len(before)] += before
         if frequent:
-            keys = pairs[:-2] << 2 * BITS | pairs[1:-1] << BITS | pairs[2:]
-            tries[lang].add(keys[(pairs[:-2] > 0) & (pairs[1:-1] > 0)])
+            tries[lang].add(vocabulary.phrase_keys(words, pairs, frequent.value))
         if vocabulary.full() or sum(map(len, tallies.values())) > TALLIED:
             yield from runs(0)
             yield from tallied()

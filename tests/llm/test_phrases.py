@@ -103,6 +103,15 @@ def test_pairs_under_the_threshold_are_left_out_before_they_are_spelt(spark, mon
         assert +got == expected
 
 
+def test_rare_runs_of_frequent_pairs_are_left_out(spark):
+    rows = [("en", "red green. green blue. blue white. pink grey black. grey black gold")] * 30 + [("en", "red green blue white. pink grey black gold")]
+    batch = collocations.pa.record_batch({"lang": ["en"] * len(rows), "text": [t for _, t in rows]})
+    table = SimpleNamespace(value=collocations.frequent_places(spark.createDataFrame(rows, "lang string, text string").repartition(3), 30))
+    found = [x for run in collocations.count_phrases(iter([batch]), table) for x in zip(run["phrase"].to_pylist(), run["n"].to_pylist(), strict=True)]
+    # a run of four words is counted where both of its runs of three are frequent
+    assert {(phrase, n) for phrase, n in found if phrase.count(" ") > 1} == {("pink grey black", 31), ("grey black gold", 31), ("pink grey black gold", 1)}
+
+
 def test_containers_burst_between_words(monkeypatch):
     monkeypatch.setattr(collocations, "BURST", 8)
     trie, r, expected = collocations.PhraseTrie(), collocations.np.random.default_rng(1), Counter()
