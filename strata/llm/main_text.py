@@ -207,18 +207,22 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Pages are worked on in groups of some hundred, whatever their hosts. Each
     group gives every stretch of its open words once; a stretch that pages
     with different bodies have on one host is repeated, and the groups that
-    have it get it back. Null pages are empty and have an empty text. A null
+    have it get it back. Pages without open blocks have their text already and
+    take no part in that. Null pages are empty and have an empty text. A null
     url is a host of its own.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     group = F.floor(F.monotonically_increasing_id() / PAGES)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.xxhash64(host).alias("host"), group.alias("group"))
     parsed = stored(pages.mapInArrow(parse, PARSED))
-    opened = parsed.select("host", "group", "body", F.filter("blocks", lambda x: ~x["main"]).alias("blocks")).where(F.size("blocks") > 0)
-    found = stored(opened.groupBy("group").applyInArrow(stretches, "group bigint, key bigint, low bigint, high bigint"))
+    is_open = F.exists("blocks", lambda x: ~x["main"])
+    settled, opened = parsed.where(~is_open), parsed.where(is_open)
+    blocks = opened.select("host", "group", "body", F.filter("blocks", lambda x: ~x["main"]).alias("blocks"))
+    found = stored(blocks.groupBy("group").applyInArrow(stretches, "group bigint, key bigint, low bigint, high bigint"))
     repeated = found.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high").select("key")
     shared = found.select("group", "key").join(repeated, "key")
-    texts = parsed.groupBy("group").cogroup(shared.groupBy("group")).applyInArrow(own_text, "page_id bigint, url string, text string")
+    texts = opened.groupBy("group").cogroup(shared.groupBy("group")).applyInArrow(own_text, "page_id bigint, url string, text string")
+    texts = texts.union(settled.select("page_id", "url", F.array_join("blocks.text", "\n\n")))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -231,6 +231,19 @@ def test_repeated_text_outside_articles_goes(spark):
     assert texts_of_pages(spark, html) == ["Own words", "", "A & B\n\nx y"]
 
 
+def test_pages_without_text_outside_articles_are_not_shuffled(spark, monkeypatch):
+    worked_on, plain = spark.sparkContext.accumulator(0), main_text.own_text
+
+    def own_text(pages, shared):
+        worked_on.add(len(pages))
+        return plain(pages, shared)
+
+    monkeypatch.setattr(main_text, "own_text", own_text)
+    html = ["<article><p>A</p><p>B</p></article>", "<nav>x</nav>", "<p>C</p><article>D</article>"]
+    assert texts_of_pages(spark, html) == ["A\n\nB", "", "C\n\nD"]
+    assert worked_on.value == 1
+
+
 def test_names_of_wrappers_hide_no_text(spark):
     html = [
         '<div class="wrap has-sidebar no-menu"><article><h2 id="related-work">A</h2><p class="share-price">B</p></article></div>',
