@@ -303,6 +303,24 @@ def test_regression_weighs_equal_examples_by_their_number(spark):
     assert share == pytest.approx([0])
 
 
+def test_features_of_columns_are_those_of_single_words(spark):
+    words = ["Garden!!", "(don't)", "_x_", "...", "ÉCOLE!", "İstanbul", "a\x00b", "\x01abcdef\x02", "garden", "12345", "żółćżółć"]
+    columns = toxicity.feature_columns(toxicity.plain_words(toxicity.pa.array(words)))
+    assert [[x for x in row if x is not None] for row in zip(*(c.to_pylist() for c in columns), strict=True)] == [
+        toxicity.word_features(toxicity.plain(x)) for x in words
+    ]
+    batch = toxicity.pa.record_batch({"text": ["Garden garden, x", "garden", ""], "toxic": toxicity.pa.array([1, 0, 1], toxicity.pa.int32())})
+    (counts,) = toxicity.feature_counts(iter([batch]))
+    assert {tuple(r.values()) for r in counts.to_pylist()} == {("garden", 1, 1), ("^gard", 1, 1), ("^garde", 1, 1), ("x", 1, 0)}
+
+
+def test_texts_meet_labels_in_the_same_way_at_any_size(spark, capsys):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id long, text string")
+    toxicity.labelled_examples(docs, docs.select("doc_id", F.lit(1).alias("toxic"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_without_labels_nothing_is_toxic(docs):
     model = toxicity.learn(docs.where("false").select("text", F.lit(1).alias("toxic")))
     scores = toxicity.scored(docs.withColumn("toxicity", F.lit("own")), model, "score").select("score", "toxicity").distinct().collect()
