@@ -9,12 +9,16 @@ depends on the word and the bytes before it, and a task works out each such
 combination once, however often its texts have it.
 
 Counts and tree are tables. The documents are dealt in chunks; a chunk asks
-for the words and contexts that it has, and gets back their values.
+for the words and contexts that it has, and gets back their values. It has
+millions of contexts, so they travel as packed columns, one row for each part
+of the contexts, and not as rows of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import log as log_of
 from math import pi
 
@@ -32,7 +36,12 @@ DEPTH = 6
 #: Contexts that share their last bytes, so many, are worked out in one task, some ``GROUP_KEYS`` of them at a time.
 SHARED = 3
 GROUP_KEYS = 200_000
-CHUNK_BYTES = 8_000_000
+#: Text that asks together, and how much of it is worked on at a time. Larger chunks share more contexts.
+CHUNK_BYTES = 32_000_000
+PIECE_BYTES = 4_000_000
+#: Contexts are dealt to parts by their first bytes, modulo a prime; neighbours stay together and pack well.
+NEIGHBOURS = 1 << 16
+PRIME = 1_000_003
 #: Stands for the end of a text, alone or among words; words contain neither spaces nor line ends.
 END = "\n"
 #: Five spaces in one number.
@@ -170,82 +179,185 @@ def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.concat_arrays([coded.dictionary, pa.array([END], coded.dictionary.type)]), codes, limits + np.arange(len(limits))
 
 
+def last_bytes(words: pa.Array) -> np.ndarray:
+    """The last eight bytes of each word as a number."""
+    ends = pc.binary_slice(pc.binary_join_element_wise(bytes(8), words.cast(pa.binary()), b""), -8).cast(pa.binary(8))
+    return np.frombuffer(ends.buffers()[1], ">i8", len(words), ends.offset * 8).astype(np.int64)
+
+
 def placed_words(words: pa.Array, codes: np.ndarray, limits: np.ndarray, depth: int) -> tuple[pa.Array, np.ndarray]:
     """The distinct words with the context that they start in, as bytes, and the number of every word in turn among them."""
     binary = words.cast(pa.binary())
-    ends = pc.binary_slice(pc.binary_join_element_wise(bytes(8), binary, b""), -8).cast(pa.binary(8))
-    ends = np.frombuffer(ends.buffers()[1], ">i8", len(words), ends.offset * 8).astype(np.int64)[codes]
-    shift = 8 * np.minimum(pc.binary_length(binary).to_numpy(), 5)[codes]
+    ends = last_bytes(words)[codes]
+    shift = 8 * np.minimum(pc.binary_length(binary).to_numpy().astype(np.int64), 5)[codes]
     # the last five bytes before each word, at first as if spaces stood before the word before; each turn adds a word
     before = np.full(len(codes), SPACES)
     for _ in range(3):
         after = before << shift + 8 | 32 << shift | ends & (1 << shift) - 1
         before = np.append(SPACES, after[:-1] & (1 << 40) - 1)
         before[limits[:-1]] = SPACES  # nothing stands before a text
-    tails, at = np.unique(before, return_inverse=True)
-    distinct, place = np.unique(at * len(words) + codes, return_inverse=True)
+    tails, at = numbered(before)
+    distinct, place = numbered(at.astype(np.int64) * len(words) + codes)
     start = (tails << 8 | 32)[distinct // len(words)].astype(">i8").view(np.uint8).reshape(-1, 8)[:, 8 - depth :]
     start = pa.Array.from_buffers(pa.binary(depth), len(start), [None, pa.py_buffer(start.tobytes())]).cast(pa.binary())
     return pc.binary_join_element_wise(start, binary.take(pa.array(distinct % len(words))), b" ", b""), place
 
 
-def byte_keys(framed: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every byte after the first ``depth`` of each row, and the row's number."""
-    framed = framed.cast(pa.large_binary())
-    offsets = np.frombuffer(framed.buffers()[1], np.int64)[framed.offset : framed.offset + len(framed) + 1]
-    data = np.frombuffer(framed.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].astype(np.int64)
-    owner = np.repeat(np.arange(len(framed)), np.diff(offsets))
-    at = np.arange(len(data)) - np.repeat(offsets[:-1] - offsets[0], np.diff(offsets))
-    keys = np.zeros(len(data) - depth, np.int64)
-    for i in range(depth + 1):
-        keys = keys << 8 | data[i : len(data) - depth + i]
-    own = at[depth:] >= depth
-    return keys[own], owner[depth:][own]
-
-
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, and the number of every key in turn among them."""
     coded = pa.array(keys).dictionary_encode()
     return coded.dictionary.to_numpy(), coded.indices.to_numpy()
 
 
-COUNTED = "chunk bigint, word string, key bigint, n bigint"
+def packed(column: np.ndarray) -> bytes:
+    """A column of 8-byte numbers, byte by byte: all first bytes, then all second ones. Compression finds these alike."""
+    return column.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(rows: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(row, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for row in rows.to_pylist()]
+
+
+def part_of(key, parts: int):
+    """The part that a context belongs to, of columns or arrays."""
+    return (key - key % NEIGHBOURS) % PRIME % parts
+
+
+def added(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of ordered lists, in order, and the sum of their counts."""
+    keys = np.concatenate(keys)
+    order = np.argsort(keys, kind="stable")  # merges what is in order
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(np.concatenate(n)[order], starts)
+
+
+def byte_keys(words: pa.Array, codes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every byte of some texts in turn, and where each text's keys begin. A space follows each word."""
+    spaced = pc.binary_join_element_wise(words.cast(pa.binary()), b" ", b"")
+    spaced = pa.concat_arrays([spaced[:-1], pa.array([END.encode() + b" " * depth])])  # the next text starts after spaces
+    stream = pc.binary_join(pa.ListArray.from_arrays([0, len(codes)], spaced.take(pa.array(codes))), b"")
+    data = np.frombuffer(b" " * depth + stream[0].as_py(), np.uint8)
+    keys = np.zeros(len(data) - depth, np.int64)
+    for i in range(depth + 1):
+        keys <<= 8
+        keys |= data[i : len(data) - depth + i]
+    ends = np.flatnonzero(data[depth:] == ord(END))
+    own = np.ones(len(keys), bool)
+    own[ends[:, None] + np.arange(2, depth + 1)] = False
+    return keys[own], np.append(0, ends[:-1] + 2 - (depth - 1) * np.arange(len(ends) - 1))
+
+
+def counted(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and how many of each are ``learned``."""
+    keys = np.sort(keys << 1 | learned)
+    starts = np.flatnonzero(np.diff(keys >> 1, prepend=-1))
+    return keys[starts] >> 1, np.add.reduceat(keys & 1, starts)
+
+
+def lookup(keys: np.ndarray, values: np.ndarray):
+    """A function that gives the values of many keys. Keys are hashed, since a search in order takes longer."""
+    bits = len(keys).bit_length() + 2
+    slot = lambda x: (x * 0x1E3779B97F4A7C15).view(np.uint64) >> np.uint64(64 - bits)
+    order = np.argsort(slot(keys))
+    keys, values = keys[order], values[order]
+    first = np.zeros(1 << bits, np.int32)
+    first[slot(keys)[::-1]] = np.arange(len(keys))[::-1]
 
+    def find(wanted: np.ndarray) -> np.ndarray:
+        at = first[slot(wanted)]
+        left = np.flatnonzero(keys[at] != wanted)
+        while len(left):
+            at[left] += 1
+            left = left[keys[at[left]] != wanted[left]]
+        return values[at]
 
-def counter(depth: int):
+    return find
+
+
+def pieces(texts: pa.Array, words: pa.Array, codes: np.ndarray, limits: np.ndarray, depth: int) -> Iterator[tuple]:
+    """Texts in turn with about ``PIECE_BYTES``, a longer one alone or last: their place, keys and where each one's begin."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
+    cuts = np.flatnonzero(np.diff(ends // PIECE_BYTES)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end), *byte_keys(words, codes[limits[start] : limits[end]], depth)
+
+
+COUNTED = "chunk bigint, part bigint, words string, times binary, keys binary, counts binary"
+
+
+def counter(depth: int, parts: int):
     def count(table: pa.Table) -> pa.Table:
         """What a chunk has: its words, its contexts, and how often training has them."""
-        words, codes, limits = tokens(table["text"].combine_chunks())
-        learned = np.repeat(~table["held_out"].to_numpy(), np.diff(limits))
-        n = np.bincount(codes[learned], minlength=len(words))
+        texts, learned = table["text"].combine_chunks(), ~table["held_out"].to_numpy()
+        words, codes, limits = tokens(texts)
+        keys, sums = [], []
+        for place, every, starts in pieces(texts, words, codes, limits, depth):
+            own, n = counted(every, np.repeat(learned[place], np.diff(starts, append=len(every))))
+            keys.append(own)
+            sums.append(n)
+        keys, sums = added(keys, sums)
         used = np.bincount(codes, minlength=len(words)) > 0
-        framed, place = placed_words(words, codes, limits, depth)
-        keys, owner = byte_keys(framed, depth)
-        distinct, at = numbered(keys)
-        sums = np.bincount(at, np.bincount(place, learned, len(framed))[owner], len(distinct))
-        words = words.filter(pa.array(used)).cast(pa.string())
-        columns = [
-            pa.concat_arrays([words, pa.nulls(len(distinct), pa.string())]),
-            pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(distinct)]),
-            pa.array(np.concatenate([n[used], sums]).astype(np.int64)),
-        ]
-        return pa.table([pa.repeat(table["chunk"][0], len(columns[0])), *columns], ["chunk", "word", "key", "n"])
+        times = np.bincount(codes[np.repeat(learned, np.diff(limits))], minlength=len(words))[used]
+        words = words.filter(pa.array(used))
+        of_words, of_keys = last_bytes(words) % PRIME % parts, part_of(keys, parts)
+        rows = []
+        for part in range(parts):
+            mine, own = np.flatnonzero(of_words == part), of_keys == part
+            text = " ".join(words.take(pa.array(mine)).to_pylist())
+            rows.append((table["chunk"][0].as_py(), part, text, packed(times[mine]), packed(keys[own]), packed(sums[own])))
+        return pa.table([pa.array(x) for x in zip(*rows)], ["chunk", "part", "words", "times", "keys", "counts"])
 
     return count
 
 
+def word_lists(rows: pa.ChunkedArray) -> pa.ChunkedArray:
+    """The words of each row; a row without text has none."""
+    return pc.split_pattern(rows.filter(pc.not_equal(rows, "")), " ")
+
+
+TALLIED = "chunk bigint, words string, times binary, total bigint, vocabulary bigint"
+
+
+def tally_words(table: pa.Table) -> pa.Table:
+    """For each chunk how often training has its words of a part; the first row also has the sums of the part."""
+    coded = word_lists(table["words"]).combine_chunks().flatten().dictionary_encode()
+    codes = coded.indices.to_numpy()
+    sizes = [len(x) // 8 for x in table["times"].to_pylist()]
+    n = np.bincount(codes, np.concatenate(unpacked(table["times"], np.int64)), len(coded.dictionary)).astype(np.int64)
+    times = [packed(x) for x in np.split(n[codes], np.cumsum(sizes)[:-1])]
+    once = np.arange(len(table)) == 0
+    columns = [table["chunk"], table["words"], pa.array(times, pa.binary()), once * n.sum(), once * np.count_nonzero(n)]
+    return pa.table(columns, ["chunk", "words", "times", "total", "vocabulary"])
+
+
+def add_counts(table: pa.Table) -> pa.Table:
+    """The contexts of a part, and how often training has them in all chunks."""
+    return pa.table(added(unpacked(table["keys"], np.int64), unpacked(table["counts"], np.int64)), ["key", "n"])
+
+
+ANSWERED = "chunk bigint, keys binary, costs binary"
+
+
+def answer(asked: pa.Table, costs: pa.Table) -> pa.Table:
+    """For each chunk the costs of its contexts in a part."""
+    costs = costs.sort_by("key")
+    key, cost = costs["key"].to_numpy(), costs["cost"].to_numpy()
+    found = [packed(cost[np.searchsorted(key, keys)]) for keys in unpacked(asked["keys"], np.int64)]
+    return pa.table({"chunk": asked["chunk"], "keys": asked["keys"], "costs": pa.array(found, pa.binary())})
+
+
 def scorer(depth: int, total: int, vocabulary: int):
     def score(table: pa.Table, values: pa.Table) -> pa.Table:
         """The scores of a chunk's texts, from the values of its words and contexts."""
-        words, codes, limits = tokens(table["text"].combine_chunks())
-        of_words = values.filter(pc.is_valid(values["word"]))
-        found = pc.fill_null(pc.index_in(words.cast(pa.string()), of_words["word"]), 0)
-        count = of_words["value"].to_numpy()[found.to_numpy()]
-        of_keys = values.filter(pc.is_valid(values["key"])).sort_by("key")
-        framed, place = placed_words(words, codes, limits, depth)
-        keys, owner = byte_keys(framed, depth)
-        distinct, at = numbered(keys)
-        costs = of_keys["value"].to_numpy()[np.searchsorted(of_keys["key"].to_numpy(), distinct)][at]
+        of_words = values.filter(pc.is_valid(values["words"]))
+        word, times = word_lists(of_words["words"]).combine_chunks().flatten(), np.concatenate(unpacked(of_words["times"], np.int64))
+        of_keys = values.filter(pc.is_valid(values["keys"]))
+        cost = lookup(np.concatenate(unpacked(of_keys["keys"], np.int64)), np.concatenate(unpacked(of_keys["costs"], np.float64)))
+        texts = table["text"].combine_chunks()
+        words, codes, limits = tokens(texts)
+        count = times[pc.index_in(words.cast(pa.string()), word).fill_null(0).to_numpy()]
+        scores = [np.add.reduceat(cost(keys), starts) for _, keys, starts in pieces(texts, words, codes, limits, depth)]
         sums = lambda x: np.add.reduceat(x, limits[:-1])
         columns = {
             "doc_id": table["doc_id"],
@@ -254,7 +366,7 @@ def scorer(depth: int, total: int, vocabulary: int):
             "n_known": sums((count > 0).astype(np.int64)[codes]),
             "train_tokens": np.full(len(table), total),
             "base_score": sums(np.log10((count + 1) / (total + vocabulary + 1))[codes]),
-            "score": sums(np.bincount(owner, costs, len(framed))[place]),
+            "score": np.concatenate(scores),
         }
         return pa.table(columns)
 
@@ -264,11 +376,6 @@ def scorer(depth: int, total: int, vocabulary: int):
 SCORED = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
-def chunked(docs: DataFrame) -> DataFrame:
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // CHUNK_BYTES + 1)))
-
-
 def text_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """The log10 probability of every text, by the texts that are not ``held_out``.
 
@@ -277,17 +384,16 @@ def text_scores(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     empty and consist of the end. Without training texts every decision is
     even.
     """
-    docs = chunked(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "held_out"))
-    counts = stored(docs.groupBy("chunk").applyInArrow(counter(depth), COUNTED))
-    words = stored(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")))
-    keys = stored(counts.where("key is not null").groupBy("key").agg(F.sum("n").alias("n")))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    none = F.lit(None)
-    of_words = counts.where("word is not null").select("chunk", "word").join(words, "word")
-    of_keys = counts.where("key is not null").select("chunk", "key").join(byte_costs(keys, depth), "key")
-    values = of_words.select("chunk", "word", none.cast("long").alias("key"), F.col("n").cast("double").alias("value")).union(
-        of_keys.select("chunk", none.cast("string"), "key", "cost")
-    )
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "held_out")
+    chunks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES + 1
+    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
+    counts = stored(docs.groupBy("chunk").applyInArrow(counter(depth, chunks), COUNTED))
+    words = stored(counts.select("part", "chunk", "words", "times").groupBy("part").applyInArrow(tally_words, TALLIED))
+    total, distinct = words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("vocabulary"), F.lit(0))).first()
+    keys = stored(counts.select("part", "keys", "counts").groupBy("part").applyInArrow(add_counts, "key bigint, n bigint"))
+    costs = byte_costs(keys, depth).withColumn("part", part_of(F.col("key"), chunks))
+    answers = counts.select("part", "chunk", "keys").groupBy("part").cogroup(costs.groupBy("part")).applyInArrow(answer, ANSWERED)
+    values = words.select("chunk", "words", "times").unionByName(answers, allowMissingColumns=True)
     return docs.groupBy("chunk").cogroup(values.groupBy("chunk")).applyInArrow(scorer(depth, total, distinct), SCORED)
 
 
