@@ -3,15 +3,14 @@
 A text is a sequence of words and an end. A word is coded byte by byte and
 a byte as eight binary decisions; the context of a decision is the bits
 before it in the byte and the six bytes before that, also those of the words
-before. Each context of each depth has a Krichevsky-Trofimov estimate from its counts, and weighting
-mixes the depths by how well they have predicted. A word's code length so
-depends on the word and the bytes before it, and a task works out each such
-combination once, however often its texts have it.
+before. Each context of each depth has a Krichevsky-Trofimov estimate from its
+counts, and weighting mixes the depths by how well they have predicted.
 
 Counts and tree are tables. The documents are dealt in chunks; a chunk asks
 for the words and contexts that it has, and gets back their values. It has
 millions of contexts, so they travel as packed columns, one row for each part
-of the contexts, and not as rows of their own.
+of the contexts, and not as rows of their own. A task goes through its chunk
+piece by piece, and keeps only what the pieces add up to.
 """
 
 from __future__ import annotations
@@ -37,8 +36,8 @@ DEPTH = 6
 SHARED = 3
 GROUP_KEYS = 200_000
 #: Text that asks together, and how much of it is worked on at a time. Larger chunks share more contexts.
-CHUNK_BYTES = 32_000_000
-PIECE_BYTES = 4_000_000
+CHUNK_BYTES = 16_000_000
+PIECE_BYTES = 2_000_000
 #: Contexts are dealt to parts by their first bytes, modulo a prime; neighbours stay together and pack well.
 NEIGHBOURS = 1 << 16
 PRIME = 1_000_003
@@ -210,12 +209,13 @@ def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def packed(column: np.ndarray) -> bytes:
-    """A column of 8-byte numbers, byte by byte: all first bytes, then all second ones. Compression finds these alike."""
-    return column.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """A compressed column of numbers, byte by byte: all first bytes, then all second ones. Compression finds these alike."""
+    return pa.compress(column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(rows: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(row, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for row in rows.to_pylist()]
+    columns = (pa.CompressedInputStream(pa.BufferReader(row.as_buffer()), "zstd").read() for row in rows)
+    return [np.frombuffer(x, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel() for x in columns]
 
 
 def part_of(key, parts: int):
@@ -223,6 +223,11 @@ def part_of(key, parts: int):
     return (key - key % NEIGHBOURS) % PRIME % parts
 
 
+def dealt(part: np.ndarray, parts: int) -> list[np.ndarray]:
+    """The places of each part's members, in order."""
+    return np.split(np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))[:-1])
+
+
 def added(keys: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of ordered lists, in order, and the sum of their counts."""
     keys = np.concatenate(keys)
@@ -275,12 +280,19 @@ def lookup(keys: np.ndarray, values: np.ndarray):
     return find
 
 
-def pieces(texts: pa.Array, words: pa.Array, codes: np.ndarray, limits: np.ndarray, depth: int) -> Iterator[tuple]:
-    """Texts in turn with about ``PIECE_BYTES``, a longer one alone or last: their place, keys and where each one's begin."""
+def pieces(texts: pa.ChunkedArray, depth: int) -> Iterator[tuple]:
+    """Texts in turn with about ``PIECE_BYTES``, a longer one alone or last: their place, tokens, keys and where each one's begin."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
     cuts = np.flatnonzero(np.diff(ends // PIECE_BYTES)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
-        yield slice(start, end), *byte_keys(words, codes[limits[start] : limits[end]], depth)
+        words, codes, limits = tokens(pa.concat_arrays(texts[start:end].chunks))
+        yield slice(start, end), words, codes, limits, *byte_keys(words, codes, depth)
+
+
+def word_counts(words: pa.Array, n: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, and the sum of their counts."""
+    coded = words.dictionary_encode()
+    return coded.dictionary, np.bincount(coded.indices.to_numpy(), n, len(coded.dictionary)).astype(np.int64)
 
 
 COUNTED = "chunk bigint, part bigint, words string, times binary, keys binary, counts binary"
@@ -289,21 +301,18 @@ COUNTED = "chunk bigint, part bigint, words string, times binary, keys binary, c
 def counter(depth: int, parts: int):
     def count(table: pa.Table) -> pa.Table:
         """What a chunk has: its words, its contexts, and how often training has them."""
-        texts, learned = table["text"].combine_chunks(), ~table["held_out"].to_numpy()
-        words, codes, limits = tokens(texts)
-        keys, sums = [], []
-        for place, every, starts in pieces(texts, words, codes, limits, depth):
+        learned = ~table["held_out"].to_numpy()
+        found, times = [], []
+        keys, sums = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for place, words, codes, limits, every, starts in pieces(table["text"], depth):
             own, n = counted(every, np.repeat(learned[place], np.diff(starts, append=len(every))))
-            keys.append(own)
-            sums.append(n)
-        keys, sums = added(keys, sums)
-        used = np.bincount(codes, minlength=len(words)) > 0
-        times = np.bincount(codes[np.repeat(learned, np.diff(limits))], minlength=len(words))[used]
-        words = words.filter(pa.array(used))
-        of_words, of_keys = last_bytes(words) % PRIME % parts, part_of(keys, parts)
+            keys, sums = added([keys, own], [sums, n])
+            used = np.bincount(codes, minlength=len(words)) > 0
+            found.append(words.filter(pa.array(used)))
+            times.append(np.bincount(codes[np.repeat(learned[place], np.diff(limits))], minlength=len(words))[used])
+        words, times = word_counts(pa.concat_arrays(found), np.concatenate(times))
         rows = []
-        for part in range(parts):
-            mine, own = np.flatnonzero(of_words == part), of_keys == part
+        for part, (mine, own) in enumerate(zip(dealt(last_bytes(words) % PRIME % parts, parts), dealt(part_of(keys, parts), parts))):
             text = " ".join(words.take(pa.array(mine)).to_pylist())
             rows.append((table["chunk"][0].as_py(), part, text, packed(times[mine]), packed(keys[own]), packed(sums[own])))
         return pa.table([pa.array(x) for x in zip(*rows)], ["chunk", "part", "words", "times", "keys", "counts"])
@@ -322,10 +331,9 @@ TALLIED = "chunk bigint, words string, times binary, total bigint, vocabulary bi
 def tally_words(table: pa.Table) -> pa.Table:
     """For each chunk how often training has its words of a part; the first row also has the sums of the part."""
     coded = word_lists(table["words"]).combine_chunks().flatten().dictionary_encode()
-    codes = coded.indices.to_numpy()
-    sizes = [len(x) // 8 for x in table["times"].to_pylist()]
-    n = np.bincount(codes, np.concatenate(unpacked(table["times"], np.int64)), len(coded.dictionary)).astype(np.int64)
-    times = [packed(x) for x in np.split(n[codes], np.cumsum(sizes)[:-1])]
+    codes, times = coded.indices.to_numpy(), unpacked(table["times"], np.int64)
+    n = np.bincount(codes, np.concatenate(times), len(coded.dictionary)).astype(np.int64)
+    times = [packed(x) for x in np.split(n[codes], np.cumsum([len(x) for x in times])[:-1])]
     once = np.arange(len(table)) == 0
     columns = [table["chunk"], table["words"], pa.array(times, pa.binary()), once * n.sum(), once * np.count_nonzero(n)]
     return pa.table(columns, ["chunk", "words", "times", "total", "vocabulary"])
@@ -340,10 +348,10 @@ ANSWERED = "chunk bigint, keys binary, costs binary"
 
 
 def answer(asked: pa.Table, costs: pa.Table) -> pa.Table:
-    """For each chunk the costs of its contexts in a part."""
+    """For each chunk the costs of its contexts in a part, to seven digits."""
     costs = costs.sort_by("key")
     key, cost = costs["key"].to_numpy(), costs["cost"].to_numpy()
-    found = [packed(cost[np.searchsorted(key, keys)]) for keys in unpacked(asked["keys"], np.int64)]
+    found = [packed(cost[np.searchsorted(key, keys)].astype(np.float32)) for keys in unpacked(asked["keys"], np.int64)]
     return pa.table({"chunk": asked["chunk"], "keys": asked["keys"], "costs": pa.array(found, pa.binary())})
 
 
@@ -353,19 +361,24 @@ def scorer(depth: int, total: int, vocabulary: int):
         of_words = values.filter(pc.is_valid(values["words"]))
         word, times = word_lists(of_words["words"]).combine_chunks().flatten(), np.concatenate(unpacked(of_words["times"], np.int64))
         of_keys = values.filter(pc.is_valid(values["keys"]))
-        cost = lookup(np.concatenate(unpacked(of_keys["keys"], np.int64)), np.concatenate(unpacked(of_keys["costs"], np.float64)))
-        texts = table["text"].combine_chunks()
-        words, codes, limits = tokens(texts)
-        count = times[pc.index_in(words.cast(pa.string()), word).fill_null(0).to_numpy()]
-        scores = [np.add.reduceat(cost(keys), starts) for _, keys, starts in pieces(texts, words, codes, limits, depth)]
-        sums = lambda x: np.add.reduceat(x, limits[:-1])
+        cost = lookup(np.concatenate(unpacked(of_keys["keys"], np.int64)), np.concatenate(unpacked(of_keys["costs"], np.float32)))
+        scores, found, tokens_of, sizes, past = [], [], [], [], 0
+        for _, words, codes, limits, keys, starts in pieces(table["text"], depth):
+            scores.append(np.add.reduceat(cost(keys), starts, dtype=np.float64))
+            found.append(words.cast(pa.string()))
+            tokens_of.append(codes + past)
+            sizes.append(np.diff(limits))
+            past += len(words)
+        count = times[pc.index_in(pa.concat_arrays(found), word).fill_null(0).to_numpy()]  # of unused words any will do
+        codes, n_tokens = np.concatenate(tokens_of), np.concatenate(sizes)
+        sums = lambda x: np.add.reduceat(x[codes], np.cumsum(n_tokens) - n_tokens)
         columns = {
             "doc_id": table["doc_id"],
             "held_out": table["held_out"],
-            "n_tokens": np.diff(limits),
-            "n_known": sums((count > 0).astype(np.int64)[codes]),
+            "n_tokens": n_tokens,
+            "n_known": sums((count > 0).astype(np.int64)),
             "train_tokens": np.full(len(table), total),
-            "base_score": sums(np.log10((count + 1) / (total + vocabulary + 1))[codes]),
+            "base_score": sums(np.log10((count + 1) / (total + vocabulary + 1))),
             "score": np.concatenate(scores),
         }
         return pa.table(columns)

@@ -211,6 +211,32 @@ def test_text_scores(docs, empty):
     assert context_tree.text_scores(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_text_scores_do_not_depend_on_chunks(spark, docs, monkeypatch):
+    held = docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 4 == 1, F.lit(False)))
+    whole = sorted(context_tree.text_scores(held).collect(), key=str)
+    monkeypatch.setattr(context_tree, "CHUNK_BYTES", 1 + sum(len((t or "").encode()) for _, t, _ in ROWS) // 3)
+    for one, other in zip(whole, sorted(context_tree.text_scores(held).collect(), key=str), strict=True):
+        assert one.doc_id == other.doc_id and list(one[1:]) == pytest.approx(list(other[1:]), rel=1e-6)
+
+
+def test_contexts_of_a_chunk_are_packed(monkeypatch):
+    words = ["".join(w) for w in np.random.default_rng(3).choice(list("abcdefgh"), (400, 5))]  # made up for the test
+    texts = [" ".join(words[i : i + 40]) for i in range(0, 400, 20)] + [""]
+    held = [i % 3 == 0 for i in range(len(texts))]
+    wanted = Counter()
+    for text, out in zip(texts, held, strict=True):
+        stream = b" " * 6 + "".join(w + " " for w in [*text.split(), "\n"]).encode()
+        for i in range(len(stream) - 6):
+            wanted[int.from_bytes(stream[i : i + 7])] += not out
+    table = context_tree.pa.table({"chunk": [0] * len(texts), "text": texts, "held_out": held})
+    for size in (context_tree.PIECE_BYTES, 500):
+        monkeypatch.setattr(context_tree, "PIECE_BYTES", size)
+        found = context_tree.counter(6, 3)(table)
+        keys, n = (np.concatenate(context_tree.unpacked(found[x], np.int64)).tolist() for x in ("keys", "counts"))
+        assert found.num_rows == 3 and dict(zip(keys, n, strict=True)) == wanted
+        assert sum(len(x) for name in ("keys", "counts") for x in found[name].to_pylist()) < 6 * len(keys)  # of 16 bytes
+
+
 def texts_of_pages(spark, html):
     pages = spark.createDataFrame([(i, None if i % 2 else "", x) for i, x in enumerate(html)], "page_id long, url string, html string")
     return [r.text for r in sorted(main_text.main_texts(pages).collect())]
